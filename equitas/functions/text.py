@@ -5,6 +5,7 @@ from __future__ import annotations
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from equitas.functions.numeric import round_half_even
 
@@ -45,7 +46,7 @@ def revenue_label(revenue: Column) -> Column:
     return F.coalesce(F.when(revenue >= 1000, thousands).otherwise(small), F.lit(NA))
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(T.StringType())
 def _clean_symbol_text(s: pd.Series) -> pd.Series:
     return s.str.normalize("NFKC").str.strip().str.upper()
 
