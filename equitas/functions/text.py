@@ -36,14 +36,14 @@ def whole_with_commas(x: Column) -> Column:
 def fixed_one_decimal(x: Column, suffix: str = "") -> Column:
     """Exactly one decimal (exact half-even rounding) plus ``suffix``; ``N/A`` for NULL."""
     rounded = round_half_even(x, 1)
-    return F.coalesce(F.concat(F.format_string("%.1f", rounded), F.lit(suffix)), F.lit(NA))
+    return F.when(x.isNull(), F.lit(NA)).otherwise(F.concat(F.format_string("%.1f", rounded), F.lit(suffix)))
 
 
 def revenue_label(revenue: Column) -> Column:
     """Thousands with one decimal from 1,000 up, otherwise the whole figure; no unit."""
     thousands = F.format_string("%.1f", round_half_even(revenue.cast("double") / F.lit(1000.0), 1))
     small = F.format_string("%.0f", F.rint(revenue.cast("double")))
-    return F.coalesce(F.when(revenue >= 1000, thousands).otherwise(small), F.lit(NA))
+    return F.when(revenue.isNull(), F.lit(NA)).when(revenue >= 1000, thousands).otherwise(small)
 
 
 @F.pandas_udf(T.StringType())

@@ -185,7 +185,7 @@ def indicator_states(indicators: DataFrame) -> DataFrame:
 
 
 def _num(x: Column, digits: int = 2) -> Column:
-    return F.coalesce(F.format_string(f"%.{digits}f", round_half_even(x, digits)), F.lit(text.NA))
+    return F.when(x.isNull(), F.lit(text.NA)).otherwise(F.format_string(f"%.{digits}f", round_half_even(x, digits)))
 
 
 def report_prompts(summary: DataFrame, states: DataFrame, bars_text: DataFrame, digest: DataFrame) -> DataFrame:
