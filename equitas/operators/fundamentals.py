@@ -42,12 +42,23 @@ def _positive_only(value: Column, den: Column) -> Column:
     return F.when(den > 0, value).otherwise(F.lit(0.0))
 
 
-def financial_ratios(income: DataFrame, balance: DataFrame) -> DataFrame:
+def statement_pairs(income: DataFrame, balance: DataFrame) -> DataFrame:
+    """Newest and second-newest income/balance pairs with the account flags.
+
+    Computed once and shared by the ratios and the health score, so the
+    statement pivots and their exchanges are not repeated.
+    """
+    return align_latest(flagged_income(income), flagged_balance(balance), ranks=2)
+
+
+def financial_ratios(income: DataFrame, balance: DataFrame, pairs: DataFrame | None = None) -> DataFrame:
     """Snapshot ratios of each symbol's newest income and balance rows (not annualised).
 
     A ratio is NULL when the symbol never reports an account it uses.
     """
-    pairs = align_latest(flagged_income(income), flagged_balance(balance), ranks=1)
+    if pairs is None:
+        pairs = statement_pairs(income, balance)
+    pairs = pairs.where(F.col("rank") == 1)
     ni, eq, assets = F.col("IncomeAfterTaxes"), F.col("Equity"), F.col("assets")
     rev, gp = F.col("Revenue"), F.col("GrossProfit")
     ca, cl, liab = F.col("CurrentAssets"), F.col("CurrentLiabilities"), F.col("Liabilities")
@@ -70,14 +81,15 @@ def _flag(cond: Column) -> Column:
     return F.coalesce(cond.cast("int"), F.lit(0))
 
 
-def fscore(income: DataFrame, balance: DataFrame) -> DataFrame:
+def fscore(income: DataFrame, balance: DataFrame, pairs: DataFrame | None = None) -> DataFrame:
     """Simplified health score: four one-point tests on the two newest statement pairs.
 
     Reported against a maximum of 9 although only four tests exist; a test
     whose inputs the symbol never reports is omitted (NULL flag) and not
     counted in ``tests_evaluated``.
     """
-    pairs = align_latest(flagged_income(income), flagged_balance(balance), ranks=2)
+    if pairs is None:
+        pairs = statement_pairs(income, balance)
     roa_k = F.when(F.col("assets") > 0, F.col("IncomeAfterTaxes") / F.col("assets")).otherwise(F.lit(0.0))
     gm_k = F.when(F.col("Revenue") > 0, F.col("GrossProfit") / F.col("Revenue")).otherwise(F.lit(0.0))
     per_rank = pairs.withColumns({"r": roa_k, "m": gm_k})

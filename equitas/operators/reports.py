@@ -6,14 +6,13 @@ bounded (ten bars, eleven digest items), so no unbounded group is gathered.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from equitas import config
 from equitas.functions import text
-from equitas.functions.labels import kd_signal, macd_trend, willr_zone
+from equitas.functions.labels import kd_signal, macd_trend, rsi_status, willr_zone
 from equitas.functions.numeric import round_half_even
-from equitas.operators.bars import newest
 
 JSON_BAR_FIELDS = (
     "open",
@@ -92,14 +91,22 @@ def period_labels(rows: DataFrame) -> DataFrame:
     )
 
 
-def bars_json(indicators: DataFrame, n: int = config.RECENT_BARS) -> DataFrame:
-    """Each symbol's ``n`` newest indicator rows as one JSON array, oldest first, NULLs written."""
-    recent = newest(indicators, n)
+def _json_array(rows_wanted: Column) -> Column:
+    """JSON array text of the wanted rows of a group, oldest first, every key written even when NULL."""
     element = F.struct(text.day_label(F.col("date")).alias("date"), *[F.col(c) for c in JSON_BAR_FIELDS])
-    keyed = F.struct(F.col("date").alias("at"), element.alias("row"))
-    grouped = recent.groupBy("symbol").agg(F.sort_array(F.collect_list(keyed)).alias("rows"))
-    as_json = F.to_json(F.transform("rows", lambda r: r["row"]), {"ignoreNullFields": "false"})
-    return grouped.select("symbol", as_json.alias("bars_json"))
+    keyed = F.when(rows_wanted, F.struct(F.col("date").alias("at"), element.alias("row")))
+    ordered = F.sort_array(F.collect_list(keyed))
+    return F.to_json(F.transform(ordered, lambda r: r["row"]), {"ignoreNullFields": "false"})
+
+
+def bars_json(indicators: DataFrame, n: int = config.RECENT_BARS) -> DataFrame:
+    """Each symbol's ``n`` newest indicator rows as one JSON array, oldest first, NULLs written.
+
+    ``indicators`` carries ``recency`` (1 = newest row); only the ``n`` newest
+    rows per symbol reach the shuffle and the bounded collection.
+    """
+    recent = indicators.where(F.col("recency") <= n)
+    return recent.groupBy("symbol").agg(_json_array(F.lit(True)).alias("bars_json"))
 
 
 def _long(df: DataFrame, items: tuple[str, ...]) -> DataFrame:
@@ -118,15 +125,25 @@ def _digest_line(item: Column, value: Column) -> Column:
 
 
 def fundamentals_digest(score: DataFrame, ratios: DataFrame) -> DataFrame:
-    """One display line per evaluated score test and available ratio; ``none`` when a symbol has neither."""
-    items = _long(score, FLAG_ITEMS).unionByName(_long(ratios, RATIO_ITEMS)).where(F.col("value").isNotNull())
-    symbols = score.select("symbol").unionByName(ratios.select("symbol")).distinct()
-    empty = symbols.join(items.select("symbol").distinct(), "symbol", "left_anti").select(
-        "symbol", F.lit("none").alias("item"), F.lit(None).cast("double").alias("value")
+    """One display line per evaluated score test and available ratio; ``none`` when a symbol has neither.
+
+    Both inputs are unpivoted once and unioned; a per-symbol window decides
+    whether a symbol has any item, so each input is read a single time.
+    """
+    long = _long(score, FLAG_ITEMS).unionByName(_long(ratios, RATIO_ITEMS))
+    per_symbol = Window.partitionBy("symbol")
+    flagged = long.withColumns(
+        {
+            "_any": F.max(F.col("value").isNotNull()).over(per_symbol),
+            "_first": F.row_number().over(per_symbol.orderBy("item")) == 1,
+        }
+    )
+    kept = flagged.where(F.col("value").isNotNull() | (~F.col("_any") & F.col("_first")))
+    item = F.when(F.col("_any"), F.col("item")).otherwise(F.lit("none"))
+    line = F.when(F.col("_any"), _digest_line(F.col("item"), F.col("value"))).otherwise(
+        F.lit("No fundamental data available")
     )
-    lines = items.withColumn("line", _digest_line(F.col("item"), F.col("value")))
-    none_line = F.lit("No fundamental data available")
-    return lines.unionByName(empty.withColumn("line", none_line))
+    return kept.select("symbol", item.alias("item"), "value", line.alias("line"))
 
 
 def sign_flags(indicators: DataFrame, income: DataFrame, growth: DataFrame) -> DataFrame:
@@ -171,16 +188,36 @@ def join_report_inputs(summary: DataFrame, score: DataFrame, ratios: DataFrame)
     )
 
 
-def indicator_states(indicators: DataFrame) -> DataFrame:
-    """KD, MACD and %R states on each symbol's newest row."""
-    last = indicators.groupBy("symbol").agg(
-        F.max_by(F.struct("k", "d", "macd", "macd_signal", "willr"), "date").alias("r")
+def report_facts(range_indicators: DataFrame, n: int = config.RECENT_BARS) -> DataFrame:
+    """Per symbol: the period summary, the newest indicator values and the recent-bars JSON, in one pass.
+
+    ``range_indicators`` is the indicators table of the report range with
+    ``recency`` and ``in_ma20`` (the row's close is among the newest 20 present
+    closes).  One aggregation per symbol, after a shuffle of the range rows only.
+    """
+    newest_row = F.col("recency") == 1
+
+    def at_newest(col: str) -> Column:
+        return F.max(F.when(newest_row, F.col(col))).alias(col)
+
+    facts = range_indicators.groupBy("symbol").agg(
+        F.min("date").alias("first_date"),
+        F.max("date").alias("last_date"),
+        F.min_by("close", "date").alias("start_close"),
+        F.max_by("close", "date").alias("end_close"),
+        F.count(F.lit(1)).alias("bars"),
+        F.avg(F.when(F.col("in_ma20"), F.col("close"))).alias("ma20"),
+        *[at_newest(c) for c in ("rsi", "k", "d", "macd", "macd_signal", "willr")],
+        _json_array(F.col("recency") <= n).alias("bars_json"),
     )
-    return last.select(
-        "symbol",
-        kd_signal(F.col("r.k"), F.col("r.d")).alias("kd_state"),
-        macd_trend(F.col("r.macd"), F.col("r.macd_signal")).alias("macd_state"),
-        willr_zone(F.col("r.willr")).alias("willr_state"),
+    change = F.col("end_close") - F.col("start_close")
+    return facts.select(
+        "*",
+        (F.try_divide(change, F.col("start_close")) * F.lit(100.0)).alias("change_pct"),
+        rsi_status(F.col("rsi")).alias("status"),
+        kd_signal(F.col("k"), F.col("d")).alias("kd_state"),
+        macd_trend(F.col("macd"), F.col("macd_signal")).alias("macd_state"),
+        willr_zone(F.col("willr")).alias("willr_state"),
     )
 
 
@@ -188,7 +225,7 @@ def _num(x: Column, digits: int = 2) -> Column:
     return F.when(x.isNull(), F.lit(text.NA)).otherwise(F.format_string(f"%.{digits}f", round_half_even(x, digits)))
 
 
-def report_prompts(summary: DataFrame, states: DataFrame, bars_text: DataFrame, digest: DataFrame) -> DataFrame:
+def report_prompts(facts: DataFrame, digest: DataFrame) -> DataFrame:
     """One analysis-request text per symbol with a technical summary.
 
     Sections: the period's move, the indicator states on the last bar, the
@@ -198,9 +235,7 @@ def report_prompts(summary: DataFrame, states: DataFrame, bars_text: DataFrame,
     digest_text = digest.groupBy("symbol").agg(
         F.concat_ws("\n", F.sort_array(F.collect_list(F.concat(F.lit("- "), F.col("line"))))).alias("digest")
     )
-    joined = (
-        summary.join(states, "symbol", "left").join(bars_text, "symbol", "left").join(digest_text, "symbol", "left")
-    )
+    joined = facts.join(digest_text, "symbol", "left")
     na = F.lit(text.NA)
     header = F.format_string(
         "Stock %s, %s to %s (%d bars).",
@@ -235,8 +270,6 @@ def report_prompts(summary: DataFrame, states: DataFrame, bars_text: DataFrame,
         F.lit("Fundamentals:\n"), F.coalesce(F.col("digest"), F.lit("- No fundamental data available"))
     )
     recent = F.concat(F.lit("Recent bars (JSON, oldest first):\n"), F.coalesce(F.col("bars_json"), F.lit("[]")))
-    ask = F.lit(
-        "Assess the trend, momentum and valuation, name the main risks, and give a short outlook."
-    )
+    ask = F.lit("Assess the trend, momentum and valuation, name the main risks, and give a short outlook.")
     prompt = F.concat_ws("\n\n", header, move, states_line, fundamentals, recent, ask)
     return joined.select("symbol", prompt.alias("prompt"))

@@ -56,11 +56,3 @@ def period_summary(
         "rsi",
         rsi_status(F.col("rsi")).alias("status"),
     )
-
-
-def latest_values(indicators: DataFrame, columns: tuple[str, ...]) -> DataFrame:
-    """Values on each symbol's newest row, NULLs included (never an older non-NULL value)."""
-    newest_row = F.max_by(F.struct(*[F.col(c) for c in columns]), "date").alias("row")
-    return indicators.groupBy("symbol").agg(F.max("date").alias("date"), newest_row).select(
-        "symbol", "date", *[F.col(f"row.{c}").alias(c) for c in columns]
-    )

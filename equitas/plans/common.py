@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from equitas import config
 from equitas.operators.bars import normalize_bars
-from equitas.operators.indicators import technical_indicators
+from equitas.operators.indicators import indicators_with_recency, technical_indicators
 from equitas.sources.tables import read_table
 
 
@@ -26,3 +26,13 @@ def indicators(
 ) -> DataFrame:
     """The indicators table over ``[start, end]``; warm-up starts at ``start``."""
     return technical_indicators(bars(spark, data_dir, start, end), rsi_period)
+
+
+def recent_indicators(
+    spark: SparkSession,
+    data_dir: str,
+    start: dt.date = config.DEFAULT_START,
+    end: dt.date = config.DEFAULT_END,
+) -> DataFrame:
+    """The indicators table over ``[start, end]`` with ``recency`` (1 = each symbol's newest row)."""
+    return indicators_with_recency(bars(spark, data_dir, start, end))

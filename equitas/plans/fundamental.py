@@ -87,6 +87,13 @@ def financial_ratios_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return fund.financial_ratios(income_rows(spark, data_dir), balance_rows(spark, data_dir))
 
 
+def score_and_ratios(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Health score and snapshot ratios from one shared set of statement pairs."""
+    income, balance = income_rows(spark, data_dir), balance_rows(spark, data_dir)
+    pairs = fund.statement_pairs(income, balance)
+    return fund.fscore(income, balance, pairs), fund.financial_ratios(income, balance, pairs)
+
+
 def fscore_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return fund.fscore(income_rows(spark, data_dir), balance_rows(spark, data_dir))
 
@@ -188,8 +195,9 @@ def fundamental_analysis_job(
     """
     income = income_rows(spark, data_dir)
     balance = balance_rows(spark, data_dir)
-    ratios = fund.financial_ratios(income, balance)
-    score = fund.fscore(income, balance).select(
+    pairs = fund.statement_pairs(income, balance)
+    ratios = fund.financial_ratios(income, balance, pairs)
+    score = fund.fscore(income, balance, pairs).select(
         "symbol", "total_score", "max_score", "tests_evaluated", labels.fscore_grade(F.col("total_score")).alias("grade")
     )
     growth = rev.revenue_growth(revenue_rows(spark, data_dir))

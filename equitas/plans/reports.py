@@ -12,21 +12,23 @@ from equitas.operators import fundamentals as fund
 from equitas.operators import reports as rep
 from equitas.operators import revenue as rev
 from equitas.operators.bars import lookback_range, number_rows
-from equitas.operators.indicators import technical_indicators
+from equitas.operators.indicators import among_newest_present, indicators_with_recency
 from equitas.operators.summary import period_summary
-from equitas.plans.common import bars, indicators
-from equitas.plans.fundamental import balance_rows, income_rows, revenue_rows
-from equitas.plans.technical import recent_bars_job
+from equitas.plans.common import bars, indicators, recent_indicators
+from equitas.plans.fundamental import income_rows, revenue_rows, score_and_ratios
 
 
 def period_labels_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return rep.period_labels(income_rows(spark, data_dir))
 
 
+def rounded_bars(spark: SparkSession, data_dir: str, n: int = config.RECENT_BARS) -> DataFrame:
+    return rep.rounded_bars(recent_indicators(spark, data_dir).where(F.col("recency") <= n))
+
+
 def rounded_bars_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    recent = recent_bars_job(spark, data_dir)
-    prices = indicators(spark, data_dir).select("symbol", "date", "open", "high", "low")
-    return rep.rounded_bars(recent.join(prices, ["symbol", "date"], "inner"))
+    """Each symbol's ten newest bars with prices, averages and RSI rounded to cents."""
+    return rounded_bars(spark, data_dir)
 
 
 def formatted_statements_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,16 +40,11 @@ def trend_labels_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def bars_json_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return rep.bars_json(indicators(spark, data_dir))
-
-
-def _score_and_ratios(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    income, balance = income_rows(spark, data_dir), balance_rows(spark, data_dir)
-    return fund.fscore(income, balance), fund.financial_ratios(income, balance)
+    return rep.bars_json(recent_indicators(spark, data_dir))
 
 
 def fundamentals_digest_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return rep.fundamentals_digest(*_score_and_ratios(spark, data_dir))
+    return rep.fundamentals_digest(*score_and_ratios(spark, data_dir))
 
 
 def sign_flags_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,7 +53,7 @@ def sign_flags_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ratio_health_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    _, ratios = _score_and_ratios(spark, data_dir)
+    _, ratios = score_and_ratios(spark, data_dir)
     return rep.ratio_health(ratios)
 
 
@@ -71,7 +68,7 @@ def join_report_inputs_job(
     as_of: dt.date = config.DEFAULT_AS_OF,
     days: int = config.DEFAULT_LOOKBACK_DAYS,
 ) -> DataFrame:
-    score, ratios = _score_and_ratios(spark, data_dir)
+    score, ratios = score_and_ratios(spark, data_dir)
     return rep.join_report_inputs(_screen(spark, data_dir, as_of, days), score, ratios)
 
 
@@ -87,15 +84,11 @@ def report_prompts_job(
     screen does, so their warm-up starts at the range start.
     """
     start, end = lookback_range(as_of, days)
-    range_bars = bars(spark, data_dir, start, end)
-    range_indicators = technical_indicators(range_bars)
-    score, ratios = _score_and_ratios(spark, data_dir)
-    return rep.report_prompts(
-        period_summary(range_bars),
-        rep.indicator_states(range_indicators),
-        rep.bars_json(range_indicators),
-        rep.fundamentals_digest(score, ratios),
+    range_indicators = indicators_with_recency(
+        bars(spark, data_dir, start, end), extra={"in_ma20": among_newest_present("close", 20)}
     )
+    score, ratios = score_and_ratios(spark, data_dir)
+    return rep.report_prompts(rep.report_facts(range_indicators), rep.fundamentals_digest(score, ratios))
 
 
 def order_series_job(spark: SparkSession, data_dir: str) -> DataFrame:

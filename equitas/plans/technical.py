@@ -18,8 +18,8 @@ from equitas.functions import labels
 from equitas.operators import bars as bar_ops
 from equitas.operators import indicators as ind
 from equitas.operators.recursive import add_ema
-from equitas.operators.summary import latest_values, period_summary
-from equitas.plans.common import bars, indicators
+from equitas.operators.summary import period_summary
+from equitas.plans.common import bars, indicators, recent_indicators
 from equitas.sources.sinks import read_by_year, table_location, write_by_year
 from equitas.sources.tables import read_table
 
@@ -140,13 +140,15 @@ LATEST_COLUMNS = (
 
 
 def latest_snapshot_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return latest_values(indicators(spark, data_dir), LATEST_COLUMNS)
+    """Each symbol's newest indicator row as it stands, NULLs included."""
+    newest_rows = recent_indicators(spark, data_dir).where(F.col("recency") == 1)
+    return newest_rows.select("symbol", "date", *LATEST_COLUMNS)
 
 
 def recent_bars_job(spark: SparkSession, data_dir: str, n: int = config.RECENT_BARS) -> DataFrame:
-    recent = bar_ops.newest(indicators(spark, data_dir), n)
+    recent = recent_indicators(spark, data_dir).where(F.col("recency") <= n)
     return recent.select(
-        "symbol", "date", F.col("pos").cast("int"), "close", "ma5", "ma10", "ma20", "ma60", "rsi"
+        "symbol", "date", F.col("recency").cast("int").alias("pos"), "close", "ma5", "ma10", "ma20", "ma60", "rsi"
     )
 
 
