@@ -66,15 +66,14 @@ def scratch_location(spark: SparkSession, name: str) -> str:
 def write_by_year(df: DataFrame, path: str, date_col: str = "date", sort_cols: tuple[str, ...] = ()) -> None:
     """Overwrite ``path`` with ``df`` as Parquet partitioned by the year of ``date_col``.
 
-    Rows are clustered by year before the write so each task writes few
-    files, and sorted within each file by ``sort_cols`` so that range
-    filters on symbol and date skip row groups when the table is read.
+    Rows are hash-partitioned on (year, first sort column), so a large year
+    is written by many tasks (not one task per year), each task writes at most
+    one file per year, and no sampling pass re-runs the upstream plan.  Each
+    file is sorted so that filters on symbol and date skip row groups.
     """
     out = df.withColumn("year", F.year(date_col))
-    out = out.repartition("year")
-    if sort_cols:
-        out = out.sortWithinPartitions("year", *sort_cols)
-    out.write.mode("overwrite").partitionBy("year").parquet(path)
+    order = ("year", *sort_cols)
+    out.repartition(*order[:2]).sortWithinPartitions(*order).write.mode("overwrite").partitionBy("year").parquet(path)
 
 
 def read_by_year(spark: SparkSession, path: str, keep_year: bool = False) -> DataFrame:

@@ -45,10 +45,13 @@ def upsert_partitions(
     path: str,
     partition_cols: tuple[str, ...],
     fold: Callable[[DataFrame], DataFrame],
+    key_cols: tuple[str, ...] = ("symbol",),
 ) -> None:
     """Merge ``incoming`` into the table at ``path`` with ``fold`` (a keyed aggregation).
 
     ``incoming`` must have the table's columns, partition columns included.
+    The merged rows are range-partitioned on the partition and key columns, so
+    a large partition is written by several tasks and each file is sorted.
     """
     spark = incoming.sparkSession
     current = read_if_exists(spark, path)
@@ -60,8 +63,10 @@ def upsert_partitions(
         combined = affected.unionByName(incoming)
     checkpoint_dir(spark)
     merged = fold(combined).select(*incoming.columns).checkpoint(eager=True)
+    order = (*partition_cols, *key_cols)
     (
-        merged.repartition(*partition_cols)
+        merged.repartitionByRange(*order)
+        .sortWithinPartitions(*order)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*partition_cols)
