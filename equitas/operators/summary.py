@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from equitas import config
 from equitas.functions.labels import rsi_status
-from equitas.functions.numeric import ratio
+from equitas.functions.numeric import ratio, strip_space
 from equitas.operators.bars import price_changes
 from equitas.operators.indicators import among_newest_present, rsi_expr
 
@@ -56,3 +56,29 @@ def period_summary(
         "rsi",
         rsi_status(F.col("rsi")).alias("status"),
     )
+
+
+def industry_breadth(screen: DataFrame, companies: DataFrame) -> DataFrame:
+    """Market breadth per (market, industry): how many symbols are overbought, oversold or normal.
+
+    ``screen`` is one row per symbol with ``status`` and ``change_pct`` (the RSI
+    screen); ``companies`` has ``market``, ``code`` and ``industry``.  Codes are
+    matched after trimming surrounding white space; a company listed twice in
+    one list counts once, one listed in both markets counts in each.
+    """
+    listed = companies.select(
+        "market", strip_space(F.col("code")).alias("symbol"), F.col("industry")
+    ).distinct()
+    joined = screen.join(listed, "symbol", "inner")
+
+    def with_status(name: str):
+        return F.count(F.when(F.col("status") == name, F.lit(1))).alias(name)
+
+    return joined.groupBy("market", "industry").agg(
+        F.count(F.lit(1)).alias("symbols"),
+        with_status("overbought"),
+        with_status("oversold"),
+        with_status("normal"),
+        with_status("insufficient"),
+        F.avg("change_pct").alias("mean_change_pct"),
+    )

@@ -302,3 +302,7 @@ SELECT 'TWSE' AS market, company_code AS code, company_name AS name FROM listed_
 UNION ALL
 SELECT 'TPEx', company_code, company_name FROM otc_companies
 """
+
+LISTING_COUNTS_SQL = f"""
+SELECT market, count(*) AS companies FROM ({COMPANY_DIRECTORY_SQL}) d GROUP BY market
+"""

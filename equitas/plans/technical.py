@@ -18,7 +18,7 @@ from equitas.functions import labels
 from equitas.operators import bars as bar_ops
 from equitas.operators import indicators as ind
 from equitas.operators.recursive import add_ema
-from equitas.operators.summary import period_summary
+from equitas.operators.summary import industry_breadth, period_summary
 from equitas.plans.common import bars, indicators, recent_indicators
 from equitas.sources.sinks import read_by_year, table_location, write_by_year
 from equitas.sources.tables import read_table
@@ -57,6 +57,17 @@ def ema_job(spark: SparkSession, data_dir: str, span: int = config.MACD_FAST) ->
     return add_ema(b, "close", span, "ema").select("symbol", "date", "ema")
 
 
+def moving_averages_job(
+    spark: SparkSession,
+    data_dir: str,
+    start: dt.date = config.DEFAULT_START,
+    end: dt.date = config.DEFAULT_END,
+) -> DataFrame:
+    """5/10/20/60-row moving averages of the close over ``[start, end]``; partial frames count."""
+    b = bars(spark, data_dir, start, end)
+    return ind.with_moving_averages(b).select("symbol", "date", "close", "ma5", "ma10", "ma20", "ma60")
+
+
 def rsi_job(spark: SparkSession, data_dir: str, period: int = config.RSI_PERIOD) -> DataFrame:
     return ind.with_rsi(bars(spark, data_dir), period).select("symbol", "date", "rsi")
 
@@ -94,6 +105,23 @@ def rsi_screen_job(
     return period_summary(bars(spark, data_dir, start, end))
 
 
+def industry_screen_job(
+    spark: SparkSession,
+    data_dir: str,
+    as_of: dt.date = config.DEFAULT_AS_OF,
+    days: int = config.DEFAULT_LOOKBACK_DAYS,
+) -> DataFrame:
+    """Market breadth of the RSI screen per market and industry of the company lists."""
+    companies = read_table(spark, data_dir, "listed_companies").select(
+        F.lit("TWSE").alias("market"), F.col("company_code").alias("code"), "industry"
+    ).unionByName(
+        read_table(spark, data_dir, "otc_companies").select(
+            F.lit("TPEx").alias("market"), F.col("company_code").alias("code"), "industry"
+        )
+    )
+    return industry_breadth(rsi_screen_job(spark, data_dir, as_of, days), companies)
+
+
 def filter_lookback_job(
     spark: SparkSession,
     data_dir: str,

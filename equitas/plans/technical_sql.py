@@ -119,3 +119,28 @@ SELECT symbol, first_date, last_date, start_close, end_close, end_close - start_
             WHEN rsi <= 30 THEN 'oversold' ELSE 'normal' END AS status
 FROM s
 """
+
+MOVING_AVERAGES_SQL = f"""
+WITH bars AS ({BARS_SQL})
+SELECT symbol, date, close,
+       avg(close) OVER (PARTITION BY symbol ORDER BY date ROWS BETWEEN 4 PRECEDING AND CURRENT ROW) AS ma5,
+       avg(close) OVER (PARTITION BY symbol ORDER BY date ROWS BETWEEN 9 PRECEDING AND CURRENT ROW) AS ma10,
+       avg(close) OVER (PARTITION BY symbol ORDER BY date ROWS BETWEEN 19 PRECEDING AND CURRENT ROW) AS ma20,
+       avg(close) OVER (PARTITION BY symbol ORDER BY date ROWS BETWEEN 59 PRECEDING AND CURRENT ROW) AS ma60
+FROM bars WHERE date BETWEEN DATE '2020-01-01' AND DATE '2026-12-31'
+"""
+
+INDUSTRY_SCREEN_SQL = f"""
+WITH s AS ({RSI_SCREEN_SQL}),
+c AS (SELECT DISTINCT 'TWSE' AS market, trim(company_code) AS symbol, industry FROM listed_companies
+      UNION
+      SELECT DISTINCT 'TPEx', trim(company_code), industry FROM otc_companies)
+SELECT market, industry, count(*) AS symbols,
+       count(*) FILTER (WHERE status = 'overbought') AS overbought,
+       count(*) FILTER (WHERE status = 'oversold') AS oversold,
+       count(*) FILTER (WHERE status = 'normal') AS normal,
+       count(*) FILTER (WHERE status = 'insufficient') AS insufficient,
+       avg(change_pct) AS mean_change_pct
+FROM s JOIN c USING (symbol)
+GROUP BY market, industry
+"""

@@ -227,3 +227,23 @@ def test_export_round_trip(spark, sf001):
     original = technical.technical_analysis_job(spark, sf001).toPandas()
     original["year"] = [d.year for d in original["date"]]
     assert_same_rows(exported, original, ["symbol", "date"], rel=0, abs_=0)
+
+
+def test_company_csv_round_trip_keeps_codes_as_text(spark, tmp_path):
+    from equitas.plans.directory import write_directory
+    from equitas.sources.listings import read_company_csv
+
+    # Made-up company rows, including a code with leading zeros and one in both markets.
+    rows = [("TWSE", "0050", "Fund A"), ("TWSE", "2330", "Maker B"), ("TPEx", "2330", "Maker B"), ("TPEx", "6488", "C")]
+    directory = spark.createDataFrame(rows, "market string, code string, name string")
+    folder = str(tmp_path / "dir")
+    write_directory(directory, folder)
+    back = read_company_csv(spark, f"{folder}/twse", "TWSE", code_header="code", name_header="name")
+    assert sorted(tuple(r) for r in back.collect()) == [("TWSE", "0050", "Fund A"), ("TWSE", "2330", "Maker B")]
+    # A byte-order mark before the first header is ignored.
+    path = tmp_path / "bom.csv"
+    path.write_text("﻿公司代號,公司名稱,其他\n0050,Fund A,x\n", encoding="utf-8")
+    got = read_company_csv(spark, str(path), "TWSE").collect()
+    assert [tuple(r) for r in got] == [("TWSE", "0050", "Fund A")]
+    counts = {r["market"]: r["companies"] for r in spark.read.option("header", True).csv(f"{folder}/counts").collect()}
+    assert counts == {"TWSE": "2", "TPEx": "2"}

@@ -28,3 +28,17 @@ def test_matches_reference_sql(spark, request, folder, job, query, keys):
     data_dir = request.getfixturevalue(folder)
     actual = getattr(technical, job)(spark, data_dir)
     assert_same_rows(actual, duck_rows(data_dir, query), keys)
+
+
+EXTRA = [
+    ("moving_averages_job", sql.MOVING_AVERAGES_SQL, ["symbol", "date"]),
+    ("industry_screen_job", sql.INDUSTRY_SCREEN_SQL, ["market", "industry"]),
+]
+
+
+@pytest.mark.parametrize("job,query,keys", EXTRA, ids=[c[0] for c in EXTRA])
+@pytest.mark.parametrize("folder", ["sf001", "odd_dir"])
+def test_added_jobs_match_reference_sql(spark, request, folder, job, query, keys):
+    data_dir = request.getfixturevalue(folder)
+    actual = getattr(technical, job)(spark, data_dir)
+    assert_same_rows(actual, duck_rows(data_dir, query), keys)
