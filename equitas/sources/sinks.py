@@ -29,19 +29,20 @@ def _conf(spark: SparkSession, key: str) -> str | None:
 def checkpoint_dir(spark: SparkSession) -> str:
     """The session's shared checkpoint folder, set up only for local sessions that lack one."""
     sc = spark.sparkContext
-    current = sc.getCheckpointDir() or _conf(spark, CHECKPOINT_DIR_CONF)
+    current = sc.getCheckpointDir()
     if current:
-        if not sc.getCheckpointDir():
-            sc.setCheckpointDir(current)
         return current
+    configured = sc.getConf().get(CHECKPOINT_DIR_CONF, None) or _conf(spark, CHECKPOINT_DIR_CONF)
+    if configured:
+        sc.setCheckpointDir(configured)
+        return sc.getCheckpointDir() or configured
     if not sc.master.startswith("local"):
         raise RuntimeError(
             f"set {CHECKPOINT_DIR_CONF} to a shared folder; a cluster job must not use machine-local storage"
         )
     local = tempfile.mkdtemp(prefix="equitas-")
-    spark.conf.set(CHECKPOINT_DIR_CONF, local)
-    sc.setCheckpointDir(os.path.join(local, "checkpoints"))
-    return local
+    sc.setCheckpointDir(local)
+    return sc.getCheckpointDir() or local
 
 
 def output_root(spark: SparkSession) -> str:
