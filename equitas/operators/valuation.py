@@ -7,31 +7,40 @@ postdate the price date (look-ahead); both dates are output to keep that visible
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from equitas.functions.labels import price_band, valuation_band
-from equitas.operators.bars import price_range
 
 
-def last_price(range_bars: DataFrame) -> DataFrame:
-    """Newest bar date in the given bars and its close (NULL kept)."""
-    return range_bars.groupBy("symbol").agg(
-        F.max("date").alias("price_date"), F.max_by("close", "date").alias("price")
+def price_facts(all_bars: DataFrame, start: dt.date, end: dt.date) -> DataFrame:
+    """Per symbol with a bar in ``[start, end]``: newest in-range date and close, all-history high/low close.
+
+    One aggregation over one read of the bars, instead of a range read and a
+    full read joined back together.
+    """
+    in_range = F.col("date").between(F.lit(start), F.lit(end))
+    range_date = F.when(in_range, F.col("date"))
+    facts = all_bars.groupBy("symbol").agg(
+        F.max(range_date).alias("price_date"),
+        F.max_by("close", range_date).alias("price"),
+        F.max("close").alias("high_close"),
+        F.min("close").alias("low_close"),
     )
+    return facts.where(F.col("price_date").isNotNull())
 
 
 def newest_eps(income: DataFrame) -> DataFrame:
     return income.groupBy("symbol").agg(F.max("date").alias("eps_date"), F.max_by("EPS", "date").alias("eps"))
 
 
-def join_price_eps(range_bars: DataFrame, all_bars: DataFrame, income: DataFrame) -> DataFrame:
-    """Last price in range, newest EPS and full-history high/low close, per symbol having both."""
-    ranged = price_range(all_bars).select("symbol", "high_close", "low_close")
+def join_price_eps(all_bars: DataFrame, income: DataFrame, start: dt.date, end: dt.date) -> DataFrame:
+    """Last price in ``[start, end]``, newest EPS and full-history high/low close, per symbol having both."""
     return (
-        last_price(range_bars)
+        price_facts(all_bars, start, end)
         .join(newest_eps(income), "symbol", "inner")
-        .join(ranged, "symbol", "inner")
         .select("symbol", "price_date", "price", "eps_date", "eps", "high_close", "low_close")
     )
 
@@ -54,10 +63,11 @@ def position_column(price: F.Column, low: F.Column, high: F.Column) -> F.Column:
     )
 
 
-def price_position(range_bars: DataFrame, all_bars: DataFrame) -> DataFrame:
-    joined = last_price(range_bars).join(price_range(all_bars), "symbol", "inner")
+def price_position(all_bars: DataFrame, start: dt.date, end: dt.date) -> DataFrame:
+    """Where each symbol's last close in ``[start, end]`` sits in its all-history close range (%)."""
+    facts = price_facts(all_bars, start, end)
     pos = position_column(F.col("price"), F.col("low_close"), F.col("high_close"))
-    return joined.select("symbol", "price", pos.alias("position"))
+    return facts.select("symbol", "price", pos.alias("position"))
 
 
 def valuation_screen(joined: DataFrame) -> DataFrame:

@@ -136,21 +136,14 @@ def recent_revenue_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return rev.recent_revenue(rev.revenue_growth(revenue_rows(spark, data_dir)))
 
 
-def _price_inputs(
-    spark: SparkSession, data_dir: str, as_of: dt.date, days: int
-) -> tuple[DataFrame, DataFrame]:
-    start, end = lookback_range(as_of, days)
-    return bars(spark, data_dir, start, end), bars(spark, data_dir)
-
-
 def join_price_eps_job(
     spark: SparkSession,
     data_dir: str,
     as_of: dt.date = config.DEFAULT_AS_OF,
     days: int = config.DEFAULT_LOOKBACK_DAYS,
 ) -> DataFrame:
-    in_range, everything = _price_inputs(spark, data_dir, as_of, days)
-    return val.join_price_eps(in_range, everything, income_rows(spark, data_dir))
+    start, end = lookback_range(as_of, days)
+    return val.join_price_eps(bars(spark, data_dir), income_rows(spark, data_dir), start, end)
 
 
 def pe_ratio_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -168,8 +161,8 @@ def price_position_job(
     as_of: dt.date = config.DEFAULT_AS_OF,
     days: int = config.DEFAULT_LOOKBACK_DAYS,
 ) -> DataFrame:
-    in_range, everything = _price_inputs(spark, data_dir, as_of, days)
-    return val.price_position(in_range, everything)
+    start, end = lookback_range(as_of, days)
+    return val.price_position(bars(spark, data_dir), start, end)
 
 
 def price_band_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -214,8 +207,8 @@ def fundamental_analysis_job(
         F.max_by("gross_margin", "date").alias("latest_gross_margin"),
         F.max_by("operating_margin", "date").alias("latest_operating_margin"),
     )
-    in_range, everything = _price_inputs(spark, data_dir, as_of, days)
-    valuation = val.valuation_screen(val.join_price_eps(in_range, everything, income)).select(
+    start, end = lookback_range(as_of, days)
+    valuation = val.valuation_screen(val.join_price_eps(bars(spark, data_dir), income, start, end)).select(
         "symbol", "price_date", "price", "pe", "pe_band", "position", "position_band"
     )
     return (

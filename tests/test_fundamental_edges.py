@@ -138,7 +138,7 @@ def test_pe_and_position_bands(spark):
     flat = spark.createDataFrame(
         [("F", dt.date(2024, 1, 2), 7.0, 7.0, 7.0)], "symbol string, date date, close double, high double, low double"
     )
-    pos = val.price_position(flat, flat).first()
+    pos = val.price_position(flat, dt.date(2024, 1, 1), dt.date(2024, 1, 31)).first()
     assert pos["position"] == 50.0
     assert val.valuation_screen(
         joined.where(F.col("symbol") == "S10.0").withColumn("low_close", F.lit(100.0)).withColumn("high_close", F.lit(100.0))
