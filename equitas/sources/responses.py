@@ -13,6 +13,7 @@ import datetime as dt
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from equitas import config
 from equitas.functions.numeric import parse_number, strip_space
@@ -21,11 +22,59 @@ from equitas.operators.bars import parse_feed_date
 TAIWAN_DATASETS = ("tw_price", "tw_income", "tw_balance", "tw_month_revenue")
 US_PRICE = "us_price"
 
+# Declared record schemas, field names as the feeds send them.  Each record is
+# read field by field against these types, so a field that does not fit its
+# type becomes NULL alone instead of voiding the whole response.
+TW_PRICE_RECORD = T.StructType(
+    [
+        T.StructField("date", T.StringType()),
+        T.StructField("open", T.DoubleType()),
+        T.StructField("max", T.DoubleType()),
+        T.StructField("min", T.DoubleType()),
+        T.StructField("close", T.DoubleType()),
+        T.StructField("Trading_Volume", T.LongType()),
+    ]
+)
+US_PRICE_RECORD = T.StructType(
+    [
+        T.StructField("date", T.StringType()),
+        T.StructField("open", T.DoubleType()),
+        T.StructField("high", T.DoubleType()),
+        T.StructField("low", T.DoubleType()),
+        T.StructField("close", T.DoubleType()),
+        T.StructField("volume", T.LongType()),
+        T.StructField("change", T.DoubleType()),
+        T.StructField("changePercent", T.DoubleType()),
+        T.StructField("vwap", T.DoubleType()),
+    ]
+)
+# ``value`` is a JSON number or text; it is read by ``statement_value``.
+STATEMENT_RECORD = T.StructType(
+    [
+        T.StructField("date", T.StringType()),
+        T.StructField("type", T.StringType()),
+        T.StructField("value", T.VariantType()),
+    ]
+)
+REVENUE_RECORD = T.StructType(
+    [
+        T.StructField("date", T.StringType()),
+        T.StructField("revenue", T.DoubleType()),
+        T.StructField("revenue_month", T.IntegerType()),
+        T.StructField("revenue_year", T.IntegerType()),
+    ]
+)
+
 
 def _field(record: Column, name: str, type_: str) -> Column:
     return F.try_variant_get(record, f"$.{name}", type_)
 
 
+def _typed(record: Column, schema: T.StructType) -> dict[str, Column]:
+    """The record's fields read against ``schema``, one column per field."""
+    return {f.name: _field(record, f.name, f.dataType.simpleString()) for f in schema.fields}
+
+
 def _parsed(responses: DataFrame) -> DataFrame:
     """Add ``doc`` (the body as VARIANT, NULL if not JSON) and ``lead`` (first non-blank character)."""
     return responses.withColumns(
@@ -99,16 +148,16 @@ def ingest_prices_envelope(responses: DataFrame, floor: dt.date = config.PRICE_F
     """Taiwan daily-price envelopes -> one row per record dated on or after ``floor``; no dedup."""
     rows = _usable(responses, "tw_price")
     date, keep = _record_date(floor)
-    r = F.col("r")
+    f = _typed(F.col("r"), TW_PRICE_RECORD)
     return rows.where(keep).select(
         "response_id",
         "symbol",
         date.alias("date"),
-        _field(r, "open", "double").alias("open"),
-        _field(r, "max", "double").alias("high"),
-        _field(r, "min", "double").alias("low"),
-        _field(r, "close", "double").alias("close"),
-        _field(r, "Trading_Volume", "bigint").alias("volume"),
+        f["open"].alias("open"),
+        f["max"].alias("high"),
+        f["min"].alias("low"),
+        f["close"].alias("close"),
+        f["Trading_Volume"].alias("volume"),
     )
 
 
@@ -116,26 +165,20 @@ def ingest_prices_array(responses: DataFrame) -> DataFrame:
     """US daily-price arrays -> typed rows with the extra fields; symbol trimmed and upper-cased."""
     rows = _usable(responses, US_PRICE)
     date, keep = _record_date(None)
-    r = F.col("r")
+    f = _typed(F.col("r"), US_PRICE_RECORD)
     return rows.where(keep).select(
         "response_id",
         F.upper(strip_space(F.col("symbol"))).alias("symbol"),
         date.alias("date"),
-        _field(r, "open", "double").alias("open"),
-        _field(r, "high", "double").alias("high"),
-        _field(r, "low", "double").alias("low"),
-        _field(r, "close", "double").alias("close"),
-        _field(r, "volume", "bigint").alias("volume"),
-        _field(r, "change", "double").alias("change"),
-        _field(r, "changePercent", "double").alias("change_percent"),
-        _field(r, "vwap", "double").alias("vwap"),
+        *[f[c].alias(c) for c in ("open", "high", "low", "close", "volume", "change")],
+        f["changePercent"].alias("change_percent"),
+        f["vwap"].alias("vwap"),
         "requested_at",
     )
 
 
-def statement_value(record: Column) -> Column:
+def statement_value(raw: Column) -> Column:
     """A JSON number as is; a JSON string by the strict plain-number rule; anything else NULL."""
-    raw = _field(record, "value", "variant")
     kind = F.schema_of_variant(raw)
     as_text = F.try_variant_get(raw, "$", "string")
     is_number = kind.startswith("DECIMAL") | kind.isin("BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE", "FLOAT")
@@ -146,13 +189,13 @@ def ingest_statement(responses: DataFrame, dataset: str, floor: dt.date = config
     """Statement responses -> long rows ``(response_id, symbol, date, type, value, seq)``."""
     rows = _usable(responses, dataset)
     date, keep = _record_date(floor)
-    r = F.col("r")
+    f = _typed(F.col("r"), STATEMENT_RECORD)
     return rows.where(keep).select(
         "response_id",
         "symbol",
         date.alias("date"),
-        _field(r, "type", "string").alias("type"),
-        statement_value(r).alias("value"),
+        f["type"].alias("type"),
+        statement_value(f["value"]).alias("value"),
         "seq",
     )
 
@@ -170,12 +213,12 @@ def ingest_monthly_revenue(responses: DataFrame) -> DataFrame:
     from equitas.operators.revenue import month_start
 
     rows = _usable(responses, "tw_month_revenue")
-    r = F.col("r")
-    revenue_date = month_start(_field(r, "revenue_year", "int"), _field(r, "revenue_month", "int"))
+    f = _typed(F.col("r"), REVENUE_RECORD)
+    revenue_date = month_start(f["revenue_year"], f["revenue_month"])
     return rows.select(
         "response_id",
         "symbol",
         revenue_date.alias("revenue_date"),
-        _field(r, "revenue", "double").alias("revenue"),
-        parse_feed_date(_field(r, "date", "string")).alias("published"),
+        f["revenue"].alias("revenue"),
+        parse_feed_date(f["date"]).alias("published"),
     ).where(F.col("revenue_date").isNotNull())
