@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from equitas.operators.bars import parse_feed_date
 from equitas.sources.sinks import table_location
 from equitas.sources.tables import STOCK_PRICES, table_path
-from equitas.streaming.merge import source_tag, symbol_bucket, upsert_partitions
+from equitas.streaming.merge import source_tag, start_merge_stream, symbol_bucket, upsert_partitions
 
 PARTITIONS = ("year", "bucket")
 VALUE_COLUMNS = ("open", "high", "low", "close", "volume")
@@ -56,16 +56,6 @@ def merge_batch(batch: DataFrame, table: str) -> None:
     upsert_partitions(latest_fetches(batch).select(*COLUMNS, *PARTITIONS), table, PARTITIONS, fold_latest)
 
 
-def exact_glob(path: str) -> str:
-    """A glob that matches exactly ``path``.
-
-    The file stream source treats a plain path as a folder; a glob lets the
-    same job read either a landing folder of files or a single file.
-    """
-    path = path.rstrip("/")
-    return f"{path[:-1]}[{path[-1]}]"
-
-
 def run_bars_upsert(
     spark: SparkSession,
     source: str,
@@ -73,23 +63,32 @@ def run_bars_upsert(
     checkpoint: str,
     max_files_per_trigger: int | None = None,
 ) -> None:
-    """Process every file now available under ``source`` into ``table``, then stop.
+    """Process every price file now available under ``source`` into ``table``, then stop.
 
     Run it again (on a schedule, or after new files land) to continue from the
-    checkpoint; use a continuous trigger instead by starting the same stream
-    with ``processingTime``.
+    checkpoint, or use :func:`start_bars_upsert` for a stream that keeps running.
     """
-    reader = spark.readStream.schema(STOCK_PRICES)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    stream = reader.parquet(exact_glob(source))
-    query = (
-        stream.writeStream.foreachBatch(lambda df, _batch_id: merge_batch(df, table))
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
+    start_bars_upsert(spark, source, table, checkpoint, None, max_files_per_trigger).awaitTermination()
+
+
+def start_bars_upsert(
+    spark: SparkSession,
+    source: str,
+    table: str,
+    checkpoint: str,
+    processing_time: str | None = "1 minute",
+    max_files_per_trigger: int | None = None,
+):
+    """Start the bars upsert stream and return its ``StreamingQuery``."""
+    return start_merge_stream(
+        spark,
+        source,
+        STOCK_PRICES,
+        lambda batch: merge_batch(batch, table),
+        checkpoint,
+        processing_time,
+        max_files_per_trigger,
     )
-    query.awaitTermination()
 
 
 def read_bars_table(spark: SparkSession, table: str) -> DataFrame:

@@ -72,3 +72,41 @@ def upsert_partitions(
         .partitionBy(*partition_cols)
         .parquet(path)
     )
+
+
+def exact_glob(path: str) -> str:
+    """A glob that matches exactly ``path``.
+
+    The file stream source treats a plain path as a folder; a glob lets the
+    same job read either a landing folder of files or a single file.
+    """
+    path = path.rstrip("/")
+    return f"{path[:-1]}[{path[-1]}]"
+
+
+def start_merge_stream(
+    spark: SparkSession,
+    source: str,
+    schema,
+    merge: Callable[[DataFrame], None],
+    checkpoint: str,
+    processing_time: str | None = None,
+    max_files_per_trigger: int | None = None,
+):
+    """Start a file stream over ``source`` whose micro-batches are merged by ``merge``.
+
+    With ``processing_time`` (for example ``"1 minute"``) the stream keeps
+    running; without it, it processes what is available now and stops.  The
+    checkpoint records the files already merged, and ``merge`` is idempotent,
+    so a batch re-run after a failure changes nothing twice.
+    """
+    reader = spark.readStream.schema(schema)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    writer = (
+        reader.parquet(exact_glob(source))
+        .writeStream.foreachBatch(lambda df, _batch_id: merge(df))
+        .option("checkpointLocation", checkpoint)
+    )
+    writer = writer.trigger(processingTime=processing_time) if processing_time else writer.trigger(availableNow=True)
+    return writer.start()

@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 
 from equitas.operators.revenue import current_revenue, report_rows
 from equitas.sources.sinks import table_location
-from equitas.sources.tables import read_table, table_path
-from equitas.streaming.merge import source_tag, upsert_partitions
+from equitas.sources.tables import MONTH_REVENUE, read_table, table_path
+from equitas.streaming.merge import source_tag, start_merge_stream, upsert_partitions
 
 PARTITIONS = ("year",)
 COLUMNS = ("symbol", "revenue_date", "revenue", "published")
@@ -31,6 +31,26 @@ def merge_reports(month_revenue: DataFrame, table: str) -> None:
     upsert_partitions(incoming, table, PARTITIONS, _fold)
 
 
+def start_revenue_upsert(
+    spark: SparkSession,
+    source: str,
+    table: str,
+    checkpoint: str,
+    processing_time: str | None = None,
+    max_files_per_trigger: int | None = None,
+):
+    """Stream revenue report files landing under ``source`` into the monthly revenue table."""
+    return start_merge_stream(
+        spark,
+        source,
+        MONTH_REVENUE,
+        lambda batch: merge_reports(batch, table),
+        checkpoint,
+        processing_time,
+        max_files_per_trigger,
+    )
+
+
 def revenue_upsert_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge ``data_dir``'s revenue reports into its maintained table and return the table."""
     tag = source_tag(os.path.abspath(table_path(data_dir, "month_revenue")))

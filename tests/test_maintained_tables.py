@@ -116,3 +116,36 @@ def test_indicator_refresh_appends_and_recomputes(spark, sf001, tmp_path):
         ["symbol", "date"],
     )
     bars.unpersist()
+
+
+def test_revenue_stream_in_reverse_batches(spark, sf001, tmp_path):
+    table = pq.read_table(table_path(sf001, "month_revenue"))
+    df = table.to_pandas()
+    source = tmp_path / "landing"
+    source.mkdir()
+    for i, year in enumerate(sorted(df["revenue_year"].unique(), reverse=True)):
+        part = pa.Table.from_pandas(df[df["revenue_year"] == year], schema=table.schema, preserve_index=False)
+        pq.write_table(part, str(source / f"reports-{i}.parquet"))
+    out, checkpoint = str(tmp_path / "revenue"), str(tmp_path / "checkpoint")
+    revenue_upsert.start_revenue_upsert(spark, str(source), out, checkpoint, max_files_per_trigger=2).awaitTermination()
+    expected = current_revenue(report_rows(read_table(spark, sf001, "month_revenue"))).toPandas()
+    assert_same_rows(spark.read.parquet(out).select(*revenue_upsert.COLUMNS), expected, ["symbol", "revenue_date"])
+
+
+def test_continuous_bars_stream_stops_and_resumes(spark, sf0001, tmp_path):
+    source = tmp_path / "landing"
+    staging = tmp_path / "staging"
+    source.mkdir()
+    staging.mkdir()
+    files = _write_batches(spark, sf0001, str(staging), [1, 3, 0, 2])
+    out, checkpoint = str(tmp_path / "bars"), str(tmp_path / "checkpoint")
+    os.link(files[0], source / os.path.basename(files[0]))
+    query = bars_upsert.start_bars_upsert(spark, str(source), out, checkpoint, "1 second")
+    query.processAllAvailable()
+    query.stop()
+    for path in files[1:]:
+        os.link(path, source / os.path.basename(path))
+    query = bars_upsert.start_bars_upsert(spark, str(source), out, checkpoint, "1 second")
+    query.processAllAvailable()
+    query.stop()
+    assert_same_rows(bars_upsert.read_bars_table(spark, out), _expected_bars(spark, sf0001), ["symbol", "date"])
