@@ -14,6 +14,8 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from equitas.functions import labels
+from equitas.functions.numeric import nan_to_null
 from equitas.functions.text import clean_symbol
 
 BAR_COLUMNS = ("symbol", "date", "open", "high", "low", "close", "volume")
@@ -22,10 +24,6 @@ BAR_COLUMNS = ("symbol", "date", "open", "high", "low", "close", "volume")
 _FEED_FIELDS = (("open", "open"), ("max", "high"), ("min", "low"), ("close", "close"), ("Trading_Volume", "volume"))
 
 
-def by_symbol() -> Window:
-    return Window.partitionBy("symbol")
-
-
 def in_date_order() -> Window:
     return Window.partitionBy("symbol").orderBy("date")
 
@@ -63,7 +61,8 @@ def normalize_bars(prices: DataFrame, start: dt.date | None = None, end: dt.date
     ``max_by`` picks one consistent record while keeping NULL prices of that
     record.  An intraday partial bar survives only if no later fetch covers
     its day.  ``start``/``end`` restrict the dates (inclusive) before the
-    aggregation so the restriction reaches the scan.
+    aggregation so the restriction reaches the scan.  A NaN price becomes
+    NULL, so ordering comparisons never see NaN.
     """
     raw = prices
     cond = _date_string_range(start, end)
@@ -81,10 +80,7 @@ def normalize_bars(prices: DataFrame, start: dt.date | None = None, end: dt.date
     return latest.select(
         "symbol",
         "date",
-        F.col("open").cast("double"),
-        F.col("high").cast("double"),
-        F.col("low").cast("double"),
-        F.col("close").cast("double"),
+        *[nan_to_null(F.col(c).cast("double")).alias(c) for c in ("open", "high", "low", "close")],
         F.col("volume").cast("bigint"),
     )
 
@@ -145,9 +141,8 @@ def price_range(bars: DataFrame) -> DataFrame:
 
 
 def bar_direction(bars: DataFrame) -> DataFrame:
-    from equitas.functions.labels import bar_direction as direction
-
-    return bars.select("symbol", "date", direction(F.col("open"), F.col("close")).alias("direction"))
+    """``up`` when the close is at or above the open, else ``down``, per bar."""
+    return bars.select("symbol", "date", labels.bar_direction(F.col("open"), F.col("close")).alias("direction"))
 
 
 def number_rows(df: DataFrame, key: str, date_col: str, newest_first: bool) -> DataFrame:

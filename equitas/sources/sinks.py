@@ -12,7 +12,6 @@ from __future__ import annotations
 
 import os
 import tempfile
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -59,11 +58,6 @@ def table_location(spark: SparkSession, name: str) -> str:
     return os.path.join(output_root(spark), name)
 
 
-def scratch_location(spark: SparkSession, name: str) -> str:
-    """A folder that no other run uses, under the shared root."""
-    return os.path.join(output_root(spark), "_runs", f"{name}-{uuid.uuid4().hex}")
-
-
 def write_by_year(df: DataFrame, path: str, date_col: str = "date", sort_cols: tuple[str, ...] = ()) -> None:
     """Overwrite ``path`` with ``df`` as Parquet partitioned by the year of ``date_col``.
 
