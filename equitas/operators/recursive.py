@@ -10,11 +10,11 @@ Semantics (``ignore_na=False``, no bias adjustment): rows before the first
 non-missing input are NULL; that input seeds the average; a missing input
 repeats the previous value; after ``g`` missing inputs the next value ``x``
 gives ``(q * y_prev + a * x) / (q + a)`` with ``q = (1 - a) ** (g + 1)``.
+Missing values travel as NaN inside pandas and come back to Spark as NULL.
 """
 
 from __future__ import annotations
 
-import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
@@ -32,12 +32,6 @@ def _with_fields(schema: T.StructType, names: tuple[str, ...]) -> T.StructType:
     return T.StructType(fields + [T.StructField(n, T.DoubleType()) for n in names])
 
 
-def _nan_to_none(frame: pd.DataFrame, names: tuple[str, ...]) -> pd.DataFrame:
-    for n in names:
-        frame[n] = frame[n].astype("float64").replace({np.nan: None})
-    return frame
-
-
 def add_kd_macd(
     df: DataFrame,
     k_span: int = config.KD_SMOOTH_K,
@@ -62,7 +56,7 @@ def add_kd_macd(
         pdf["macd"] = macd
         pdf["macd_signal"] = sig
         pdf["macd_hist"] = macd - sig
-        return _nan_to_none(pdf, names)[columns]
+        return pdf[columns]
 
     return df.groupBy("symbol").applyInPandas(per_symbol, schema)
 
@@ -75,6 +69,6 @@ def add_ema(df: DataFrame, source: str = "close", span: int = config.MACD_FAST,
     def per_symbol(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values("date", kind="stable").reset_index(drop=True)
         pdf[name] = ema_values(pdf[source], span)
-        return _nan_to_none(pdf, (name,))[columns]
+        return pdf[columns]
 
     return df.groupBy("symbol").applyInPandas(per_symbol, schema)
