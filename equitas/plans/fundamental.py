@@ -35,33 +35,40 @@ def revenue_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def coerce_numeric_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Income statement values as sent and as read by the strict plain-number rule."""
     raw = read_table(spark, data_dir, "income_statements")
     return raw.select("stock_id", "seq", F.col("value").alias("value_text"), parse_number(F.col("value")).alias("value"))
 
 
 def pivot_income_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The wide income table: one row per symbol and quarter."""
     return income_rows(spark, data_dir)
 
 
 def pivot_balance_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The wide balance table: one row per symbol and quarter."""
     return balance_rows(spark, data_dir)
 
 
 def require_history_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Statement quarters per symbol and which measures have enough of them."""
     return st.history_counts(income_rows(spark, data_dir), balance_rows(spark, data_dir))
 
 
 def resolve_accounts_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The assets figure of each balance row, with the symbol's TotalAssets flag."""
     return st.resolve_accounts(balance_rows(spark, data_dir)).select("symbol", "date", "has_total_assets", "assets")
 
 
 def join_statements_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Same-quarter income and balance pairs among each side's newest eight quarters."""
     inc = income_rows(spark, data_dir).select("symbol", "date", "Revenue", "IncomeAfterTaxes")
     bal = st.resolve_accounts(balance_rows(spark, data_dir)).select("symbol", "date", "Equity", "assets")
     return st.join_statements(inc, bal).select("symbol", "date", "Revenue", "IncomeAfterTaxes", "Equity", "assets")
 
 
 def align_latest_statements_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Newest and second-newest income rows paired with the same ranks of balance rows."""
     inc = income_rows(spark, data_dir).select("symbol", "date", "Revenue", "GrossProfit", "IncomeAfterTaxes", "EPS")
     bal = st.resolve_accounts(balance_rows(spark, data_dir)).select(
         "symbol", "date", "Equity", "Liabilities", "CurrentAssets", "CurrentLiabilities", "assets"
@@ -84,6 +91,7 @@ def align_latest_statements_job(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def financial_ratios_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Snapshot ratios per symbol from its newest statements."""
     return fund.financial_ratios(income_rows(spark, data_dir), balance_rows(spark, data_dir))
 
 
@@ -95,10 +103,12 @@ def score_and_ratios(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Dat
 
 
 def fscore_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The four-test health score per symbol, reported against a maximum of 9."""
     return fund.fscore(income_rows(spark, data_dir), balance_rows(spark, data_dir))
 
 
 def fscore_grade_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Grade of the health score and its offset from the gauge midpoint."""
     score = fscore_job(spark, data_dir)
     return score.select(
         "symbol",
@@ -109,30 +119,37 @@ def fscore_grade_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def margin_trend_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gross and operating margin of each symbol's newest four quarters."""
     return fund.margin_trend(income_rows(spark, data_dir))
 
 
 def profitability_trend_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """ROE and ROA for each paired quarter."""
     return fund.profitability_trend(income_rows(spark, data_dir), balance_rows(spark, data_dir))
 
 
 def eps_trend_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quarter-on-quarter and year-on-year EPS change over the newest five quarters."""
     return fund.eps_trend(income_rows(spark, data_dir))
 
 
 def recent_statements_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The newest four quarters of the key income accounts."""
     return fund.recent_statements(income_rows(spark, data_dir))
 
 
 def revenue_profit_trend_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue and net income of up to eight newest quarters."""
     return fund.revenue_profit_trend(income_rows(spark, data_dir))
 
 
 def revenue_growth_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Month-on-month and year-on-year growth of the current monthly revenue."""
     return rev.revenue_growth(revenue_rows(spark, data_dir))
 
 
 def recent_revenue_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each company's six newest months of revenue with growth."""
     return rev.recent_revenue(rev.revenue_growth(revenue_rows(spark, data_dir)))
 
 
@@ -142,15 +159,18 @@ def join_price_eps_job(
     as_of: dt.date = config.DEFAULT_AS_OF,
     days: int = config.DEFAULT_LOOKBACK_DAYS,
 ) -> DataFrame:
+    """Last price in the look-back, newest EPS and all-history close range per symbol."""
     start, end = lookback_range(as_of, days)
     return val.join_price_eps(bars(spark, data_dir), income_rows(spark, data_dir), start, end)
 
 
 def pe_ratio_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Price-to-earnings ratio from the last close and the newest quarterly EPS."""
     return val.pe_ratio(join_price_eps_job(spark, data_dir))
 
 
 def valuation_band_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Valuation band of the P/E ratio."""
     pe = pe_ratio_job(spark, data_dir)
     return pe.select("symbol", "pe", labels.valuation_band(F.col("pe")).alias("band"))
 
@@ -161,16 +181,19 @@ def price_position_job(
     as_of: dt.date = config.DEFAULT_AS_OF,
     days: int = config.DEFAULT_LOOKBACK_DAYS,
 ) -> DataFrame:
+    """Last close's position in the all-history close range, in percent."""
     start, end = lookback_range(as_of, days)
     return val.price_position(bars(spark, data_dir), start, end)
 
 
 def price_band_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """High, mid or low band of the price position."""
     pos = price_position_job(spark, data_dir)
     return pos.select("symbol", "position", labels.price_band(F.col("position")).alias("band"))
 
 
 def valuation_screen_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Price, P/E and position with their bands, for every symbol with EPS."""
     return val.valuation_screen(join_price_eps_job(spark, data_dir))
 
 

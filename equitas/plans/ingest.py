@@ -25,22 +25,27 @@ def _responses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ingest_prices_envelope_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed daily bars from the stored Taiwan price envelopes."""
     return resp.ingest_prices_envelope(_responses(spark, data_dir))
 
 
 def ingest_prices_array_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed daily rows, extra fields kept, from the stored US price arrays."""
     return resp.ingest_prices_array(_responses(spark, data_dir)).drop("requested_at")
 
 
 def ingest_income_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Long income-statement rows with arrival order from stored responses."""
     return resp.ingest_income(_responses(spark, data_dir))
 
 
 def ingest_balance_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Long balance-sheet rows with arrival order from stored responses."""
     return resp.ingest_balance(_responses(spark, data_dir))
 
 
 def ingest_monthly_revenue_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per reported month from stored revenue responses."""
     return resp.ingest_monthly_revenue(_responses(spark, data_dir))
 
 

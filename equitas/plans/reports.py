@@ -19,10 +19,12 @@ from equitas.plans.fundamental import income_rows, revenue_rows, score_and_ratio
 
 
 def period_labels_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Day, month and quarter labels of the statement dates."""
     return rep.period_labels(income_rows(spark, data_dir))
 
 
 def rounded_bars(spark: SparkSession, data_dir: str, n: int = config.RECENT_BARS) -> DataFrame:
+    """The ``n`` newest indicator rows with prices, averages and RSI rounded to cents."""
     return rep.rounded_bars(recent_indicators(spark, data_dir).where(F.col("recency") <= n))
 
 
@@ -32,27 +34,33 @@ def rounded_bars_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def formatted_statements_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Display text of the newest four quarters of the key income accounts."""
     return rep.formatted_statements(fund.recent_statements(income_rows(spark, data_dir)))
 
 
 def trend_labels_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Display labels of the six newest months of revenue and their growth."""
     return rep.trend_labels(rev.recent_revenue(rev.revenue_growth(revenue_rows(spark, data_dir))))
 
 
 def bars_json_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each symbol's ten newest indicator rows as one JSON array."""
     return rep.bars_json(recent_indicators(spark, data_dir))
 
 
 def fundamentals_digest_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One display line per evaluated score test and available ratio."""
     return rep.fundamentals_digest(*score_and_ratios(spark, data_dir))
 
 
 def sign_flags_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Non-negative flags of MACD histogram, net income, EPS and revenue YoY."""
     growth = rev.revenue_growth(revenue_rows(spark, data_dir))
     return rep.sign_flags(indicators(spark, data_dir), income_rows(spark, data_dir), growth)
 
 
 def ratio_health_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each snapshot ratio with its group and whether it is good."""
     _, ratios = score_and_ratios(spark, data_dir)
     return rep.ratio_health(ratios)
 
@@ -68,6 +76,7 @@ def join_report_inputs_job(
     as_of: dt.date = config.DEFAULT_AS_OF,
     days: int = config.DEFAULT_LOOKBACK_DAYS,
 ) -> DataFrame:
+    """The RSI screen per symbol with health score and ratios attached."""
     score, ratios = score_and_ratios(spark, data_dir)
     return rep.join_report_inputs(_screen(spark, data_dir, as_of, days), score, ratios)
 

@@ -14,6 +14,7 @@ QUARANTINE_TABLE = "request_quarantine"
 
 
 def validated_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every analysis request with its cleaned symbol, validity and reason."""
     known = req.known_tw_symbols(read_table(spark, data_dir, "stock_prices")).unionByName(
         req.known_us_symbols(read_table(spark, data_dir, "api_responses"))
     )

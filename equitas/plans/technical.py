@@ -69,28 +69,34 @@ def moving_averages_job(
 
 
 def rsi_job(spark: SparkSession, data_dir: str, period: int = config.RSI_PERIOD) -> DataFrame:
+    """Simple-mean RSI per symbol and bar over the whole history."""
     return ind.with_rsi(bars(spark, data_dir), period).select("symbol", "date", "rsi")
 
 
 def rsi_neutral_job(spark: SparkSession, data_dir: str, period: int = config.RSI_PERIOD) -> DataFrame:
+    """Neutral-variant RSI (partial frames, 50 on zero loss) with its average gain and loss."""
     return ind.with_rsi_neutral(bars(spark, data_dir), period).select(
         "symbol", "date", "avg_gain", "avg_loss", "rsi_neutral"
     )
 
 
 def stochastic_kd_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw stochastic value with its K and D lines per symbol and bar."""
     return ind.stochastic_kd(bars(spark, data_dir))
 
 
 def macd_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """MACD line, signal line and histogram per symbol and bar."""
     return ind.macd(bars(spark, data_dir))
 
 
 def williams_r_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Williams %R over 14 complete rows per symbol and bar."""
     return ind.williams_r(bars(spark, data_dir))
 
 
 def price_changes_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Close-to-close change per bar with its gain and loss parts."""
     return bar_ops.price_changes(bars(spark, data_dir)).select("symbol", "date", "change", "gain", "loss")
 
 
@@ -128,6 +134,7 @@ def filter_lookback_job(
     as_of: dt.date = config.DEFAULT_AS_OF,
     days: int = config.DEFAULT_LOOKBACK_DAYS,
 ) -> DataFrame:
+    """Bars of a preset look-back window ending at ``as_of``."""
     if days not in config.LOOKBACK_PRESETS:
         raise ValueError(f"look-back must be one of {config.LOOKBACK_PRESETS}")
     start, end = bar_ops.lookback_range(as_of, days)
@@ -135,19 +142,23 @@ def filter_lookback_job(
 
 
 def filter_symbols_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bars of the Taiwan symbols users requested, each bar once."""
     requests = read_table(spark, data_dir, "analysis_requests")
     return bar_ops.filter_symbols(bars(spark, data_dir), requests)
 
 
 def bar_counts_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bars per symbol with the first and last date."""
     return bar_ops.bar_counts(bars(spark, data_dir))
 
 
 def price_range_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Highest, lowest and mean close per symbol over its whole history."""
     return bar_ops.price_range(bars(spark, data_dir))
 
 
 def bar_direction_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Up or down per bar (close against open)."""
     return bar_ops.bar_direction(bars(spark, data_dir))
 
 
@@ -174,6 +185,7 @@ def latest_snapshot_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def recent_bars_job(spark: SparkSession, data_dir: str, n: int = config.RECENT_BARS) -> DataFrame:
+    """Each symbol's ``n`` newest indicator rows, newest first."""
     recent = recent_indicators(spark, data_dir).where(F.col("recency") <= n)
     return recent.select(
         "symbol", "date", F.col("recency").cast("int").alias("pos"), "close", "ma5", "ma10", "ma20", "ma60", "rsi"
@@ -181,24 +193,29 @@ def recent_bars_job(spark: SparkSession, data_dir: str, n: int = config.RECENT_B
 
 
 def rsi_status_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """RSI status label per indicator row."""
     return indicators(spark, data_dir).select("symbol", "date", "rsi", labels.rsi_status(F.col("rsi")).alias("status"))
 
 
 def kd_signal_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bullish or bearish KD state per indicator row."""
     return indicators(spark, data_dir).select(
         "symbol", "date", "k", "d", labels.kd_signal(F.col("k"), F.col("d")).alias("signal")
     )
 
 
 def macd_trend_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bullish or bearish MACD state per indicator row."""
     return indicators(spark, data_dir).select(
         "symbol", "date", "macd", "macd_signal", labels.macd_trend(F.col("macd"), F.col("macd_signal")).alias("trend")
     )
 
 
 def willr_zone_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Williams %R zone per indicator row (strict bounds)."""
     return indicators(spark, data_dir).select("symbol", "date", "willr", labels.willr_zone(F.col("willr")).alias("zone"))
 
 
 def kd_zone_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """K-line zone per indicator row (strict bounds)."""
     return indicators(spark, data_dir).select("symbol", "date", "k", labels.kd_zone(F.col("k")).alias("zone"))
