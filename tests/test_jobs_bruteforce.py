@@ -247,3 +247,16 @@ def test_company_csv_round_trip_keeps_codes_as_text(spark, tmp_path):
     assert [tuple(r) for r in got] == [("TWSE", "0050", "Fund A")]
     counts = {r["market"]: r["companies"] for r in spark.read.option("header", True).csv(f"{folder}/counts").collect()}
     assert counts == {"TWSE": "2", "TPEx": "2"}
+
+
+def test_export_csv_round_trip(spark, sf001, tmp_path):
+    from equitas.plans.common import indicators
+    from equitas.plans.directory import export_table
+
+    source = indicators(spark, sf001)
+    back = export_table(source, str(tmp_path / "csv"), fmt="csv")
+    expected = source.toPandas()
+    expected["year"] = [d.year for d in expected["date"]]
+    assert_same_rows(back, expected, ["symbol", "date"], rel=0, abs_=0)
+    again = export_table(source.where("symbol = '1393'"), str(tmp_path / "csv"), fmt="csv")
+    assert again.select("symbol").distinct().count() == 1
