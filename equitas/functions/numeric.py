@@ -11,8 +11,11 @@ from pyspark.sql import functions as F
 
 # A plain decimal number: optional minus, digits, optional fraction, optional exponent.
 PLAIN_NUMBER_PATTERN = r"^-?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?$"
-# Leading or trailing white space, Unicode-aware.
-_EDGE_SPACE = r"(?U)^\s+|\s+$"
+# White space characters stripped around values: ASCII tab to carriage return,
+# the information separators U+001C-U+001F, space, next line, no-break space
+# and the Unicode space separators (the set Python's str.strip removes).
+_SPACE_CLASS = r"[\t\n\x0B\f\r\x1C-\x1F \x85\xA0\u1680\u2000-\u200A\u2028\u2029\u202F\u205F\u3000]"
+_EDGE_SPACE = f"^{_SPACE_CLASS}+|{_SPACE_CLASS}+$"
 
 
 def strip_space(text: Column) -> Column:
