@@ -19,7 +19,7 @@ from pyspark import cloudpickle as _cloudpickle
 
 __version__ = "0.1.0"
 
-# Ship the package's Python functions (grouped pandas passes, vectorised
+# Ship the package's Python functions (grouped Arrow passes, vectorised
 # helpers) to the Python workers by value, so executors need not have the
 # package installed.
 _cloudpickle.register_pickle_by_value(_sys.modules[__name__])

@@ -1,21 +1,26 @@
 """Recursive exponential averages (EMA, stochastic K/D, MACD).
 
 ``y = (1 - a) * y_prev + a * x`` reads its own previous output, which no
-window function can express, so the recursions run in one grouped pandas pass
-per symbol.  The group is one symbol's bars, bounded by its number of trading
+window function can express, so the recursions run in one grouped pass per
+symbol.  The group is one symbol's bars, bounded by its number of trading
 days (about 250 a year) however many times the feed re-sent them, and the
 pass follows the windows partitioned by symbol, so it adds no shuffle.
 
+The pass receives each group as an Arrow table: only the input series are
+turned into pandas for the recursion, the other columns travel through
+untouched, and the results are appended as Arrow arrays (NaN becomes NULL).
+
 Semantics (``ignore_na=False``, no bias adjustment): rows before the first
 non-missing input are NULL; that input seeds the average; a missing input
 repeats the previous value; after ``g`` missing inputs the next value ``x``
 gives ``(q * y_prev + a * x) / (q + a)`` with ``q = (1 - a) ** (g + 1)``.
-Missing values travel as NaN inside pandas and come back to Spark as NULL.
 """
 
 from __future__ import annotations
 
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
@@ -32,6 +37,21 @@ def _with_fields(schema: T.StructType, names: tuple[str, ...]) -> T.StructType:
     return T.StructType(fields + [T.StructField(n, T.DoubleType()) for n in names])
 
 
+def _in_date_order(table: pa.Table, replaced: tuple[str, ...]) -> pa.Table:
+    kept = table.drop_columns([n for n in replaced if n in table.column_names])
+    return kept.take(pc.sort_indices(kept, [("date", "ascending")]))
+
+
+def _series(table: pa.Table, name: str) -> pd.Series:
+    return table.column(name).to_pandas().astype("float64")
+
+
+def _append(table: pa.Table, columns: dict[str, pd.Series]) -> pa.Table:
+    for name, values in columns.items():
+        table = table.append_column(name, pa.array(values.to_numpy(), type=pa.float64(), from_pandas=True))
+    return table
+
+
 def add_kd_macd(
     df: DataFrame,
     k_span: int = config.KD_SMOOTH_K,
@@ -43,32 +63,25 @@ def add_kd_macd(
     """Add ``k``, ``d`` (from ``rsv``) and ``macd``, ``macd_signal``, ``macd_hist`` (from ``close``)."""
     names = ("k", "d", "macd", "macd_signal", "macd_hist")
     schema = _with_fields(df.schema, names)
-    columns = [f.name for f in schema.fields]
-
-    def per_symbol(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("date", kind="stable").reset_index(drop=True)
-        k = ema_values(pdf["rsv"], k_span)
-        pdf["k"] = k
-        pdf["d"] = ema_values(k, d_span)
-        close = pdf["close"].astype("float64")
+
+    def per_symbol(table: pa.Table) -> pa.Table:
+        table = _in_date_order(table, names)
+        k = ema_values(_series(table, "rsv"), k_span)
+        close = _series(table, "close")
         macd = ema_values(close, fast) - ema_values(close, slow)
         sig = ema_values(macd, signal)
-        pdf["macd"] = macd
-        pdf["macd_signal"] = sig
-        pdf["macd_hist"] = macd - sig
-        return pdf[columns]
+        out = {"k": k, "d": ema_values(k, d_span), "macd": macd, "macd_signal": sig, "macd_hist": macd - sig}
+        return _append(table, out)
 
-    return df.groupBy("symbol").applyInPandas(per_symbol, schema)
+    return df.groupBy("symbol").applyInArrow(per_symbol, schema)
 
 
 def add_ema(df: DataFrame, source: str = "close", span: int = config.MACD_FAST, name: str = "ema") -> DataFrame:
     """Add ``name`` = EMA of ``source`` per symbol in date order."""
     schema = _with_fields(df.schema, (name,))
-    columns = [f.name for f in schema.fields]
 
-    def per_symbol(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("date", kind="stable").reset_index(drop=True)
-        pdf[name] = ema_values(pdf[source], span)
-        return pdf[columns]
+    def per_symbol(table: pa.Table) -> pa.Table:
+        table = _in_date_order(table, (name,))
+        return _append(table, {name: ema_values(_series(table, source), span)})
 
-    return df.groupBy("symbol").applyInPandas(per_symbol, schema)
+    return df.groupBy("symbol").applyInArrow(per_symbol, schema)

@@ -29,7 +29,7 @@ def test_indicators_shuffle_twice_and_stay_in_the_jvm_except_the_recursion(spark
     plan = _initial(_plan(technical_indicators(bars(spark, sf001))))
     exchanges = re.findall(r"Exchange hashpartitioning\(([^)]*)\)", plan)
     assert len(exchanges) == 2, exchanges
-    assert plan.count("FlatMapGroupsInPandas") == 1
+    assert plan.count("FlatMapGroupsInArrow") == 1
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
 
 
