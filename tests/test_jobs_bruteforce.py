@@ -260,3 +260,18 @@ def test_export_csv_round_trip(spark, sf001, tmp_path):
     assert_same_rows(back, expected, ["symbol", "date"], rel=0, abs_=0)
     again = export_table(source.where("symbol = '1393'"), str(tmp_path / "csv"), fmt="csv")
     assert again.select("symbol").distinct().count() == 1
+
+
+def test_directory_with_byte_order_mark(spark, tmp_path):
+    from equitas.plans.directory import write_directory
+    from equitas.sources.listings import read_company_csv
+
+    # Made-up company rows.
+    rows = [("TWSE", "0050", "Fund A"), ("TPEx", "6488", "C")]
+    folder = str(tmp_path / "bom")
+    write_directory(spark.createDataFrame(rows, "market string, code string, name string"), folder, bom=True)
+    parts = [p for p in os.listdir(f"{folder}/twse") if p.endswith(".csv")]
+    with open(f"{folder}/twse/{parts[0]}", "rb") as fh:
+        assert fh.read(3) == b"\xef\xbb\xbf"
+    back = read_company_csv(spark, f"{folder}/twse", "TWSE", code_header="code", name_header="name")
+    assert [tuple(r) for r in back.collect()] == [("TWSE", "0050", "Fund A")]
