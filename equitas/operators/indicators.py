@@ -72,8 +72,10 @@ def with_rsi_neutral(bars: DataFrame, period: int = config.RSI_PERIOD) -> DataFr
 
 
 def _extremes(n: int) -> tuple[Column, Column, Column]:
+    """Lowest low, highest high and whether all ``n`` rows exist with both present."""
     frame = trailing(n)
-    complete = (F.count("low").over(frame) == n) & (F.count("high").over(frame) == n)
+    both = F.when(F.col("low").isNotNull() & F.col("high").isNotNull(), F.lit(1))
+    complete = F.count(both).over(frame) == n
     return F.min("low").over(frame), F.max("high").over(frame), complete
 
 
