@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from equitas import config
@@ -60,12 +60,15 @@ def us_bars(responses: DataFrame) -> DataFrame:
     """US daily bars from the usable price arrays: the latest request wins per symbol and date.
 
     Records with no date or no close are skipped.  Ties on request time go to
-    the larger response id.
+    the larger response id.  An aggregation rather than a ranking window, so
+    many copies of one symbol and date (overlapping requests) are collapsed
+    on the map side before the shuffle.
     """
     rows = resp.ingest_prices_array(responses).where(F.col("close").isNotNull())
-    newest_first = Window.partitionBy("symbol", "date").orderBy(F.col("requested_at").desc(), F.col("response_id").desc())
-    latest = rows.withColumn("_n", F.row_number().over(newest_first)).where(F.col("_n") == 1)
-    return latest.select("symbol", "date", "open", "high", "low", "close", "volume")
+    newest = F.struct("requested_at", "response_id")
+    values = ("open", "high", "low", "close", "volume")
+    latest = rows.groupBy("symbol", "date").agg(*[F.max_by(c, newest).alias(c) for c in values])
+    return latest.select("symbol", "date", *values)
 
 
 def trend_summary(us: DataFrame, rsi_period: int = config.RSI_PERIOD) -> DataFrame:
