@@ -88,3 +88,16 @@ def test_pairwise_labels(spark):
     assert got == ["bearish", "bearish", "bullish", None]
     direction = [r[0] for r in df.select(labels.bar_direction(F.col("b"), F.col("a"))).collect()]
     assert direction == ["down", "up", "up", "down"]
+
+
+def test_request_day_is_taken_in_utc_whatever_the_session_zone(spark):
+    from equitas.operators.requests import utc_date
+
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "Asia/Taipei")
+        df = spark.createDataFrame([(dt.datetime(2026, 12, 31, 20, 30, tzinfo=dt.timezone.utc),)], "ts timestamp")
+        assert df.select(utc_date(F.col("ts"))).first()[0] == dt.date(2026, 12, 31)
+        assert df.select(F.to_date("ts")).first()[0] == dt.date(2027, 1, 1)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
