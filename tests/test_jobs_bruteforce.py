@@ -275,3 +275,18 @@ def test_directory_with_byte_order_mark(spark, tmp_path):
         assert fh.read(3) == b"\xef\xbb\xbf"
     back = read_company_csv(spark, f"{folder}/twse", "TWSE", code_header="code", name_header="name")
     assert [tuple(r) for r in back.collect()] == [("TWSE", "0050", "Fund A")]
+
+
+def test_stored_tables_are_partitioned_by_year_and_sorted(spark, sf0001):
+    import pyarrow.parquet as pq
+
+    technical.normalize_bars_job(spark, sf0001).count()
+    root = spark.conf.get("spark.equitas.output.dir") + "/bars"
+    years = sorted(p for p in os.listdir(root) if p.startswith("year="))
+    assert years and all(p[5:].isdigit() for p in years)
+    for year in years:
+        for part in (f for f in os.listdir(os.path.join(root, year)) if f.endswith(".parquet")):
+            rows = pq.read_table(os.path.join(root, year, part), columns=["symbol", "date"]).to_pylist()
+            keys = [(r["symbol"], r["date"]) for r in rows]
+            assert keys == sorted(keys)
+            assert {str(r["date"].year) for r in rows} == {year[5:]}
