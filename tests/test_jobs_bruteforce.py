@@ -290,3 +290,12 @@ def test_stored_tables_are_partitioned_by_year_and_sorted(spark, sf0001):
             keys = [(r["symbol"], r["date"]) for r in rows]
             assert keys == sorted(keys)
             assert {str(r["date"].year) for r in rows} == {year[5:]}
+
+
+def test_quarantine_holds_exactly_the_rejected_requests(spark, odd_dir):
+    checked = requests.request_validation_job(spark, odd_dir).toPandas()
+    folder = spark.conf.get("spark.equitas.output.dir") + "/" + requests.QUARANTINE_TABLE
+    quarantined = spark.read.parquet(folder).toPandas()
+    assert sorted(quarantined["request_id"]) == sorted(checked.loc[~checked["valid"], "request_id"])
+    assert quarantined["reason"].notna().all()
+    assert (checked["valid"] == checked["reason"].isna()).all()
