@@ -150,3 +150,20 @@ def test_history_flags(spark):
     bal = spark.createDataFrame([("B", q(0), 1.0, None, 1.0, 1.0, 1.0, 1.0)], BALANCE)
     got = {r["symbol"]: tuple(r)[1:] for r in st.history_counts(inc, bal).collect()}
     assert got == {"A": (5, 0, True, True, False, False), "B": (0, 1, False, False, False, False)}
+
+
+def test_industry_breadth_counts_each_listing_once(spark):
+    from equitas.operators.summary import industry_breadth
+
+    screen = spark.createDataFrame(
+        [("2330", "overbought", 10.0), ("2303", "oversold", -4.0), ("6488", "normal", 2.0), ("9999", "normal", 1.0)],
+        "symbol string, status string, change_pct double",
+    )
+    # Made-up listings: a trailing space, a repeated row, a code in both markets.
+    companies = spark.createDataFrame(
+        [("TWSE", "2330 ", "24"), ("TWSE", "2330 ", "24"), ("TWSE", "2303", "24"), ("TPEx", "6488", "24"),
+         ("TWSE", "6488", "24")],
+        "market string, code string, industry string",
+    )
+    got = {(r["market"], r["industry"]): tuple(r)[2:] for r in industry_breadth(screen, companies).collect()}
+    assert got == {("TWSE", "24"): (3, 1, 1, 1, 0, pytest.approx(8.0 / 3)), ("TPEx", "24"): (1, 0, 0, 1, 0, 2.0)}
