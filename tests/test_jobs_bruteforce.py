@@ -299,3 +299,11 @@ def test_quarantine_holds_exactly_the_rejected_requests(spark, odd_dir):
     assert sorted(quarantined["request_id"]) == sorted(checked.loc[~checked["valid"], "request_id"])
     assert quarantined["reason"].notna().all()
     assert (checked["valid"] == checked["reason"].isna()).all()
+
+
+def test_lookback_accepts_only_the_presets(spark, sf0001):
+    with pytest.raises(ValueError):
+        technical.filter_lookback_job(spark, sf0001, days=45)
+    for days in (30, 90, 180, 365, 730):
+        rows = technical.filter_lookback_job(spark, sf0001, days=days).select("date").distinct().collect()
+        assert all(dt.date(2026, 12, 31) - dt.timedelta(days=days) <= r[0] <= dt.date(2026, 12, 31) for r in rows)
