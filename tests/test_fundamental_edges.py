@@ -167,3 +167,21 @@ def test_industry_breadth_counts_each_listing_once(spark):
     )
     got = {(r["market"], r["industry"]): tuple(r)[2:] for r in industry_breadth(screen, companies).collect()}
     assert got == {("TWSE", "24"): (3, 1, 1, 1, 0, pytest.approx(8.0 / 3)), ("TPEx", "24"): (1, 0, 0, 1, 0, 2.0)}
+
+
+def test_sign_flags_null_rules(spark):
+    from equitas.operators.reports import sign_flags
+
+    d = dt.date(2024, 3, 31)
+    ind = spark.createDataFrame([("S", d, None), ("T", d, 0.0)], "symbol string, date date, macd_hist double")
+    inc = spark.createDataFrame([("S", d, -1.0, None)], "symbol string, date date, IncomeAfterTaxes double, EPS double")
+    growth = spark.createDataFrame([("S", d, None), ("T", d, -0.5)], "symbol string, revenue_date date, yoy double")
+    got = {(r["series"], r["symbol"]): (r["value"], r["non_negative"]) for r in sign_flags(ind, inc, growth).collect()}
+    assert got == {
+        ("macd_hist", "S"): (None, False),
+        ("macd_hist", "T"): (0.0, True),
+        ("net_income", "S"): (-1.0, False),
+        ("eps", "S"): (None, False),
+        ("revenue_yoy", "S"): (None, True),
+        ("revenue_yoy", "T"): (-0.5, False),
+    }
