@@ -185,3 +185,30 @@ def test_sign_flags_null_rules(spark):
         ("revenue_yoy", "S"): (None, True),
         ("revenue_yoy", "T"): (-0.5, False),
     }
+
+
+def test_ratio_health_and_digest(spark):
+    from equitas.operators.reports import fundamentals_digest, ratio_health
+
+    ratios = spark.createDataFrame(
+        [("A", 0.0, 1.0, None, -2.0, 1.0, 50.0, 2.5), ("B", None, None, None, None, None, None, None)],
+        "symbol string, roe double, roa double, gross_margin double, net_margin double, current_ratio double, "
+        "debt_ratio double, latest_eps double",
+    )
+    health = {(r["symbol"], r["ratio"]): (r["grp"], r["good"]) for r in ratio_health(ratios).collect()}
+    assert health == {
+        ("A", "roe"): ("profitability", False),
+        ("A", "roa"): ("profitability", True),
+        ("A", "net_margin"): ("profitability", False),
+        ("A", "current_ratio"): ("health", False),
+        ("A", "debt_ratio"): ("health", False),
+    }
+    score = spark.createDataFrame(
+        [("A", 1, None, 0, None)], "symbol string, f_roa int, f_ni int, f_droa int, f_dgm int"
+    )
+    lines = {(r["symbol"], r["item"]): (r["value"], r["line"]) for r in fundamentals_digest(score, ratios).collect()}
+    assert lines[("B", "none")][0] is None
+    assert {k[1] for k in lines if k[0] == "A"} == {"f_roa", "f_droa", "roe", "roa", "net_margin", "current_ratio",
+                                                    "debt_ratio", "latest_eps"}
+    assert lines[("A", "debt_ratio")][1].endswith("50.00%") and lines[("A", "current_ratio")][1].endswith("1.00")
+    assert lines[("A", "latest_eps")][1].endswith("2.50")
