@@ -307,3 +307,25 @@ def test_lookback_accepts_only_the_presets(spark, sf0001):
     for days in (30, 90, 180, 365, 730):
         rows = technical.filter_lookback_job(spark, sf0001, days=days).select("date").distinct().collect()
         assert all(dt.date(2026, 12, 31) - dt.timedelta(days=days) <= r[0] <= dt.date(2026, 12, 31) for r in rows)
+
+
+def test_display_text_matches_python_formatting(spark, sf001):
+    from equitas.plans import fundamental
+
+    recent = fundamental.recent_statements_job(spark, sf001).toPandas().set_index(["symbol", "date"])
+    texts = reports.formatted_statements_job(spark, sf001).toPandas().set_index(["symbol", "date"])
+    pairs = [("Revenue", "revenue_text"), ("GrossProfit", "gross_profit_text"), ("OperatingIncome", "operating_income_text"),
+             ("IncomeAfterTaxes", "net_income_text"), ("EPS", "eps_text")]
+    for key, row in texts.iterrows():
+        for account, col in pairs:
+            value = recent.loc[key, account]
+            assert row[col] == ("N/A" if pd.isna(value) else f"{value:,.0f}")
+    growth = fundamental.recent_revenue_job(spark, sf001).toPandas().set_index(["symbol", "revenue_date"])
+    labels = reports.trend_labels_job(spark, sf001).toPandas().set_index(["symbol", "revenue_date"])
+    for key, row in labels.iterrows():
+        g = growth.loc[key]
+        rev = g["revenue"]
+        want = "N/A" if pd.isna(rev) else (f"{rev / 1000:.1f}" if rev >= 1000 else f"{int(rev)}")
+        assert row["revenue_label"] == want
+        for rate, col in (("mom", "mom_label"), ("yoy", "yoy_label")):
+            assert row[col] == ("N/A" if pd.isna(g[rate]) else f"{g[rate]:.1f}%")
