@@ -329,3 +329,15 @@ def test_display_text_matches_python_formatting(spark, sf001):
         assert row["revenue_label"] == want
         for rate, col in (("mom", "mom_label"), ("yoy", "yoy_label")):
             assert row[col] == ("N/A" if pd.isna(g[rate]) else f"{g[rate]:.1f}%")
+
+
+def test_rounded_bars_match_python_round(spark, sf001):
+    from equitas.plans.common import recent_indicators
+
+    raw = recent_indicators(spark, sf001).where("recency <= 10").toPandas().set_index(["symbol", "date"])
+    got = reports.rounded_bars_job(spark, sf001).toPandas().set_index(["symbol", "date"])
+    assert len(got) == len(raw)
+    for key, row in got.iterrows():
+        for col in ("open", "high", "low", "close", "ma5", "ma10", "ma20", "ma60", "rsi"):
+            value = raw.loc[key, col]
+            assert (pd.isna(row[col]) and pd.isna(value)) or row[col] == round(float(value), 2)
