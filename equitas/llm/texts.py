@@ -44,8 +44,8 @@ def text_slices(
 
 
 def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """All texts end to end as UTF-8 bytes, and the offsets of the rows in them (a null is empty)."""
-    column = pc.fill_null(column.cast(pa.large_string()), "")
+    """All texts (or binary values) end to end as UTF-8 bytes, and the offsets of the rows in them (a null is empty)."""
+    column = pc.fill_null(column.cast(pa.large_binary()), b"")
     _, offsets, data = column.buffers()
     bounds = np.frombuffer(offsets, np.int64)[column.offset : column.offset + len(column) + 1]
     if data is None or not len(column):
