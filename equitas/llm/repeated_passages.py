@@ -3,6 +3,7 @@
 A byte goes if it lies in a string of ``length`` bytes that also starts in a
 document with a smaller id.
 
+0. A document equal to an earlier one repeats as a whole and needs no search.
 1. Every string of ``length`` bytes has a key, the least hash of the 20-byte
    strings in it.  Neighbouring strings mostly share their key, so a text falls
    into short pieces, one for each run of equal keys.
@@ -35,6 +36,9 @@ from equitas.llm.texts import mix, text_bytes, text_slices
 
 LENGTH = 50
 _SEED = 20
+#: Keys only choose what is compared, so they need not be unique; short ones take less room in shuffles.
+KEY_BITS = 48
+_LOW_BITS = 2**31 - 1
 #: Bytes of pieces sorted together; pieces with one key always stay together.
 SORTED_BYTES = 4_000_000
 _SPANS = pa.schema([("doc_id", pa.int64()), ("start", pa.int64()), ("length", pa.int64())])
@@ -69,7 +73,7 @@ def keyed_runs(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.n
     if not len(first):
         return none, none, none, none
     ends = np.flatnonzero(whole & ~np.append(whole[1:] & ~begins[1:], False))
-    return keys[first].view(np.int64), row[first], first, ends
+    return (keys[first] >> np.uint64(64 - KEY_BITS)).view(np.int64), row[first], first, ends
 
 
 def _shared_keys(documents: DataFrame, length: int) -> DataFrame:
@@ -97,7 +101,9 @@ def _shared_keys(documents: DataFrame, length: int) -> DataFrame:
     found = documents.mapInArrow(run, "key long, doc_id long, spread long, shared boolean")
     same = Window.partitionBy("key", "spread").orderBy("doc_id")
     near = F.lag("doc_id").over(same).isNotNull() | F.lead("doc_id").over(same).isNotNull()
-    return found.withColumn("near", near).where("shared or near").groupBy("doc_id").agg(F.collect_list("key").alias("keys"))
+    return found.withColumn("near", near).where("shared or near").groupBy("doc_id").agg(
+        F.collect_list(F.col("key").bitwiseAND(_LOW_BITS).cast("int")).alias("keys")
+    )
 
 
 def _pieces(documents: DataFrame, length: int) -> DataFrame:
@@ -109,7 +115,7 @@ def _pieces(documents: DataFrame, length: int) -> DataFrame:
             data, offsets = text_bytes(part.column("text"))
             keys, row, first, last = keyed_runs(data, offsets, length)
             cuts, wanted = np.searchsorted(row, np.arange(len(ids) + 1)), part.column("keys")
-            used = [np.isin(keys[a:b], wanted[i].values) for i, (a, b) in enumerate(zip(cuts[:-1], cuts[1:], strict=True))]
+            used = [np.isin(keys[a:b] & _LOW_BITS, wanted[i].values) for i, (a, b) in enumerate(zip(cuts[:-1], cuts[1:], strict=True))]
             used = np.flatnonzero(np.concatenate(used))
             keys, row, first, last = keys[used], row[used], first[used], last[used]
             raw = data.tobytes()
@@ -197,6 +203,13 @@ def _repeated_spans(pieces: DataFrame, length: int) -> DataFrame:
     return pieces.repartition("key").sortWithinPartitions("key").mapInArrow(run, "doc_id long, start long, length long")
 
 
+def _copies(documents: DataFrame) -> DataFrame:
+    """``doc_id`` and ``size`` in bytes of each document whose text a smaller id has as well."""
+    digests = documents.where("text is not null").select("doc_id", F.sha2("text", 256).alias("digest"), F.octet_length("text").alias("size"))
+    first = digests.groupBy("digest").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last")
+    return digests.join(first, "digest").where("doc_id > first").select("doc_id", "size").distinct()
+
+
 def cut_spans(text: bytes, spans: list[dict[str, int]] | None) -> tuple[bytes, int]:
     """``text`` without the bytes of ``spans`` (which may overlap), and the number of separate runs removed."""
     kept, runs, end = [], 0, 0
@@ -216,8 +229,12 @@ def remove_repeated_passages(documents: DataFrame, length: int = LENGTH) -> Data
     """
     rest = documents.drop("kept", "n_bytes", "n_spans")
     texts = documents.where("doc_id is not null").select("doc_id", "text")
-    pieces = _pieces(texts.join(_shared_keys(texts, length), "doc_id"), length)
-    spans = _repeated_spans(pieces, length).groupBy("doc_id").agg(F.collect_list(F.struct("start", "length")).alias("_spans"))
+    copies = _copies(texts)
+    first = texts.join(copies, "doc_id", "left_anti")
+    pieces = _pieces(first.join(_shared_keys(first, length), "doc_id"), length)
+    whole = copies.where(F.col("size") >= length).select("doc_id", F.lit(0).cast("long").alias("start"), F.col("size").cast("long").alias("length"))
+    spans = _repeated_spans(pieces, length).unionByName(whole)
+    spans = spans.groupBy("doc_id").agg(F.collect_list(F.struct("start", "length")).alias("_spans"))
     schema = rest.withColumns({name: F.lit(None).cast(kind) for name, kind in (("kept", "binary"), ("n_bytes", "long"), ("n_spans", "long"))}).schema
 
     columns = rest.columns
