@@ -8,9 +8,10 @@ ascending order; that order is the global order of all n-grams.
    both.  Sets that agree in a slice are candidates; chains of candidates form
    blocks.  No similar pair is spread over two blocks.
 2. *Trie join.*  The sets of a block go into a prefix tree.  Each set walks
-   the tree, so sets with a common beginning share the work of counting their
-   overlap, and leaves a subtree as soon as the remaining lengths cannot reach
-   the similarity, or everything below is already in its group.
+   the tree, rare n-grams first, so sets with a common beginning share the work
+   of counting their overlap.  It leaves a subtree as soon as the remaining
+   lengths cannot reach the similarity, or none below shares its beginning or
+   is in another group.
 3. Links from all blocks are joined to groups.
 
 Blocks are cut into a grid of parts, each pair of parts a task of its own, so
@@ -37,6 +38,8 @@ from equitas.sources.sinks import checkpoint_dir
 
 #: Sets in one part of a block; a task joins two parts.
 PART_SETS = 1000
+#: N-grams in a slice that counts as a sure sign.
+FULL_SLICE = 3
 _PLACES = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0x27D4EB2F165667C5, 0x85EBCA77C2B2AE63], np.uint64)
 
 
@@ -60,8 +63,10 @@ def gram_sets(column: pa.Array, n: int) -> list[np.ndarray]:
 def signatures(sets: list[np.ndarray], percent: int) -> tuple[np.ndarray, np.ndarray]:
     """Keys of the slices of each set, and the number of the set they belong to.
 
-    Sets compare within a size class and with the next one.  A set too small to
-    fill enough slices gives every n-gram as a key as well.
+    Sets compare within a size class and with the next one.  Slices with a few
+    n-grams are what unrelated sets agree in most, so a set that has enough
+    slices without them leaves them out.  A set too small to fill enough slices
+    gives every n-gram as a key as well.
     """
     sizes = np.array([len(x) for x in sets], np.int64)
     grams, owner = np.concatenate(sets), np.repeat(np.arange(len(sets)), sizes)
@@ -71,14 +76,17 @@ def signatures(sets: list[np.ndarray], percent: int) -> tuple[np.ndarray, np.nda
     for size_class in (own_class, own_class + 1):
         largest = np.ceil(growth ** (size_class + 1.0) + 1e-6).astype(np.int64)
         differing = (100 - percent) * 2 * largest // (100 + percent)
-        slices = differing + differing // 10 + 1
+        slices = differing + differing // 5 + 1
         at = ((grams >> np.uint64(32)) * slices[owner].astype(np.uint64)) >> np.uint64(32)
         begins = np.ones(len(grams), bool)
         begins[1:] = (at[1:] != at[:-1]) | (owner[1:] != owner[:-1])
         begins = np.flatnonzero(begins)
         whose, salt = owner[begins], mix(size_class.astype(np.uint64) + _PLACES[1])
-        keys.append(mix(np.add.reduceat(mix(grams), begins) + mix(at[begins] + salt[whose])))
-        owners.append(whose)
+        key = mix(np.add.reduceat(mix(grams), begins) + mix(at[begins] + salt[whose]))
+        full = np.diff(begins, append=len(grams)) >= FULL_SLICE
+        used = full | (np.bincount(whose[full], minlength=len(sets)) <= differing)[whose]
+        keys.append(key[used])
+        owners.append(whose[used])
         sparse = (np.bincount(whose, minlength=len(sets)) <= differing)[owner]
         keys.append(mix(grams[sparse] + salt[owner[sparse]]))
         owners.append(owner[sparse])
@@ -96,6 +104,7 @@ class Node:
     least: int
     most: int
     children: list[Node] = field(default_factory=list)
+    lows: np.ndarray = field(default_factory=lambda: np.empty(0, np.int64))
 
 
 def build_trie(sets: list[np.ndarray]) -> Node:
@@ -121,20 +130,49 @@ def build_trie(sets: list[np.ndarray]) -> Node:
             within = sizes[low + a : low + b]
             node.children.append(Node(low + a, low + b, depth, first[depth:end], int(within.min()), int(within.max())))
             stack.append(node.children[-1])
+        node.lows = np.array([child.low for child in node.children])
     return root
 
 
+def rare_first(sets: list[np.ndarray]) -> tuple[list[np.ndarray], np.ndarray]:
+    """The distinct sets with n-grams as ranks from rare to common, in lexicographic order, and their old numbers."""
+    grams, at, counts = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    rank = np.empty(len(grams), np.int64)
+    rank[np.lexsort((grams, counts))] = np.arange(len(grams))
+    ranked = [np.sort(x) for x in np.split(rank[at], np.cumsum([len(x) for x in sets])[:-1])]
+    order = sorted(range(len(sets)), key=[x.astype(">i8").tobytes() for x in ranked].__getitem__)
+    return [ranked[i] for i in order], np.array(order)
+
+
+def _sharing_beginnings(sets: list[np.ndarray], percent: int) -> Iterator[np.ndarray]:
+    """For each set, the earlier ones that share one of the n-grams at the beginning of both.
+
+    Similar sets always do: the rest of either is too short to hold all that they must have in common.
+    """
+    begins = [x[: len(x) - -(-percent * len(x) // 100) + 1] for x in sets]
+    grams, owner = np.concatenate(begins), np.repeat(np.arange(len(sets)), [len(x) for x in begins])
+    order = np.argsort(grams, kind="stable")
+    grams, owner = grams[order], owner[order]
+    for number, begin in enumerate(begins):
+        low, high = np.searchsorted(grams, begin), np.searchsorted(grams, begin, "right")
+        shared = high - low > 1
+        found = [owner[a:b] for a, b in zip(low[shared].tolist(), high[shared].tolist(), strict=True)]
+        found = np.unique(np.concatenate(found)) if found else owner[:0]
+        yield found[found < number]
+
+
 def trie_groups(sets: list[np.ndarray], percent: int) -> np.ndarray:
     """Group number of each of the distinct sets, in lexicographic order, after linking all similar pairs."""
     group = np.arange(len(sets))
     root = build_trie(sets)
-    for number, query in enumerate(sets):
+    for number, (query, others) in enumerate(zip(sets, _sharing_beginnings(sets, percent), strict=True)):
         size = len(query)
-        stack = [(root, 0)]
+        stack = [(root, 0, others)]
         while stack:
-            node, overlap = stack.pop()
-            # Pairs are met once; what is in the same group needs no further link.
-            if node.low >= number or (group[node.low : min(node.high, number)] == group[number]).all():
+            node, overlap, others = stack.pop()
+            # What is in the same group by now needs no further link.
+            others = others[group[others] != group[number]]
+            if not len(others):
                 continue
             at, step, alive = 0, 16, True
             while True:
@@ -155,8 +193,10 @@ def trie_groups(sets: list[np.ndarray], percent: int) -> np.ndarray:
             if node.high - node.low == 1:
                 if (100 + percent) * overlap >= percent * (size + node.most):
                     group[group == group[number]] = group[node.low]
-            else:
-                stack.extend((child, overlap) for child in node.children)
+                continue
+            which = np.searchsorted(node.lows, others, "right") - 1
+            cuts = [0, *(np.flatnonzero(np.diff(which)) + 1).tolist(), len(which)]
+            stack.extend((node.children[which[a]], overlap, others[a:b]) for a, b in zip(cuts[:-1], cuts[1:], strict=True))
     return group
 
 
@@ -229,8 +269,9 @@ def _block_links(documents: DataFrame, blocks: DataFrame, n: int, percent: int)
             else:
                 distinct.append(np.frombuffer(grams[i], ">u8").astype(np.uint64))
                 heads.append(ids[i])
+        distinct, number = rare_first(distinct)
         group = trie_groups(distinct, percent)
-        links += [(heads[i], heads[g]) for i, g in enumerate(group.tolist()) if i != g]
+        links += [(heads[number[i]], heads[number[g]]) for i, g in enumerate(group.tolist()) if i != g]
         a, b = zip(*links, strict=True) if links else ((), ())
         return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
 
