@@ -14,7 +14,7 @@ from equitas.operators.indicators import moving_average
 from equitas.operators.indicators import with_rsi_neutral
 from equitas.operators.summary import move_columns
 from equitas.sources import responses as resp
-from equitas.sources.sinks import table_location
+from equitas.sources.sinks import fresh_location
 from equitas.sources.tables import read_table
 
 REJECTS_TABLE = "payload_rejects"
@@ -51,7 +51,7 @@ def ingest_monthly_revenue_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def payload_rejects_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every unusable stored response with its reason, and store the list as the rejects table."""
-    path = table_location(spark, REJECTS_TABLE)
+    path = fresh_location(spark, REJECTS_TABLE)
     resp.payload_rejects(_responses(spark, data_dir)).write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 
@@ -108,6 +108,6 @@ def trend_analysis_job(
 ) -> DataFrame:
     """US-market trend job: parse stored price arrays, set bad bodies aside, summarise each symbol's range."""
     responses = _responses(spark, data_dir).where(F.col("dataset") == resp.US_PRICE)
-    rejects_path = table_location(spark, f"{REJECTS_TABLE}_us")
+    rejects_path = fresh_location(spark, f"{REJECTS_TABLE}_us")
     resp.payload_rejects(responses).write.mode("overwrite").parquet(rejects_path)
     return trend_summary(filter_date_range(us_bars(responses), start, end))

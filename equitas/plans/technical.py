@@ -20,7 +20,7 @@ from equitas.operators import indicators as ind
 from equitas.operators.recursive import add_ema
 from equitas.operators.summary import industry_breadth, period_summary
 from equitas.plans.common import bars, indicators, recent_indicators
-from equitas.sources.sinks import read_by_year, table_location, write_by_year
+from equitas.sources.sinks import fresh_location, read_by_year, write_by_year
 from equitas.sources.tables import read_table
 
 BARS_TABLE = "bars"
@@ -34,7 +34,7 @@ def normalize_bars_job(spark: SparkSession, data_dir: str) -> DataFrame:
     file, so readers that select a date range or a symbol skip files and row
     groups.
     """
-    path = table_location(spark, BARS_TABLE)
+    path = fresh_location(spark, BARS_TABLE)
     write_by_year(bars(spark, data_dir), path, sort_cols=("symbol", "date"))
     return read_by_year(spark, path).select(*bar_ops.BAR_COLUMNS)
 
@@ -46,7 +46,7 @@ def technical_analysis_job(
     end: dt.date = config.DEFAULT_END,
 ) -> DataFrame:
     """Compute and store the indicators table over ``[start, end]``."""
-    path = table_location(spark, INDICATORS_TABLE)
+    path = fresh_location(spark, INDICATORS_TABLE)
     write_by_year(indicators(spark, data_dir, start, end), path, sort_cols=("symbol", "date"))
     return read_by_year(spark, path).select(*ind.INDICATOR_COLUMNS)
 

@@ -77,13 +77,22 @@ def _typed(record: Column, schema: T.StructType) -> dict[str, Column]:
 
 
 def _parsed(responses: DataFrame) -> DataFrame:
-    """Add ``doc`` (the body as VARIANT, NULL if not JSON) and ``lead`` (first non-blank character)."""
-    return responses.withColumns(
-        {
-            "doc": F.try_parse_json(F.col("body")),
-            "lead": F.regexp_extract(F.col("body"), r"^[ \t\r\n]*(.)", 1),
-        }
+    """Add ``doc`` (the body as VARIANT, NULL if not JSON) and ``lead`` (first non-blank character).
+
+    The parser ignores what follows a complete value.  Inside an array and
+    inside an object nothing may follow, so a body that parses in both is valid
+    as a whole.  Both results pass through ``inline``, which keeps them as
+    columns: later steps read them instead of parsing again.
+    """
+    body = F.col("body")
+    parsed = F.struct(
+        F.try_parse_json(F.concat(F.lit('{"body":'), body, F.lit("}"))).alias("_object"),
+        F.try_parse_json(F.concat(F.lit("["), body, F.lit("]"))).isNotNull().alias("_whole"),
+        F.regexp_extract(body, r"^[ \t\r\n]*(.)", 1).alias("lead"),
     )
+    doc = F.when(F.col("_whole"), F.try_variant_get("_object", "$.body", "variant"))
+    kept = [name for name in responses.columns if name != "body"]
+    return responses.select(*kept, F.inline(F.array(parsed))).withColumn("doc", doc).drop("_object", "_whole")
 
 
 def _records(doc: Column, taiwan: bool) -> Column:

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import os
 import tempfile
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,6 +20,9 @@ from pyspark.sql import functions as F
 OUTPUT_DIR_CONF = "spark.equitas.output.dir"
 CHECKPOINT_DIR_CONF = "spark.checkpoint.dir"
 
+#: The CSV writer cuts blanks at the ends of values unless told otherwise.
+UNTRIMMED = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+
 
 def _conf(spark: SparkSession, key: str) -> str | None:
     value = spark.conf.get(key, None)
@@ -49,7 +53,10 @@ def output_root(spark: SparkSession) -> str:
     explicit = _conf(spark, OUTPUT_DIR_CONF)
     if explicit:
         return explicit
-    root = os.path.join(checkpoint_dir(spark).rstrip("/"), "equitas-tables")
+    # Spark adds a folder of its own per application below the configured one; tables must outlive it.
+    session = checkpoint_dir(spark)
+    shared = spark.sparkContext.getConf().get(CHECKPOINT_DIR_CONF, None) or _conf(spark, CHECKPOINT_DIR_CONF) or session
+    root = os.path.join(shared.rstrip("/"), "equitas-tables")
     spark.conf.set(OUTPUT_DIR_CONF, root)
     return root
 
@@ -58,6 +65,11 @@ def table_location(spark: SparkSession, name: str) -> str:
     return os.path.join(output_root(spark), name)
 
 
+def fresh_location(spark: SparkSession, name: str) -> str:
+    """A new folder for one run of a stored table, so earlier results stay readable."""
+    return os.path.join(table_location(spark, name), f"run-{uuid.uuid4().hex}")
+
+
 def write_by_year(df: DataFrame, path: str, date_col: str = "date", sort_cols: tuple[str, ...] = ()) -> None:
     """Overwrite ``path`` with ``df`` as Parquet partitioned by the year of ``date_col``.
 
@@ -88,4 +100,4 @@ def write_csv(df: DataFrame, path: str, bom: bool = False) -> None:
     if bom:
         first = df.columns[0]
         out = df.withColumnRenamed(first, "﻿" + first)
-    out.write.mode("overwrite").option("header", True).option("encoding", "UTF-8").csv(path)
+    out.write.mode("overwrite").options(header=True, encoding="UTF-8", **UNTRIMMED).csv(path)

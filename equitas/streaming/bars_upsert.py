@@ -1,10 +1,9 @@
 """Keep the bars table current from the price feed read as a stream.
 
-Each micro-batch is collapsed to the latest fetch per (symbol, date) and
-merged into the stored bars table: a stored bar is replaced only by a later
-fetch, so a late-arriving older fetch never wins.  The merge is idempotent and
-order-independent, and the stream's checkpoint records which input files are
-done, so a stop and restart neither loses nor double-applies data.
+Each micro-batch is collapsed to the latest fetch per (symbol, date) and added
+to the stored table; readers take the latest fetch again, so a late-arriving
+older fetch never wins.  The stream's checkpoint records which input files are
+done.  A batch that was stopped and runs again only adds rows that fold away.
 """
 
 from __future__ import annotations
@@ -17,7 +16,7 @@ from pyspark.sql import functions as F
 from equitas.operators.bars import parse_feed_date
 from equitas.sources.sinks import table_location
 from equitas.sources.tables import STOCK_PRICES, table_path
-from equitas.streaming.merge import source_tag, start_merge_stream, symbol_bucket, upsert_partitions
+from equitas.streaming.merge import append_rows, source_tag, start_merge_stream, symbol_bucket
 
 PARTITIONS = ("year", "bucket")
 VALUE_COLUMNS = ("open", "high", "low", "close", "volume")
@@ -52,8 +51,8 @@ def with_partitions(bars: DataFrame) -> DataFrame:
 
 
 def merge_batch(batch: DataFrame, table: str) -> None:
-    """Upsert one batch of raw price records into the bars table at ``table``."""
-    upsert_partitions(latest_fetches(batch).select(*COLUMNS, *PARTITIONS), table, PARTITIONS, fold_latest)
+    """Add one batch of raw price records to the bars table at ``table``."""
+    append_rows(latest_fetches(batch).select(*COLUMNS, *PARTITIONS), table, PARTITIONS)
 
 
 def run_bars_upsert(
@@ -92,7 +91,8 @@ def start_bars_upsert(
 
 
 def read_bars_table(spark: SparkSession, table: str) -> DataFrame:
-    return spark.read.parquet(table).select(*COLUMNS)
+    """The latest fetch of every bar stored at ``table``."""
+    return fold_latest(spark.read.parquet(table)).select(*COLUMNS)
 
 
 def bars_upsert_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,12 +1,10 @@
-"""Keyed upserts into partitioned Parquet tables.
-
-Only the partitions that incoming rows touch are read, merged and rewritten
-(dynamic partition overwrite), so a small batch does not rewrite the table.
-The merge itself is a keyed aggregation that is associative and idempotent:
-applying the same batch twice, or batches in another order, gives the same
-table, which is what makes a restarted batch safe.  The merged result is
-checkpointed to the shared checkpoint folder before the write, because the
-write replaces files that the merge reads.
+"""Keyed upserts into partitioned Parquet tables that are only ever appended to.
+
+A batch adds its rows and touches no stored file, however small it is.  Reading
+folds the rows of each key with an aggregation that is associative and
+idempotent.  So a batch that stops half-way loses nothing: what it had added is
+right, and its repetition folds away.  :func:`compact` writes the folded rows
+to a new folder when reading gets slow.
 """
 
 from __future__ import annotations
@@ -18,8 +16,6 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from equitas.sources.sinks import checkpoint_dir
-
 DEFAULT_BUCKETS = 16
 
 
@@ -34,44 +30,24 @@ def source_tag(source: str) -> str:
 
 
 def read_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
+    """The table at ``path``, or None if nothing has been written there yet; other errors are raised."""
     try:
         return spark.read.parquet(path)
-    except AnalysisException:
-        return None
-
-
-def upsert_partitions(
-    incoming: DataFrame,
-    path: str,
-    partition_cols: tuple[str, ...],
-    fold: Callable[[DataFrame], DataFrame],
-    key_cols: tuple[str, ...] = ("symbol",),
-) -> None:
-    """Merge ``incoming`` into the table at ``path`` with ``fold`` (a keyed aggregation).
-
-    ``incoming`` must have the table's columns, partition columns included.
-    The merged rows are range-partitioned on the partition and key columns, so
-    a large partition is written by several tasks and each file is sorted.
-    """
-    spark = incoming.sparkSession
-    current = read_if_exists(spark, path)
-    if current is None:
-        combined = incoming
-    else:
-        touched = incoming.select(*partition_cols).distinct()
-        affected = current.join(touched, list(partition_cols), "left_semi")
-        combined = affected.unionByName(incoming)
-    checkpoint_dir(spark)
-    merged = fold(combined).select(*incoming.columns).checkpoint(eager=True)
+    except AnalysisException as error:
+        if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return None
+        raise
+
+
+def append_rows(rows: DataFrame, path: str, partition_cols: tuple[str, ...]) -> None:
+    """Add ``rows`` to the table at ``path``, one file for each partition they touch."""
+    rows.repartition(*partition_cols).write.mode("append").partitionBy(*partition_cols).parquet(path)
+
+
+def compact(table: DataFrame, target: str, partition_cols: tuple[str, ...], key_cols: tuple[str, ...] = ("symbol",)) -> None:
+    """Write the folded rows of a maintained table to the new folder ``target``, sorted for fast lookups."""
     order = (*partition_cols, *key_cols)
-    (
-        merged.repartitionByRange(*order)
-        .sortWithinPartitions(*order)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*partition_cols)
-        .parquet(path)
-    )
+    table.repartitionByRange(*order).sortWithinPartitions(*order).write.partitionBy(*partition_cols).parquet(target)
 
 
 def exact_glob(path: str) -> str:

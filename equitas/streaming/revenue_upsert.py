@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from equitas.operators.revenue import current_revenue, report_rows
 from equitas.sources.sinks import table_location
 from equitas.sources.tables import MONTH_REVENUE, read_table, table_path
-from equitas.streaming.merge import source_tag, start_merge_stream, upsert_partitions
+from equitas.streaming.merge import append_rows, read_if_exists, source_tag, start_merge_stream
 
 PARTITIONS = ("year",)
 COLUMNS = ("symbol", "revenue_date", "revenue", "published")
@@ -26,9 +26,17 @@ def _fold(rows: DataFrame) -> DataFrame:
 
 
 def merge_reports(month_revenue: DataFrame, table: str) -> None:
-    """Merge raw ``month_revenue`` rows into the monthly revenue table at ``table``."""
+    """Add the reports in raw ``month_revenue`` rows that the table at ``table`` does not have yet."""
     incoming = _fold(report_rows(month_revenue)).select(*COLUMNS, *PARTITIONS)
-    upsert_partitions(incoming, table, PARTITIONS, _fold)
+    stored = read_if_exists(month_revenue.sparkSession, table)
+    if stored is not None:
+        incoming = incoming.join(stored.select("symbol", "revenue_date", "published"), ["symbol", "revenue_date", "published"], "left_anti")
+    append_rows(incoming, table, PARTITIONS)
+
+
+def read_revenue_table(spark: SparkSession, table: str) -> DataFrame:
+    """The current figure of every company and month stored at ``table``."""
+    return _fold(spark.read.parquet(table)).select(*COLUMNS)
 
 
 def start_revenue_upsert(
@@ -56,4 +64,4 @@ def revenue_upsert_job(spark: SparkSession, data_dir: str) -> DataFrame:
     tag = source_tag(os.path.abspath(table_path(data_dir, "month_revenue")))
     table = table_location(spark, f"monthly_revenue/{tag}")
     merge_reports(read_table(spark, data_dir, "month_revenue"), table)
-    return spark.read.parquet(table).select(*COLUMNS)
+    return read_revenue_table(spark, table)

@@ -280,8 +280,8 @@ def test_directory_with_byte_order_mark(spark, tmp_path):
 def test_stored_tables_are_partitioned_by_year_and_sorted(spark, sf0001):
     import pyarrow.parquet as pq
 
-    technical.normalize_bars_job(spark, sf0001).count()
-    root = spark.conf.get("spark.equitas.output.dir") + "/bars"
+    file = technical.normalize_bars_job(spark, sf0001).inputFiles()[0].removeprefix("file:")
+    root = os.path.dirname(os.path.dirname("/" + file.lstrip("/")))
     years = sorted(p for p in os.listdir(root) if p.startswith("year="))
     assert years and all(p[5:].isdigit() for p in years)
     for year in years:

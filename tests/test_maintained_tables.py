@@ -13,7 +13,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from equitas.operators.bars import normalize_bars
-from equitas.operators.indicators import INDICATOR_COLUMNS, technical_indicators
+from equitas.operators.indicators import technical_indicators
 from equitas.operators.revenue import current_revenue, report_rows
 from equitas.sources.tables import read_table, table_path
 from equitas.streaming import bars_upsert, indicators_refresh, revenue_upsert
@@ -75,7 +75,7 @@ def test_revenue_merge_in_any_order(spark, sf001, tmp_path):
     for part in reversed(parts):
         revenue_upsert.merge_reports(part, table)
     revenue_upsert.merge_reports(parts[1], table)
-    got = spark.read.parquet(table).select(*revenue_upsert.COLUMNS)
+    got = revenue_upsert.read_revenue_table(spark, table)
     assert_same_rows(got, current_revenue(report_rows(raw)).toPandas(), ["symbol", "revenue_date"])
 
 
@@ -84,11 +84,11 @@ def test_indicator_refresh_appends_and_recomputes(spark, sf001, tmp_path):
     table = str(tmp_path / "indicators")
     early = bars.where(F.col("date") < F.lit("2026-07-01").cast("date"))
     indicators_refresh.refresh_indicators(early, table)
-    before = spark.read.parquet(table).select(*INDICATOR_COLUMNS).toPandas()
+    before = indicators_refresh.read_indicators(spark, table).toPandas()
 
     indicators_refresh.refresh_indicators(bars, table)
     expected = technical_indicators(bars).toPandas()
-    after = spark.read.parquet(table).select(*INDICATOR_COLUMNS)
+    after = indicators_refresh.read_indicators(spark, table)
     assert_same_rows(after, expected, ["symbol", "date"])
     kept = after.join(spark.createDataFrame(before[["symbol", "date"]]), ["symbol", "date"], "left_semi")
     assert_same_rows(kept, before, ["symbol", "date"], rel=0, abs_=0)
@@ -104,14 +104,14 @@ def test_indicator_refresh_appends_and_recomputes(spark, sf001, tmp_path):
     )
     indicators_refresh.refresh_indicators(revised, table)
     assert_same_rows(
-        spark.read.parquet(table).select(*INDICATOR_COLUMNS),
+        indicators_refresh.read_indicators(spark, table),
         technical_indicators(revised).toPandas(),
         ["symbol", "date"],
     )
     # A second refresh without new bars changes nothing.
     indicators_refresh.refresh_indicators(revised, table)
     assert_same_rows(
-        spark.read.parquet(table).select(*INDICATOR_COLUMNS),
+        indicators_refresh.read_indicators(spark, table),
         technical_indicators(revised).toPandas(),
         ["symbol", "date"],
     )
@@ -129,7 +129,7 @@ def test_revenue_stream_in_reverse_batches(spark, sf001, tmp_path):
     out, checkpoint = str(tmp_path / "revenue"), str(tmp_path / "checkpoint")
     revenue_upsert.start_revenue_upsert(spark, str(source), out, checkpoint, max_files_per_trigger=2).awaitTermination()
     expected = current_revenue(report_rows(read_table(spark, sf001, "month_revenue"))).toPandas()
-    assert_same_rows(spark.read.parquet(out).select(*revenue_upsert.COLUMNS), expected, ["symbol", "revenue_date"])
+    assert_same_rows(revenue_upsert.read_revenue_table(spark, out), expected, ["symbol", "revenue_date"])
 
 
 def test_continuous_bars_stream_stops_and_resumes(spark, sf0001, tmp_path):
@@ -149,3 +149,46 @@ def test_continuous_bars_stream_stops_and_resumes(spark, sf0001, tmp_path):
     query.processAllAvailable()
     query.stop()
     assert_same_rows(bars_upsert.read_bars_table(spark, out), _expected_bars(spark, sf0001), ["symbol", "date"])
+
+
+def _files(folder):
+    return {os.path.join(top, name) for top, _, names in os.walk(folder) for name in names if name.endswith(".parquet")}
+
+
+def test_refresh_follows_bars_that_vanish_and_keeps_files(spark, sf0001, tmp_path):
+    bars = normalize_bars(read_table(spark, sf0001, "stock_prices")).cache()
+    table = str(tmp_path / "indicators")
+    indicators_refresh.refresh_indicators(bars, table)
+    files = _files(table)
+    symbol = bars.agg(F.min("symbol")).first()[0]
+    for fewer in (bars.where("date >= '2024-01-01'"), bars.where(F.col("symbol") != symbol), bars):
+        indicators_refresh.refresh_indicators(fewer, table)
+        expected = technical_indicators(fewer).toPandas()
+        assert_same_rows(indicators_refresh.read_indicators(spark, table), expected, ["symbol", "date"])
+        assert files <= _files(table)
+        files = _files(table)
+    indicators_refresh.refresh_indicators(bars, table)
+    assert files == _files(table)
+    bars.unpersist()
+
+
+def test_stopped_batch_loses_no_rows(spark, sf0001, tmp_path):
+    """A batch that left only some of its files runs again."""
+    prices = read_table(spark, sf0001, "stock_prices")
+    first, second = prices.where("date < '2024-01-01'"), prices.where("date >= '2024-01-01'")
+    table = str(tmp_path / "bars")
+    bars_upsert.merge_batch(first, table)
+    before = _files(table)
+    bars_upsert.merge_batch(second.where("stock_id < '3'"), table)
+    bars_upsert.merge_batch(second, table)
+    assert before <= _files(table)
+    assert_same_rows(bars_upsert.read_bars_table(spark, table), _expected_bars(spark, sf0001), ["symbol", "date"])
+
+
+def test_earlier_results_stay_readable(spark, sf0001, odd_dir):
+    from equitas.plans import technical
+
+    one = technical.normalize_bars_job(spark, sf0001)
+    rows = one.count()
+    technical.normalize_bars_job(spark, odd_dir)
+    assert one.count() == rows

@@ -112,3 +112,24 @@ def test_cut_off_bodies_are_unparsable(spark, data_root):
     assert got.get(27) == "unparsable" and got.get(33) == "unparsable"
     smoke = read_table(spark, f"{data_root}/sf0.001", "api_responses")
     assert resp.payload_rejects(smoke).where(F.col("response_id") == 13).first()["reason"] == "unparsable"
+
+
+def test_trailing_text_makes_a_body_unparsable(spark):
+    """Made-up bodies: complete values with something after them are not valid JSON."""
+    bar = '{"date":"2024-01-02","close":1.5}'
+    bodies = [f'{{"data":[{bar}]}}', f'{{"data":[{bar}]}} <html>', f'{{"data":[{bar}]}}]', f'{{"data":[{bar}]}},{{"x":1', "", "1},{"]
+    rows = [(i, "2330", "tw_price", None, body) for i, body in enumerate(bodies)]
+    sent = spark.createDataFrame(rows, "response_id long, symbol string, dataset string, requested_at timestamp, body string")
+    rejected = {row.response_id: row.reason for row in resp.payload_rejects(sent).collect()}
+    assert rejected == {i: "unparsable" for i in range(1, len(bodies))}
+    assert [row.response_id for row in resp.ingest_prices_envelope(sent).collect()] == [0]
+    plan = resp.ingest_prices_envelope(sent)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.lower().count("parse_json") + plan.count("tryParseJson") <= 2
+
+
+def test_csv_keeps_blanks_at_the_ends(spark, tmp_path):
+    from equitas.sources.sinks import write_csv
+
+    codes = ["2330 ", " 2317", "1101\u3000", "a  b"]
+    write_csv(spark.createDataFrame([(code,) for code in codes], "code string"), str(tmp_path / "codes"))
+    assert sorted(row.code for row in spark.read.option("header", True).csv(str(tmp_path / "codes")).collect()) == sorted(codes)
