@@ -21,6 +21,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -228,12 +229,22 @@ def decode_ids(df: DataFrame, ranks: dict[bytes, int], ids: str = "token_ids", d
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokens = {rank: token for token, rank in _unpack(packed).items()}
+        known = [tokens.get(i, b"") for i in range(max(tokens) + 1)]
+        data, sizes = np.frombuffer(b"".join(known), np.uint8), np.array([len(x) for x in known])
+        starts = np.cumsum(sizes) - sizes
         for batch in batches:
             for at in range(0, batch.num_rows, 256):
                 part = batch.slice(at, 256)
-                raw = [b"".join([tokens[i] for i in row or ()]) for row in part.column(ids).to_pylist()]
-                column = pa.array(raw, pa.binary())
-                yield pa.RecordBatch.from_arrays([*part.columns, column], names=[*part.schema.names, decoded])
+                column = part.column(ids)
+                lengths = pc.fill_null(pc.list_value_length(column), 0).to_numpy(zero_copy_only=False)
+                flat = column.flatten().to_numpy(zero_copy_only=False)
+                size = sizes[flat]
+                ends = np.concatenate(([0], np.cumsum(size)))
+                places = np.arange(ends[-1]) + np.repeat(starts[flat] - ends[:-1], size)
+                bounds = ends[np.concatenate(([0], np.cumsum(lengths)))].astype(np.int32)
+                buffers = [None, pa.py_buffer(bounds), pa.py_buffer(data[places])]
+                decoded_part = pa.Array.from_buffers(pa.binary(), part.num_rows, buffers)
+                yield pa.RecordBatch.from_arrays([*part.columns, decoded_part], names=[*part.schema.names, decoded])
 
     return rest.mapInArrow(run, schema)
 
