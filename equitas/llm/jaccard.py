@@ -37,7 +37,7 @@ from equitas.llm.texts import LOWER, mix, text_bytes, text_slices, word_bounds,
 from equitas.sources.sinks import checkpoint_dir
 
 #: Sets in one part of a block; a task joins two parts.
-PART_SETS = 1000
+PART_SETS = 4000
 #: N-grams in a slice that counts as a sure sign.
 FULL_SLICE = 3
 _PLACES = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0x27D4EB2F165667C5, 0x85EBCA77C2B2AE63], np.uint64)
