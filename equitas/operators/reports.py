@@ -33,6 +33,8 @@ JSON_BAR_FIELDS = (
     "willr",
 )
 
+US_BAR_FIELDS = ("open", "high", "low", "close", "volume", "ma5", "ma10", "ma20", "ma60", "rsi_neutral")
+
 FLAG_ITEMS = ("f_roa", "f_ni", "f_droa", "f_dgm")
 RATIO_ITEMS = ("roe", "roa", "gross_margin", "net_margin", "current_ratio", "debt_ratio", "latest_eps")
 # Ratios shown without a percent sign.
@@ -91,9 +93,9 @@ def period_labels(rows: DataFrame) -> DataFrame:
     )
 
 
-def _json_array(rows_wanted: Column) -> Column:
+def json_array(rows_wanted: Column, fields: tuple[str, ...] = JSON_BAR_FIELDS) -> Column:
     """JSON array text of the wanted rows of a group, oldest first, every key written even when NULL."""
-    element = F.struct(text.day_label(F.col("date")).alias("date"), *[F.col(c) for c in JSON_BAR_FIELDS])
+    element = F.struct(text.day_label(F.col("date")).alias("date"), *[F.col(c) for c in fields])
     keyed = F.when(rows_wanted, F.struct(F.col("date").alias("at"), element.alias("row")))
     ordered = F.sort_array(F.collect_list(keyed))
     return F.to_json(F.transform(ordered, lambda r: r["row"]), {"ignoreNullFields": "false"})
@@ -106,7 +108,7 @@ def bars_json(indicators: DataFrame, n: int = config.RECENT_BARS) -> DataFrame:
     rows per symbol reach the shuffle and the bounded collection.
     """
     recent = indicators.where(F.col("recency") <= n)
-    return recent.groupBy("symbol").agg(_json_array(F.lit(True)).alias("bars_json"))
+    return recent.groupBy("symbol").agg(json_array(F.lit(True)).alias("bars_json"))
 
 
 def _long(df: DataFrame, items: tuple[str, ...]) -> DataFrame:
@@ -208,7 +210,7 @@ def report_facts(range_indicators: DataFrame, n: int = config.RECENT_BARS) -> Da
         F.count(F.lit(1)).alias("bars"),
         F.avg(F.when(F.col("in_ma20"), F.col("close"))).alias("ma20"),
         *[at_newest(c) for c in ("rsi", "k", "d", "macd", "macd_signal", "willr")],
-        _json_array(F.col("recency") <= n).alias("bars_json"),
+        json_array(F.col("recency") <= n).alias("bars_json"),
     )
     change = F.col("end_close") - F.col("start_close")
     return facts.select(
@@ -273,3 +275,31 @@ def report_prompts(facts: DataFrame, digest: DataFrame) -> DataFrame:
     ask = F.lit("Assess the trend, momentum and valuation, name the main risks, and give a short outlook.")
     prompt = F.concat_ws("\n\n", header, move, states_line, fundamentals, recent, ask)
     return joined.select("symbol", prompt.alias("prompt"))
+
+
+def us_report_prompts(trend: DataFrame) -> DataFrame:
+    """One analysis-request text per US symbol from its trend summary and ``bars_json``.
+
+    The array holds every bar of the range, which is bounded by the symbol's trading days.
+    """
+    prompt = F.concat(
+        F.format_string("US stock %s, ", F.col("symbol")),
+        text.day_label(F.col("first_date")),
+        F.lit(" to "),
+        text.day_label(F.col("last_date")),
+        F.lit(".\nClose moved from "),
+        _num(F.col("start_close")),
+        F.lit(" to "),
+        _num(F.col("end_close")),
+        F.lit(" ("),
+        _num(F.col("change_pct")),
+        F.lit("%).\nRSI "),
+        _num(F.col("rsi_neutral")),
+        F.lit(" is "),
+        F.coalesce(F.col("rsi_status"), F.lit(text.NA)),
+        F.lit(".\nDaily bars with averages, oldest first:\n"),
+        F.col("bars_json"),
+        F.lit("\nDescribe the trend, its strength and the main risks."),
+    )
+    columns = ("symbol", "first_date", "last_date", "start_close", "end_close", "change_pct", "rsi_neutral", "rsi_status")
+    return trend.select(*columns, "bars_json", prompt.alias("prompt"))

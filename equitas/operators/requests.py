@@ -12,10 +12,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from equitas.functions.labels import rsi_status
+from equitas import config
+from equitas.functions.labels import rsi_status, rsi_zone
 from equitas.functions.numeric import ratio, strip_space
 from equitas.functions.text import clean_symbol
 from equitas.operators.bars import parse_feed_date
+from equitas.operators.summary import move_columns
 
 REQUEST_KEY = ("symbol", "range_start", "range_end", "rsi_period")
 
@@ -65,8 +67,8 @@ def request_ranges(valid: DataFrame) -> DataFrame:
     return valid.withColumns({"range_start": start, "range_end": end})
 
 
-def range_summaries(keys: DataFrame, bars: DataFrame) -> DataFrame:
-    """Technical summary of each distinct (symbol, range, RSI period) over that range's bars alone.
+def _range_facts(keys: DataFrame, bars: DataFrame) -> DataFrame:
+    """Move, averages and mean gain and loss of each distinct (symbol, range, RSI period) over that range's bars alone.
 
     ``keys`` has the ``REQUEST_KEY`` columns with upper-cased symbols.  The RSI
     uses the key's own period, so it is taken on the last bar from the newest
@@ -79,7 +81,8 @@ def range_summaries(keys: DataFrame, bars: DataFrame) -> DataFrame:
         F.greatest("range_start", "_first").alias("_lo"),
         F.least("range_end", "_last").alias("_hi"),
     )
-    days = clamped.where(F.col("_lo") <= F.col("_hi")).select(
+    # The join gathers a popular symbol's ranges; they are dealt out again before each becomes many days.
+    days = clamped.where(F.col("_lo") <= F.col("_hi")).repartition(*REQUEST_KEY).select(
         *REQUEST_KEY, F.explode(F.sequence("_lo", "_hi")).alias("date")
     )
     matched = days.join(upper_bars.select("symbol", "date", "close"), ["symbol", "date"], "inner")
@@ -94,7 +97,7 @@ def range_summaries(keys: DataFrame, bars: DataFrame) -> DataFrame:
         }
     )
     recent = F.col("_back") <= F.col("rsi_period")
-    summary = staged.groupBy(*REQUEST_KEY).agg(
+    return staged.groupBy(*REQUEST_KEY).agg(
         F.min("date").alias("first_date"),
         F.max("date").alias("last_date"),
         F.min_by("close", "date").alias("start_close"),
@@ -102,7 +105,13 @@ def range_summaries(keys: DataFrame, bars: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("bars"),
         F.avg(F.when(recent, F.col("_gain"))).alias("_g"),
         F.avg(F.when(recent, F.col("_loss"))).alias("_l"),
+        *[F.avg(F.when(F.col("_back") <= n, F.col("close"))).alias(f"ma{n}") for n in config.MA_PERIODS],
     )
+
+
+def range_summaries(keys: DataFrame, bars: DataFrame) -> DataFrame:
+    """Technical summary of each distinct (symbol, range, RSI period), with the RSI on the last bar."""
+    summary = _range_facts(keys, bars)
     g, loss = F.col("_g"), F.col("_l")
     value = F.when(loss == 0, F.when(g > 0, F.lit(100.0))).otherwise(F.lit(100.0) - F.lit(100.0) / (F.lit(1.0) + g / loss))
     rsi = F.when(F.col("bars") >= F.col("rsi_period"), value)
@@ -137,3 +146,25 @@ def request_reports(validated: DataFrame, bars: DataFrame, market: str = "TW") -
         "rsi",
         "rsi_status",
     )
+
+
+def us_request_reports(validated: DataFrame, bars: DataFrame) -> DataFrame:
+    """Answer each valid US request that has bars in its range, with averages and the neutral RSI."""
+    valid = request_ranges(validated.where(F.col("valid") & (F.col("market") == "US")))
+    facts = move_columns(_range_facts(valid.select(*REQUEST_KEY).distinct(), bars))
+    strength = F.lit(100.0) - F.lit(100.0) / (F.lit(1.0) + F.try_divide("_g", "_l"))
+    answers = facts.withColumn("rsi_neutral", F.when(F.col("_l") == 0, F.lit(50.0)).otherwise(strength))
+    return valid.select("request_id", *REQUEST_KEY).join(answers, list(REQUEST_KEY)).select(
+        "request_id",
+        "symbol",
+        "first_date",
+        "last_date",
+        "start_close",
+        "end_close",
+        "change",
+        "change_pct",
+        "bars",
+        *[f"ma{n}" for n in config.MA_PERIODS],
+        "rsi_neutral",
+        rsi_zone(F.col("rsi_neutral")).alias("rsi_status"),
+    )

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from equitas import config
-from equitas.functions.numeric import parse_number
+from equitas.functions.numeric import parse_number, ratio
 from equitas.operators.bars import parse_feed_date
 
 # Income accounts kept as columns of the wide income table.
@@ -71,6 +71,30 @@ def with_reported_flags(rows: DataFrame, accounts: tuple[str, ...]) -> DataFrame
     return rows.withColumns({f"has_{a}": reports(a) for a in accounts})
 
 
+def statement_revisions(records: DataFrame, statement: str) -> DataFrame:
+    """One row per record whose figure differs from the one before it for the same quarter and account.
+
+    Records without a number are no figures.  A repeated record equals the one
+    before it, so repeats need no pass of their own.
+    """
+    order = Window.partitionBy("stock_id", "date", "type").orderBy("seq")
+    figures = coerce_values(records).where(F.col("value_num").isNotNull())
+    compared = figures.withColumn("old_value", F.lag("value_num").over(order))
+    revised = compared.where(F.col("old_value") != F.col("value_num"))
+    old, new = F.col("old_value"), F.col("value_num")
+    return revised.select(
+        F.lit(statement).alias("statement"),
+        F.col("stock_id").alias("symbol"),
+        parse_feed_date(F.col("date")).alias("date"),
+        F.col("type").alias("account"),
+        F.row_number().over(order).alias("revision"),
+        "seq",
+        "old_value",
+        new.alias("new_value"),
+        (ratio(new - old, F.abs(old)) * 100).alias("change_pct"),
+    )
+
+
 def resolve_accounts(balance: DataFrame) -> DataFrame:
     """Add ``has_total_assets`` and ``assets``.
 

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from equitas.functions.labels import price_band, valuation_band
@@ -86,3 +86,41 @@ def valuation_screen(joined: DataFrame) -> DataFrame:
         "position",
         price_band(F.col("position")).alias("position_band"),
     )
+
+
+def valuation_history(bars: DataFrame, income: DataFrame) -> DataFrame:
+    """P/E and price position of every bar, from the quarters and closes up to its day.
+
+    Quarters and bars of a symbol are laid into one series by date, a quarter
+    before a bar of the same day, so both are carried forward in one window.
+    """
+    quarter = F.struct(F.col("date").alias("eps_date"), F.col("EPS").alias("eps"))
+    series = bars.select("symbol", "date", "close", F.lit(1).alias("_bar")).unionByName(
+        income.select("symbol", "date", F.lit(0).alias("_bar"), quarter.alias("_quarter")), allowMissingColumns=True
+    )
+    so_far = Window.partitionBy("symbol").orderBy("date", "_bar").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    known = series.select(
+        "symbol",
+        "date",
+        "close",
+        "_bar",
+        F.last("_quarter", ignorenulls=True).over(so_far).alias("_quarter"),
+        F.max("close").over(so_far).alias("high_close"),
+        F.min("close").over(so_far).alias("low_close"),
+    ).where(F.col("_bar") == 1)
+    pe = pe_column(F.col("close"), F.col("eps"))
+    position = position_column(F.col("close"), F.col("low_close"), F.col("high_close"))
+    valued = known.select("*", "_quarter.*").withColumns({"pe": pe, "position": position})
+    return valued.select(
+        "symbol",
+        "date",
+        "close",
+        "eps_date",
+        "eps",
+        "pe",
+        valuation_band(F.col("pe")).alias("pe_band"),
+        "high_close",
+        "low_close",
+        "position",
+        price_band(F.col("position")).alias("position_band"),
+    )

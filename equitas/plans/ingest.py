@@ -4,14 +4,13 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from equitas import config
 from equitas.functions.labels import rsi_zone
 from equitas.operators.bars import filter_date_range
-from equitas.operators.indicators import moving_average
-from equitas.operators.indicators import with_rsi_neutral
+from equitas.operators.indicators import with_moving_averages, with_rsi_neutral
 from equitas.operators.summary import move_columns
 from equitas.sources import responses as resp
 from equitas.sources.sinks import fresh_location
@@ -31,7 +30,7 @@ def ingest_prices_envelope_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ingest_prices_array_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed daily rows, extra fields kept, from the stored US price arrays."""
-    return resp.ingest_prices_array(_responses(spark, data_dir)).drop("requested_at")
+    return resp.ingest_prices_array(_responses(spark, data_dir)).drop("requested_at", "seq")
 
 
 def ingest_income_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,20 +59,29 @@ def us_bars(responses: DataFrame) -> DataFrame:
     """US daily bars from the usable price arrays: the latest request wins per symbol and date.
 
     Records with no date or no close are skipped.  Ties on request time go to
-    the larger response id.  An aggregation rather than a ranking window, so
+    the larger response id, and within one response to the earlier record.  An aggregation rather than a ranking window, so
     many copies of one symbol and date (overlapping requests) are collapsed
     on the map side before the shuffle.
     """
     rows = resp.ingest_prices_array(responses).where(F.col("close").isNotNull())
-    newest = F.struct("requested_at", "response_id")
+    newest = F.struct("requested_at", "response_id", -F.col("seq"))
     values = ("open", "high", "low", "close", "volume")
     latest = rows.groupBy("symbol", "date").agg(*[F.max_by(c, newest).alias(c) for c in values])
     return latest.select("symbol", "date", *values)
 
 
-def trend_summary(us: DataFrame, rsi_period: int = config.RSI_PERIOD) -> DataFrame:
-    """Per symbol: move over the bars given, 5/20/60-row averages and neutral RSI on the last bar."""
-    windowed = with_rsi_neutral(us, rsi_period).withColumns({f"ma{n}": moving_average(n) for n in (5, 20, 60)})
+def us_indicators(us: DataFrame, rsi_period: int = config.RSI_PERIOD) -> DataFrame:
+    """The bars given with their 5/10/20/60-row averages and neutral RSI."""
+    averages = [f"ma{n}" for n in config.MA_PERIODS]
+    return with_moving_averages(with_rsi_neutral(us, rsi_period)).select(*us.columns, *averages, "rsi_neutral")
+
+
+def trend_summary(us: DataFrame, rsi_period: int = config.RSI_PERIOD, **extra: Column) -> DataFrame:
+    """Per symbol: move over the bars given, 5/20/60-row averages and neutral RSI on the last bar.
+
+    ``extra`` names further aggregates over the rows of :func:`us_indicators`.
+    """
+    windowed = us_indicators(us, rsi_period)
     summary = windowed.groupBy("symbol").agg(
         F.min("date").alias("first_date"),
         F.max("date").alias("last_date"),
@@ -82,6 +90,7 @@ def trend_summary(us: DataFrame, rsi_period: int = config.RSI_PERIOD) -> DataFra
         F.count(F.lit(1)).alias("bars"),
         *[F.max_by(f"ma{n}", "date").alias(f"ma{n}") for n in (5, 20, 60)],
         F.max_by("rsi_neutral", "date").alias("rsi_neutral"),
+        *[column.alias(name) for name, column in extra.items()],
     )
     return move_columns(summary).select(
         "symbol",
@@ -97,6 +106,7 @@ def trend_summary(us: DataFrame, rsi_period: int = config.RSI_PERIOD) -> DataFra
         "ma60",
         "rsi_neutral",
         rsi_zone(F.col("rsi_neutral")).alias("rsi_status"),
+        *extra,
     )
 
 

@@ -184,6 +184,7 @@ def ingest_prices_array(responses: DataFrame) -> DataFrame:
         f["changePercent"].alias("change_percent"),
         f["vwap"].alias("vwap"),
         "requested_at",
+        "seq",
     )
 
 
