@@ -13,7 +13,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from equitas.llm.byte_bpe import RANKS_FILE, decode_ids, encode_texts, read_ranks
+from equitas.llm.byte_bpe import RANKS_FILE, encode_texts, read_ranks
 from equitas.llm.jaccard import similar_groups
 from equitas.llm.language import UNKNOWN, fit_language_model, held_out, identify_language
 from equitas.llm.mixture import mix_documents
@@ -55,7 +55,7 @@ def mixed_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 def tokenised(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of every document, with a check that they decode to its text."""
     ranks = read_ranks(spark, os.path.join(os.environ["TOKENIZER_DIR"], RANKS_FILE))
-    decoded = decode_ids(encode_texts(docs.select("doc_id", "lang", "source", "text"), ranks), ranks)
+    decoded = encode_texts(docs.select("doc_id", "lang", "source", "text"), ranks, decoded="decoded")
     exact = F.coalesce(F.col("decoded") == F.col("text").cast("binary"), F.lit(False))
     return decoded.select("doc_id", "lang", "source", "token_ids", F.size("token_ids").alias("n_tokens"), exact.alias("exact"))
 

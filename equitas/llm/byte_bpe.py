@@ -184,9 +184,30 @@ class Encoder:
         return [b"".join(map(self.seen.__getitem__, found)) for found in words]
 
 
+class Decoder:
+    """Turns token ids back into the bytes they stand for."""
+
+    def __init__(self, ranks: dict[bytes, int]) -> None:
+        tokens = {rank: token for token, rank in ranks.items()}
+        known = [tokens.get(i, b"") for i in range(max(tokens) + 1)]
+        self.data, self.sizes = np.frombuffer(b"".join(known), np.uint8), np.array([len(x) for x in known])
+        self.starts = np.cumsum(self.sizes) - self.sizes
+
+    def decode(self, column: pa.ListArray) -> pa.Array:
+        """The bytes of each list of ids; a null list gives none."""
+        lengths = pc.fill_null(pc.list_value_length(column), 0).to_numpy(zero_copy_only=False)
+        flat = column.flatten().to_numpy(zero_copy_only=False)
+        size = self.sizes[flat]
+        ends = np.concatenate(([0], np.cumsum(size)))
+        places = np.arange(ends[-1]) + np.repeat(self.starts[flat] - ends[:-1], size)
+        bounds = ends[np.concatenate(([0], np.cumsum(lengths)))].astype(np.int32)
+        return pa.Array.from_buffers(pa.binary(), len(column), [None, pa.py_buffer(bounds), pa.py_buffer(self.data[places])])
+
+
 @lru_cache(maxsize=2)
-def _encoder(ranks: bytes, pattern: str) -> Encoder:
-    return Encoder(_unpack(ranks), pattern)
+def _coders(packed: bytes, pattern: str) -> tuple[Encoder, Decoder]:
+    ranks = _unpack(packed)
+    return Encoder(ranks, pattern), Decoder(ranks)
 
 
 def _pack(ranks: dict[bytes, int]) -> bytes:
@@ -198,25 +219,36 @@ def _unpack(packed: bytes) -> dict[bytes, int]:
 
 
 def encode_texts(
-    df: DataFrame, ranks: dict[bytes, int], text: str = "text", ids: str = "token_ids", pattern: str = SPLIT_PATTERN
+    df: DataFrame,
+    ranks: dict[bytes, int],
+    text: str = "text",
+    ids: str = "token_ids",
+    pattern: str = SPLIT_PATTERN,
+    decoded: str | None = None,
 ) -> DataFrame:
     """``df`` with the token ids of ``text`` in the new array column ``ids`` (replaced if it is there).
 
+    With ``decoded`` the ids are decoded again in the same pass, into a binary
+    column of that name: a check of the round trip without a second set of
+    Python workers.
+
     The vocabulary goes to the tasks with the function; its size does not
     depend on the data.
     """
-    rest = df.drop(ids)
-    schema = rest.withColumn(ids, F.lit(None).cast("array<int>")).schema
+    new = {ids: "array<int>"} | ({decoded: "binary"} if decoded else {})
+    rest = df.drop(*new)
+    schema = rest.withColumns({name: F.lit(None).cast(kind) for name, kind in new.items()}).schema
     packed = _pack(ranks)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = _encoder(packed, pattern)
+        encoder, decoder = _coders(packed, pattern)
         for part in text_slices(batches, text):
             found = encoder.encode(part.column(text).to_pylist())
             flat = np.frombuffer(b"".join(found), np.int32)
             offsets = (np.cumsum([0, *map(len, found)]) // 4).astype(np.int32)
             column = pa.ListArray.from_arrays(pa.array(offsets), pa.array(flat))
-            yield pa.RecordBatch.from_arrays([*part.columns, column], names=[*part.schema.names, ids])
+            added = [column, decoder.decode(column)] if decoded else [column]
+            yield pa.RecordBatch.from_arrays([*part.columns, *added], names=[*part.schema.names, *new])
 
     return rest.mapInArrow(run, schema)
 
@@ -228,23 +260,12 @@ def decode_ids(df: DataFrame, ranks: dict[bytes, int], ids: str = "token_ids", d
     packed = _pack(ranks)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokens = {rank: token for token, rank in _unpack(packed).items()}
-        known = [tokens.get(i, b"") for i in range(max(tokens) + 1)]
-        data, sizes = np.frombuffer(b"".join(known), np.uint8), np.array([len(x) for x in known])
-        starts = np.cumsum(sizes) - sizes
+        decoder = Decoder(_unpack(packed))
         for batch in batches:
             for at in range(0, batch.num_rows, 256):
                 part = batch.slice(at, 256)
-                column = part.column(ids)
-                lengths = pc.fill_null(pc.list_value_length(column), 0).to_numpy(zero_copy_only=False)
-                flat = column.flatten().to_numpy(zero_copy_only=False)
-                size = sizes[flat]
-                ends = np.concatenate(([0], np.cumsum(size)))
-                places = np.arange(ends[-1]) + np.repeat(starts[flat] - ends[:-1], size)
-                bounds = ends[np.concatenate(([0], np.cumsum(lengths)))].astype(np.int32)
-                buffers = [None, pa.py_buffer(bounds), pa.py_buffer(data[places])]
-                decoded_part = pa.Array.from_buffers(pa.binary(), part.num_rows, buffers)
-                yield pa.RecordBatch.from_arrays([*part.columns, decoded_part], names=[*part.schema.names, decoded])
+                columns = [*part.columns, decoder.decode(part.column(ids))]
+                yield pa.RecordBatch.from_arrays(columns, names=[*part.schema.names, decoded])
 
     return rest.mapInArrow(run, schema)
 
@@ -253,8 +274,7 @@ def token_digests(spark: SparkSession, data_dir: str, tokenizer_dir: str | None
     """Per document: number of tokens, a digest of its ids and a digest of the bytes they decode to."""
     ranks = read_ranks(spark, os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], RANKS_FILE))
     documents = spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", "text")
-    encoded = encode_texts(documents, ranks).select("doc_id", "token_ids")
-    return decode_ids(encoded, ranks).select(
+    return encode_texts(documents, ranks, decoded="decoded").select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
         F.sha2(F.concat_ws(",", F.col("token_ids").cast("array<string>")), 256).alias("ids_sha256"),
