@@ -122,21 +122,21 @@ class LanguageModel:
         return out.tolist(), scores
 
 
-def _lower(text: str) -> Column:
-    return F.lower(F.col(text)).alias(text)
-
-
 def fit_language_model(labelled: DataFrame, per_language: int = PER_LANGUAGE) -> LanguageModel | None:
     """Fit on at most ``per_language`` rows of each ``lang``; ``labelled`` has ``doc_id``, ``text`` and ``lang``.
 
-    The rows with the smallest hashes of their ids are taken, so the same
-    documents are used whatever the partitioning.  Only their fixed-size
-    profiles reach the driver.
+    The documents with the smallest hashes of their ids are taken, so they are
+    the same whatever the partitioning.  Only ids whose hash lies in the lowest
+    part of its range, about twice as many as needed, are put in order.  A
+    repeated id counts once.  Only fixed-size profiles reach the driver.
     """
     usable = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    chosen = usable.select("doc_id", "lang").withColumn("at", F.row_number().over(order)).where(F.col("at") <= per_language)
-    sample = usable.select("doc_id", _lower("text")).join(chosen.select("doc_id", "lang").distinct(), "doc_id")
+    ids = usable.select("doc_id", "lang").distinct()
+    share = F.shiftrightunsigned(F.xxhash64("doc_id"), 11) / F.lit(2.0**53)
+    low = ids.join(ids.groupBy("lang").agg(F.count("*").alias("rows")), "lang").where(share * F.col("rows") < 2 * per_language + 100)
+    order = Window.partitionBy("lang").orderBy(share, "doc_id")
+    chosen = low.withColumn("at", F.row_number().over(order)).where(F.col("at") <= per_language).select("doc_id", "lang")
+    sample = usable.join(chosen, ["doc_id", "lang"]).groupBy("doc_id", "lang").agg(F.min(F.lower("text")).alias("text"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in text_slices(batches, rows=256):
