@@ -155,7 +155,9 @@ def mix_documents(documents: DataFrame, share: float = 1.0, weights: Mapping[tup
     checkpoint_dir(documents.sparkSession)
     levelled = with_levels(documents, DOMAINS)
     sized = levelled.select(*LEVELS, "doc_id", "tokens").checkpoint()
-    return take_copies(levelled, plan_mixture(sized, share * F.sum("tokens"), weights))
+    # A stored plan has a known size: the join broadcasts it if small, and otherwise splits a source with very many rows.
+    plan = plan_mixture(sized, share * F.sum("tokens"), weights).checkpoint()
+    return take_copies(levelled, plan)
 
 
 def mixture_of_sources(spark: SparkSession, data_dir: str) -> DataFrame:
