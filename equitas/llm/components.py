@@ -11,15 +11,16 @@ def _stars(edges: DataFrame, smaller_only: bool) -> DataFrame:
 
     The larger neighbours are moved, or with ``smaller_only`` the smaller ones
     and the node.  The smallest neighbour is aggregated before the join, so a
-    node with very many neighbours is never gathered in one task.
+    node with very many neighbours is never gathered in one task.  It is stored
+    before the join, which can then split the edges of such a node.
     """
     if smaller_only:
         pairs = edges
-        least = pairs.groupBy("a").agg(F.min("b").alias("low"))
+        least = pairs.groupBy("a").agg(F.min("b").alias("low")).checkpoint()
         moved = pairs.join(least, "a").select(F.col("b").alias("a"), F.col("low").alias("b"))
         return moved.unionByName(least.select("a", F.col("low").alias("b"))).where("a != b").distinct()
     pairs = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-    least = pairs.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("low"))
+    least = pairs.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("low")).checkpoint()
     moved = pairs.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("low").alias("b"))
     return moved.where("a != b").distinct()
 
