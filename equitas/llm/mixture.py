@@ -98,7 +98,9 @@ def plan_mixture(
 
     ``documents`` has the level columns, ``doc_id`` and ``tokens``.  Running
     sums go over 1,024 slices of each source's order first, then over the one
-    slice in which the budget ends, so no task sees a whole source.
+    slice in which the budget ends, so no task sees a whole source.  Where it
+    ends is stored before documents are joined to it: they would otherwise be
+    dealt by source.
     """
     leaves = documents.groupBy(*LEVELS).agg(F.sum("tokens").alias("tokens")).checkpoint()
     whole = F.when(F.col("tokens") > 0, F.floor(F.col("budget") / F.col("tokens") + 1e-9)).otherwise(F.lit(max_epochs))
@@ -110,7 +112,8 @@ def plan_mixture(
     slices = placed.groupBy(*LEVELS, "rest", "slice").agg(F.sum("tokens").alias("within"))
     running = Window.partitionBy(*LEVELS).orderBy("slice")
     slices = slices.withColumn("before", F.sum("within").over(running) - F.col("within"))
-    ends = slices.where("before <= rest").groupBy(*LEVELS).agg(F.max_by("before", "slice").alias("before"), F.max("slice").alias("slice"))
+    open_ = slices.where("before <= rest").groupBy(*LEVELS)
+    ends = open_.agg(F.max_by("before", "slice").alias("before"), F.max("slice").alias("slice")).checkpoint()
     order = Window.partitionBy(*LEVELS).orderBy("place", "doc_id")
     fitting = (
         placed.join(ends, [*LEVELS, "slice"])
