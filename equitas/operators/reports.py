@@ -227,17 +227,18 @@ def _num(x: Column, digits: int = 2) -> Column:
     return F.when(x.isNull(), F.lit(text.NA)).otherwise(F.format_string(f"%.{digits}f", round_half_even(x, digits)))
 
 
-def report_prompts(facts: DataFrame, digest: DataFrame) -> DataFrame:
+def report_prompts(facts: DataFrame, digest: DataFrame, revenue: DataFrame) -> DataFrame:
     """One analysis-request text per symbol with a technical summary.
 
     Sections: the period's move, the indicator states on the last bar, the
-    fundamentals digest (or its fallback line) and the recent bars as JSON.
+    fundamentals digest (or its fallback line), the newest monthly revenue and
+    the recent bars as JSON.
     Missing values read ``N/A``.
     """
     digest_text = digest.groupBy("symbol").agg(
         F.concat_ws("\n", F.sort_array(F.collect_list(F.concat(F.lit("- "), F.col("line"))))).alias("digest")
     )
-    joined = facts.join(digest_text, "symbol", "left")
+    joined = facts.join(digest_text, "symbol", "left").join(revenue, "symbol", "left")
     na = F.lit(text.NA)
     header = F.format_string(
         "Stock %s, %s to %s (%d bars).",
@@ -271,9 +272,20 @@ def report_prompts(facts: DataFrame, digest: DataFrame) -> DataFrame:
     fundamentals = F.concat(
         F.lit("Fundamentals:\n"), F.coalesce(F.col("digest"), F.lit("- No fundamental data available"))
     )
+    sales = F.concat(
+        F.lit("Monthly revenue "),
+        F.coalesce(text.month_label(F.col("revenue_date")), na),
+        F.lit(": "),
+        F.coalesce(F.col("revenue").cast("string"), na),
+        F.lit(" (month on month "),
+        _num(F.col("revenue_mom")),
+        F.lit("%, year on year "),
+        _num(F.col("revenue_yoy")),
+        F.lit("%)."),
+    )
     recent = F.concat(F.lit("Recent bars (JSON, oldest first):\n"), F.coalesce(F.col("bars_json"), F.lit("[]")))
     ask = F.lit("Assess the trend, momentum and valuation, name the main risks, and give a short outlook.")
-    prompt = F.concat_ws("\n\n", header, move, states_line, fundamentals, recent, ask)
+    prompt = F.concat_ws("\n\n", header, move, states_line, fundamentals, sales, recent, ask)
     return joined.select("symbol", prompt.alias("prompt"))
 
 

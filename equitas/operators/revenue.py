@@ -57,3 +57,13 @@ def revenue_growth(current: DataFrame) -> DataFrame:
 def recent_revenue(growth: DataFrame, months: int = config.RECENT_REVENUE_MONTHS) -> DataFrame:
     recent = newest(growth, months, date_col="revenue_date")
     return recent.select("symbol", "revenue_date", F.col("pos").cast("int"), "revenue", "mom", "yoy")
+
+
+def newest_growth(growth: DataFrame) -> DataFrame:
+    """Each symbol's newest month with its revenue and growth."""
+    return growth.groupBy("symbol").agg(
+        F.max("revenue_date").alias("revenue_date"),
+        F.max_by("revenue", "revenue_date").alias("revenue"),
+        F.max_by("mom", "revenue_date").alias("revenue_mom"),
+        F.max_by("yoy", "revenue_date").alias("revenue_yoy"),
+    )

@@ -16,6 +16,7 @@ from equitas.operators import statements as st
 from equitas.operators import valuation as val
 from equitas.operators.bars import lookback_range
 from equitas.plans.common import bars
+from equitas.sources.sinks import fresh_location
 from equitas.sources.tables import read_table
 
 
@@ -29,6 +30,18 @@ def balance_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return st.pivot_balance(read_table(spark, data_dir, "balance_sheets"))
 
 
+def stored_statements(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """The wide income and balance tables, stored for jobs that use them several times.
+
+    The long records are so read and pivoted once, however many measures a job takes from them.
+    """
+    folder = fresh_location(spark, "wide_statements")
+    paths = f"{folder}/income", f"{folder}/balance"
+    income_rows(spark, data_dir).write.parquet(paths[0])
+    balance_rows(spark, data_dir).write.parquet(paths[1])
+    return spark.read.parquet(paths[0]), spark.read.parquet(paths[1])
+
+
 def revenue_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """One current revenue figure per symbol and month."""
     return rev.current_revenue(rev.report_rows(read_table(spark, data_dir, "month_revenue")))
@@ -96,8 +109,8 @@ def financial_ratios_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def score_and_ratios(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    """Health score and snapshot ratios from one shared set of statement pairs."""
-    income, balance = income_rows(spark, data_dir), balance_rows(spark, data_dir)
+    """Health score and snapshot ratios from one reading of the statement tables."""
+    income, balance = stored_statements(spark, data_dir)
     pairs = fund.statement_pairs(income, balance)
     return fund.fscore(income, balance, pairs), fund.financial_ratios(income, balance, pairs)
 
@@ -209,20 +222,13 @@ def fundamental_analysis_job(
     EPS trend, margins, valuation and score are attached where they exist.
     Every part is one row per symbol, so the joins are key-to-key.
     """
-    income = income_rows(spark, data_dir)
-    balance = balance_rows(spark, data_dir)
+    income, balance = stored_statements(spark, data_dir)
     pairs = fund.statement_pairs(income, balance)
     ratios = fund.financial_ratios(income, balance, pairs)
     score = fund.fscore(income, balance, pairs).select(
         "symbol", "total_score", "max_score", "tests_evaluated", labels.fscore_grade(F.col("total_score")).alias("grade")
     )
-    growth = rev.revenue_growth(revenue_rows(spark, data_dir))
-    newest_growth = growth.groupBy("symbol").agg(
-        F.max("revenue_date").alias("revenue_date"),
-        F.max_by("revenue", "revenue_date").alias("revenue"),
-        F.max_by("mom", "revenue_date").alias("revenue_mom"),
-        F.max_by("yoy", "revenue_date").alias("revenue_yoy"),
-    )
+    growth = rev.newest_growth(rev.revenue_growth(revenue_rows(spark, data_dir)))
     eps = fund.eps_trend(income).groupBy("symbol").agg(
         F.max_by("qoq", "date").alias("eps_qoq"), F.max_by("yoy", "date").alias("eps_yoy")
     )
@@ -236,7 +242,7 @@ def fundamental_analysis_job(
     )
     return (
         ratios.join(score, "symbol", "left")
-        .join(newest_growth, "symbol", "left")
+        .join(growth, "symbol", "left")
         .join(eps, "symbol", "left")
         .join(margins, "symbol", "left")
         .join(valuation, "symbol", "left")

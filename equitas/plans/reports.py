@@ -15,7 +15,7 @@ from equitas.operators.bars import lookback_range, number_rows
 from equitas.operators.indicators import among_newest_present, indicators_with_recency
 from equitas.operators.summary import period_summary
 from equitas.plans.common import bars, indicators, recent_indicators
-from equitas.plans.fundamental import income_rows, revenue_rows, score_and_ratios
+from equitas.plans.fundamental import financial_ratios_job, income_rows, revenue_rows, score_and_ratios
 
 
 def period_labels_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,8 +61,7 @@ def sign_flags_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ratio_health_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each snapshot ratio with its group and whether it is good."""
-    _, ratios = score_and_ratios(spark, data_dir)
-    return rep.ratio_health(ratios)
+    return rep.ratio_health(financial_ratios_job(spark, data_dir))
 
 
 def _screen(spark: SparkSession, data_dir: str, as_of: dt.date, days: int) -> DataFrame:
@@ -97,7 +96,8 @@ def report_prompts_job(
         bars(spark, data_dir, start, end), extra={"in_ma20": among_newest_present("close", 20)}
     )
     score, ratios = score_and_ratios(spark, data_dir)
-    return rep.report_prompts(rep.report_facts(range_indicators), rep.fundamentals_digest(score, ratios))
+    revenue = rev.newest_growth(rev.revenue_growth(revenue_rows(spark, data_dir)))
+    return rep.report_prompts(rep.report_facts(range_indicators), rep.fundamentals_digest(score, ratios), revenue)
 
 
 def order_series_job(spark: SparkSession, data_dir: str) -> DataFrame:
