@@ -136,7 +136,8 @@ def fit_language_model(labelled: DataFrame, per_language: int = PER_LANGUAGE) ->
     low = ids.join(ids.groupBy("lang").agg(F.count("*").alias("rows")), "lang").where(share * F.col("rows") < 2 * per_language + 100)
     order = Window.partitionBy("lang").orderBy(share, "doc_id")
     chosen = low.withColumn("at", F.row_number().over(order)).where(F.col("at") <= per_language).select("doc_id", "lang")
-    sample = usable.join(chosen, ["doc_id", "lang"]).groupBy("doc_id", "lang").agg(F.min(F.lower("text")).alias("text"))
+    # The ids sent to all tasks are far smaller than their profiles, which the driver holds in any case.
+    sample = usable.join(F.broadcast(chosen), ["doc_id", "lang"]).groupBy("doc_id", "lang").agg(F.min(F.lower("text")).alias("text"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in text_slices(batches, rows=256):
