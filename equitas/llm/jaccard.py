@@ -14,6 +14,8 @@ ascending order; that order is the global order of all n-grams.
    is in another group.
 3. Links from all blocks are joined to groups.
 
+Copies with the same n-grams are linked to the smallest id among them, which
+alone takes part in the trie join, so no number of copies makes a task larger.
 Blocks are cut into a grid of parts, each pair of parts a task of its own, so
 large groups of near copies spread over the cluster.
 
@@ -25,6 +27,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from hashlib import blake2b
 from math import log
 
 import numpy as np
@@ -201,7 +204,7 @@ def trie_groups(sets: list[np.ndarray], percent: int) -> np.ndarray:
 
 
 def _sizes_and_candidates(documents: DataFrame, n: int, percent: int) -> DataFrame:
-    """Rows of ``doc_id`` with its ``size``, or with the ``other`` document it agrees with in a slice.
+    """Rows of ``doc_id`` with its ``size`` and the ``digest`` of its n-grams, or with the ``other`` document it agrees with in a slice.
 
     Of documents that agree within a slice of rows only the first asks the rest
     of the table; the others come with their link and spread by their own ids.
@@ -209,17 +212,17 @@ def _sizes_and_candidates(documents: DataFrame, n: int, percent: int) -> DataFra
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names = ["doc_id", "size", "key", "spread", "other"]
-        schema = pa.schema([(name, pa.int64()) for name in names])
+        schema = pa.schema([*((name, pa.int64()) for name in names), ("digest", pa.binary())])
 
-        def rows(**columns: np.ndarray) -> pa.RecordBatch:
+        def rows(**columns: np.ndarray | list[bytes]) -> pa.RecordBatch:
             length = len(columns["doc_id"])
             return pa.RecordBatch.from_arrays(
-                [pa.array(columns[name]) if name in columns else pa.nulls(length, pa.int64()) for name in names], schema=schema
+                [pa.array(columns[x.name], x.type) if x.name in columns else pa.nulls(length, x.type) for x in schema], schema=schema
             )
 
         for part in text_slices(batches, limit=1 << 22, rows=4096):
             ids, sets = part.column("doc_id").to_numpy(), gram_sets(part.column("text"), n)
-            yield rows(doc_id=ids, spread=ids, size=np.array([len(x) for x in sets], np.int64))
+            yield rows(doc_id=ids, spread=ids, size=np.array([len(x) for x in sets], np.int64), digest=[blake2b(x, digest_size=16).digest() for x in sets])
             filled = [i for i, x in enumerate(sets) if len(x)]
             if not filled:
                 continue
@@ -234,23 +237,30 @@ def _sizes_and_candidates(documents: DataFrame, n: int, percent: int) -> DataFra
             links = np.unique(np.stack([whose[~first], leader[~first]]), axis=1)
             yield rows(doc_id=links[0], spread=links[0], other=links[1])
 
-    found = documents.select("doc_id", "text").mapInArrow(run, "doc_id long, size long, key long, spread long, other long")
+    found = documents.select("doc_id", "text").mapInArrow(run, "doc_id long, size long, key long, spread long, other long, digest binary")
     same_key = Window.partitionBy("key", "spread").orderBy("doc_id")
     other = F.when(F.col("key").isNotNull(), F.first("doc_id").over(same_key)).otherwise(F.col("other"))
-    return found.select("doc_id", "size", other.alias("other")).where("size is not null or doc_id != other")
+    return found.select("doc_id", "size", "digest", other.alias("other")).where("size is not null or doc_id != other")
 
 
-def _block_links(documents: DataFrame, blocks: DataFrame, n: int, percent: int) -> DataFrame:
-    """Links ``a``, ``b`` from the trie join of each block; ``blocks`` has ``node`` and ``component``."""
+def _block_links(documents: DataFrame, blocks: DataFrame, firsts: DataFrame, n: int, percent: int) -> DataFrame:
+    """Links ``a``, ``b`` from the trie join of each block; ``blocks`` has ``node`` and ``component``.
+
+    Only the documents in ``firsts`` (``node``) are joined, one for each distinct set.
+    """
     members = blocks.unionByName(blocks.select(F.col("component").alias("node"), "component").distinct())
-    parts = members.groupBy("component").agg(F.ceil(F.count("*") / PART_SETS).cast("int").alias("parts"))
+    members = members.join(firsts, "node", "left_semi")
+    parts = members.groupBy("component").agg(F.count("*").alias("sets")).where("sets > 1")
+    parts = parts.select("component", F.ceil(F.col("sets") / PART_SETS).cast("int").alias("parts"))
     members = members.join(parts, "component").select(F.col("node").alias("doc_id"), "component", "parts")
 
     def to_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in text_slices(batches):
             grams = [x.astype(">u8").tobytes() for x in gram_sets(part.column("text"), n)]
             names = ["doc_id", "component", "parts"]
-            yield pa.RecordBatch.from_arrays([*(part.column(x) for x in names), pa.array(grams, pa.binary())], names=[*names, "grams"])
+            sets = pa.RecordBatch.from_arrays([*(part.column(x) for x in names), pa.array(grams, pa.binary())], names=[*names, "grams"])
+            # Repeated rows have the same id and meet here; one of them is enough.
+            yield sets.take(pa.array(list({row: i for i, row in enumerate(zip(part.column("doc_id").to_pylist(), grams, strict=True))}.values())))
 
     schema = "doc_id long, component long, parts int, grams binary"
     sets = documents.select("doc_id", "text").join(members, "doc_id").mapInArrow(to_sets, schema)
@@ -288,8 +298,11 @@ def similar_groups(documents: DataFrame, n: int = 5, percent: int = 80) -> DataF
     checkpoint_dir(documents.sparkSession)
     rows = _sizes_and_candidates(documents, n, percent).checkpoint()
     candidates = rows.where("size is null").select(F.col("doc_id").alias("a"), F.col("other").alias("b"))
-    links = _block_links(documents, connected_components(candidates), n, percent)
-    groups = connected_components(links)
+    sets = rows.where("size > 0").groupBy("digest").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).checkpoint()
+    copies = rows.where("size > 0").join(sets.where("first < last"), "digest").select(F.col("doc_id").alias("a"), F.col("first").alias("b"))
+    firsts = sets.select(F.col("first").alias("node")).distinct()
+    links = _block_links(documents, connected_components(candidates), firsts, n, percent)
+    groups = connected_components(links.unionByName(copies))
     sizes = rows.where("size is not null").groupBy("doc_id").agg(F.max("size").alias("n_shingles"))
     joined = sizes.join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left")
     return joined.select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"))

@@ -7,6 +7,7 @@ from itertools import combinations
 
 import numpy as np
 import pytest
+from pyspark.sql import GroupedData
 from pyspark.sql import functions as F
 
 import corpus_pipeline
@@ -53,6 +54,21 @@ def test_similar_groups_against_brute_force(spark):
     assert {doc: row.component_id for doc, row in result.items()} == groups_of(sets, links)
 
 
+def test_copies_stay_out_of_the_similarity_join(spark, monkeypatch):
+    joined, join = [], GroupedData.applyInArrow
+
+    def counted(self, *args):
+        joined.append(self._df.count())
+        return join(self, *args)
+
+    monkeypatch.setattr(GroupedData, "applyInArrow", counted)
+    text = " ".join(f"w{i}" for i in range(60))
+    rows = [(i, text.upper() if i % 2 else text) for i in range(300)] + [(300, text + " more"), (300, text + " more"), (301, "apart")]
+    found = {row.doc_id: row.component_id for row in jaccard.similar_groups(documents(spark, rows)).collect()}
+    assert found == dict.fromkeys(range(301), 0) | {301: 301}
+    assert len(joined) == 1 and joined[0] <= 3
+
+
 def test_sorted_suffixes_against_plain_sorting():
     draw = random.Random(1)
     for _ in range(300):
