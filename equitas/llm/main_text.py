@@ -2,8 +2,8 @@
 
 Paragraphs earn points for their length and their commas and pass them to
 their ancestors; an element's points shrink with the share of its text that is
-links.  The best container is kept with those siblings that look like more of
-the same article.  Menus, headers, footers, sidebars, notices, adverts, forms,
+links.  What lies around the best container is kept too, be it short or long,
+except for parts that are mostly links.  Menus, headers, footers, sidebars, notices, adverts, forms,
 scripts, styles and reader comments are left out before scoring.
 
 A null or empty page, and one without text outside those parts, has an empty
@@ -15,6 +15,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from html.parser import HTMLParser
+from itertools import groupby
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -54,7 +55,7 @@ ASIDE_WORDS = re.compile(
     re.IGNORECASE,
 )
 KEPT = frozenset({"html", "body", "article", "main"})
-LEAST_SHARE = 0.2
+HEADLINES = frozenset("h1 h2 h3 h4 h5 h6".split())
 
 
 class Element:
@@ -193,6 +194,24 @@ def score(top: Element) -> list[Element]:
     return elements
 
 
+def without_link_lists(best: Element) -> Element:
+    """Take parts that are mostly links out of all that surrounds ``best``; returns the ``main`` or page around it.
+
+    A headline stays even as a link, since many lead to their own article.
+    """
+    while best.tag != "main" and best.parent is not None:
+        outer, kept = best.parent, []
+        # A block is a part of its own; bare texts and inline elements in a row are one part.
+        for _, group in groupby(outer.children, lambda x: id(x) if isinstance(x, Element) and x.tag in BLOCKS else None):
+            part = list(group)
+            size = sum(len(x.strip()) if isinstance(x, str) else x.size for x in part)
+            linked = sum(x.linked for x in part if isinstance(x, Element))
+            if linked * 2 <= size or any(x is best or isinstance(x, Element) and x.tag in HEADLINES for x in part):
+                kept += part
+        outer.children, best = kept, outer
+    return best
+
+
 def main_text(html: str | None) -> str:
     """The article of a page, its blocks joined by line feeds."""
     if not html:
@@ -212,17 +231,7 @@ def main_text(html: str | None) -> str:
             if at.tag == "article":
                 break
         at = at.parent
-    if best.parent is None:
-        return "\n".join(text_blocks(best))
-    blocks: list[str] = []
-    least = best.points * LEAST_SHARE
-    for child in best.parent.children:
-        if isinstance(child, str):
-            continue
-        paragraph = child.tag in PARAGRAPHS and child.size > 80 and child.link_density() < 0.25
-        if child is best or not child.dropped and best.tag != "body" and (child.points > least or paragraph):
-            blocks += text_blocks(child)
-    return "\n".join(blocks)
+    return "\n".join(text_blocks(without_link_lists(best)))
 
 
 def extract_main_text(df: DataFrame, html: str = "html", text: str = "text") -> DataFrame:

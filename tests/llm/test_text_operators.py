@@ -91,6 +91,14 @@ def test_main_text():
     assert main_text.main_text("<article>" + "<b>" * 3000 + "deep" + "<p>x</p>") == "deep\nx"
 
 
+def test_main_text_without_an_article_element():
+    long = "".join(f"<p>Part {i}, of a long, long section, {'with many words ' * 12}</p>" for i in range(20))
+    page = f"""<body><h1><a href="/own">Headline</a></h1><div><a href="/">Home</a> | <a href="/b">Blog</a></div><div><h2>By me</h2>Bare <b>text</b>
+    <div>{long}</div><p>Short.</p><div><p>Short section.</p></div><ul><li><a href="/x">Another page</a></ul></div><p>The end.</p></body>"""
+    found = main_text.main_text(page).split("\n")
+    assert found[:3] == ["Headline", "By me", "Bare text"] and found[-3:] == ["Short.", "Short section.", "The end."] and len(found) == 26
+
+
 def test_main_text_of_articles(spark, sf001):
     pages = spark.read.parquet(f"{sf001}/pages.parquet")
     texts_ = main_text.page_texts(spark, sf001)
