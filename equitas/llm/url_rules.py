@@ -3,7 +3,8 @@
 A URL is a set of tokens: the labels of its host, the words of its path and the
 keys of its query string.  FP-growth finds the token combinations that are
 frequent among labelled URLs; a combination whose URLs are mostly unwanted
-becomes a blocking rule.  Rules are matched through an index from token to
+becomes a blocking rule, if chance alone would hardly make their share so much
+larger than that of all URLs.  Rules are matched through an index from token to
 rule.  The explicit policy always goes first.
 
 A null URL, or one without ``://``, has an empty host and path, no tokens, and
@@ -19,9 +20,11 @@ from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-#: Share of the labelled URLs that must hold a combination, and share of those that must be unwanted.
-MIN_SUPPORT = 0.002
+#: Unwanted URLs that must hold a combination, whatever the number of labels, and their share of all URLs that hold it.
+MIN_URLS = 10
 MIN_CONFIDENCE = 0.6
+#: Standard errors by which that share must exceed the unwanted share of all labelled URLs.
+MIN_ERRORS = 3
 UNWANTED = "label=unwanted"
 
 
@@ -70,19 +73,24 @@ def url_tokens(url: Column, host: Column, path: Column) -> Column:
 
 
 def mine_rules(
-    labelled: DataFrame, min_support: float = MIN_SUPPORT, min_confidence: float = MIN_CONFIDENCE
+    labelled: DataFrame, min_urls: int = MIN_URLS, min_confidence: float = MIN_CONFIDENCE
 ) -> DataFrame | None:
     """Blocking rules from ``tokens`` and boolean ``unwanted``: columns ``rule`` (its tokens), ``confidence``, ``support``.
 
     None if there is no labelled row.
     """
     baskets = labelled.where(F.col("unwanted").isNotNull() & (F.size("tokens") > 0)).select(
-        F.when(F.col("unwanted"), F.array_append("tokens", UNWANTED)).otherwise(F.col("tokens")).alias("items")
+        "unwanted", F.when(F.col("unwanted"), F.array_append("tokens", UNWANTED)).otherwise(F.col("tokens")).alias("items")
     )
-    if baskets.isEmpty():
+    total, share = baskets.agg(F.count("*"), F.avg(F.col("unwanted").cast("int"))).first()
+    if not total:
         return None
-    model = FPGrowth(itemsCol="items", minSupport=min_support, minConfidence=min_confidence).fit(baskets)
-    rules = model.associationRules.where(F.col("consequent") == F.array(F.lit(UNWANTED)))
+    # Half a URL less, so that rounding never asks for one more.
+    model = FPGrowth(itemsCol="items", minSupport=min(1.0, (min_urls - 0.5) / total), minConfidence=min_confidence).fit(baskets)
+    holders = F.col("support") * total / F.col("confidence")
+    clear = F.col("confidence") - share > MIN_ERRORS * F.sqrt(share * (1 - share) / holders)
+    enough = F.col("support") * total > min_urls - 0.5
+    rules = model.associationRules.where((F.col("consequent") == F.array(F.lit(UNWANTED))) & enough & clear)
     return rules.select(F.array_sort("antecedent").alias("rule"), "confidence", "support")
 
 

@@ -117,3 +117,15 @@ def test_url_policy_and_mined_rules(spark):
     assert {row.verdict for row in rows[8:38]} == {"block"} and {row.verdict for row in rows[38:]} == {"allow"}
     assert (rows[6].host, rows[6].path, rows[7].host) == ("", "", "")
     assert url_rules.mine_rules(labelled.limit(0)) is None
+
+
+def test_url_rules_need_the_same_evidence_in_any_table(spark):
+    def mined(rows):
+        rules = url_rules.mine_rules(spark.createDataFrame(rows, "tokens array<string>, unwanted boolean"))
+        return {tuple(row.rule) for row in rules.collect()}
+
+    bad = [(["host=bad"], True)] * 12
+    assert mined(bad + [(["host=good"], False)] * 20_000) == {("host=bad",)}
+    # Two URLs are no evidence, and neither is a share that all URLs have.
+    assert mined([(["host=rare"], True)] * 2 + [(["host=good"], False)] * 300) == set()
+    assert mined([(["host=any"], i % 4 > 0) for i in range(400)]) == set()
