@@ -14,8 +14,11 @@ document with a smaller id.
    common are repeats.
 4. The spans found are joined to their documents and cut out.
 
-Copies within a slice of rows are settled there, so a passage that a third of
-all documents share does not gather in one task.
+The pieces at both ends of a shared passage also hold each document's own text,
+so a passage that very many documents share gives as many different pieces with
+one key.  Such a key is dealt over several sorts.  Each settles what repeats
+within it; of what is left, one row per string and sort, the smallest id of all
+sorts decides.
 
 A null or empty text, or one shorter than ``length``, loses nothing.  Rows with
 the same id must be copies and never cut each other.
@@ -24,6 +27,7 @@ the same id must be copies and never cut each other.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
@@ -33,6 +37,7 @@ from pyspark.sql import functions as F
 
 from equitas.llm.suffix_sort import sorted_suffixes
 from equitas.llm.texts import mix, text_bytes, text_slices
+from equitas.sources.sinks import checkpoint_dir
 
 LENGTH = 50
 _SEED = 20
@@ -41,8 +46,12 @@ KEY_BITS = 48
 _LOW_BITS = 2**31 - 1
 #: Bytes of pieces sorted together; pieces with one key always stay together.
 SORTED_BYTES = 4_000_000
+#: A key that more documents share is dealt over several sorts.
+KEY_DOCUMENTS = 10_000
 _SPANS = pa.schema([("doc_id", pa.int64()), ("start", pa.int64()), ("length", pa.int64())])
 _PIECES = pa.schema([("key", pa.int64()), *_SPANS, ("piece", pa.binary())])
+#: With a ``string``, a span is a repeat only if a smaller id has that string in another sort.
+_FOUND = pa.schema([*_SPANS, ("string", pa.binary())])
 
 
 def _doubled(values: np.ndarray, width: int, join: np.ufunc | None = None) -> np.ndarray:
@@ -106,8 +115,20 @@ def _shared_keys(documents: DataFrame, length: int) -> DataFrame:
     )
 
 
-def _pieces(documents: DataFrame, length: int) -> DataFrame:
-    """The pieces of ``text`` whose key is in ``keys``; those equal to a piece of a smaller id nearby are spans already."""
+def _common_keys(shared: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """Keys that more than ``KEY_DOCUMENTS`` documents share, ascending, and the number of sorts for each."""
+    counts = shared.select(F.explode("keys").alias("key")).groupBy("key").count().where(F.col("count") > KEY_DOCUMENTS)
+    found = sorted((row["key"], -(-row["count"] // KEY_DOCUMENTS)) for row in counts.collect())
+    keys, sorts = np.array(found, np.int64).reshape(-1, 2).T
+    return keys, sorts
+
+
+def _pieces(documents: DataFrame, length: int, common: tuple[np.ndarray, np.ndarray]) -> DataFrame:
+    """The pieces of ``text`` whose key is in ``keys``; those equal to a piece of a smaller id nearby are spans already.
+
+    Pieces whose key is dealt over several sorts have a negative key, one for each sort.
+    """
+    common_keys, sorts = common
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in text_slices(batches):
@@ -120,6 +141,10 @@ def _pieces(documents: DataFrame, length: int) -> DataFrame:
             keys, row, first, last = keys[used], row[used], first[used], last[used]
             raw = data.tobytes()
             texts = [raw[a : b + length] for a, b in zip(first.tolist(), last.tolist(), strict=True)]
+            dealt = np.flatnonzero(np.isin(keys & _LOW_BITS, common_keys))
+            if len(dealt):
+                number = np.array([crc32(texts[i]) for i in dealt.tolist()]) % sorts[np.searchsorted(common_keys, keys[dealt] & _LOW_BITS)]
+                keys[dealt] = (mix(mix(keys[dealt].view(np.uint64)) + number.astype(np.uint64)) | np.uint64(1 << 63)).view(np.int64)
             least: dict[bytes, int] = {}
             for text, doc in zip(texts, ids[row].tolist(), strict=True):
                 if doc < least.get(text, doc + 1):
@@ -133,8 +158,12 @@ def _pieces(documents: DataFrame, length: int) -> DataFrame:
 
 
 def repeats_among(table: pa.Table, length: int) -> pa.Table:
-    """Spans of the pieces in ``table`` that repeat a string of a smaller id; all pieces of a key are there."""
+    """Spans of the pieces in ``table`` that repeat a string of a smaller id; all pieces of a key are there.
+
+    Of a key dealt over several sorts, the strings not settled here come as well.
+    """
     done = table.filter(table["piece"].is_null()).select(_SPANS.names)
+    done = done.append_column("string", pa.nulls(done.num_rows, pa.binary())).cast(_FOUND)
     table = table.filter(table["piece"].is_valid()).combine_chunks()
     if not table.num_rows:
         return done
@@ -146,11 +175,12 @@ def repeats_among(table: pa.Table, length: int) -> pa.Table:
     np.minimum.at(smallest, code, docs)
     copies = docs > smallest[code]
     spans = [(docs[copies], starts[copies], sizes[copies])]
+    unsettled = []
 
     key_of = np.zeros(len(texts), np.int64)
     key_of[code] = table["key"].to_numpy()
     _, which, rivals = np.unique(key_of, return_inverse=True, return_counts=True)
-    open_ = np.flatnonzero(rivals[which] > 1)
+    open_ = np.flatnonzero((rivals[which] > 1) | (key_of < 0))
     if len(open_):
         data, offsets = text_bytes(texts.take(pa.array(open_)))
         lengths = np.diff(offsets)
@@ -160,29 +190,46 @@ def repeats_among(table: pa.Table, length: int) -> pa.Table:
         text[np.arange(len(data)) + np.repeat(np.arange(len(open_)), lengths)] = data + np.uint8(2)
         text[-1] = 0
         owner = np.repeat(np.arange(len(open_)), lengths + 1)
-        repeated = np.zeros(len(text), bool)
-        ids = smallest[open_]
+        repeated, left = np.zeros(len(text), bool), np.zeros(len(text), bool)
+        ids, dealt = smallest[open_], key_of[open_] < 0
         for at, common in sorted_suffixes(text, length):
             groups = np.flatnonzero(common < length)
             at_owner = owner[np.minimum(at, len(owner) - 1)]
             low = np.minimum.reduceat(ids[at_owner], groups)
             again = ids[at_owner] > np.repeat(low, np.diff(groups, append=len(at)))
-            repeated[at[again & (at + length <= begins[at_owner] + lengths[at_owner])]] = True
+            whole = at + length <= begins[at_owner] + lengths[at_owner]
+            repeated[at[again & whole]] = True
+            left[at[~again & whole & dealt[at_owner]]] = True
         edges = np.flatnonzero(np.diff(np.concatenate(([False], repeated, [False])).astype(np.int8)))
         run, end = edges[::2], edges[1::2]
         # Every occurrence of the piece in its smallest document gets the spans found in the piece.
         place = np.full(len(texts), -1)
         place[open_] = np.arange(len(open_))
-        rows = np.flatnonzero(~copies & (place[code] >= 0))
-        low, high = (np.searchsorted(owner[run], place[code[rows]], side) for side in ("left", "right"))
-        count = high - low
-        rows, found = np.repeat(rows, count), np.repeat(low - np.cumsum(count) + count, count) + np.arange(count.sum())
-        spans.append((docs[rows], starts[rows] + run[found] - begins[place[code[rows]]], end[found] - run[found] + length - 1))
+        holders = np.flatnonzero(~copies & (place[code] >= 0))
+
+        def occurrences(found: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+            """Document and start of every occurrence of what begins at ``found``, and its number there."""
+            low, high = (np.searchsorted(owner[found], place[code[holders]], side) for side in ("left", "right"))
+            count = high - low
+            rows, number = np.repeat(holders, count), np.repeat(low - np.cumsum(count) + count, count) + np.arange(count.sum())
+            return docs[rows], starts[rows] + found[number] - begins[place[code[rows]]], number
+
+        doc, start, number = occurrences(run)
+        spans.append((doc, start, (end - run)[number] + length - 1))
+        left = np.flatnonzero(left)
+        if len(left):
+            doc, start, number = occurrences(left)
+            strings = np.lib.stride_tricks.sliding_window_view(text, length)[left[number]] - np.uint8(2)
+            strings = pa.FixedSizeBinaryArray.from_buffers(pa.binary(length), len(doc), [None, pa.py_buffer(strings.tobytes())])
+            unsettled.append(pa.table([doc, start, np.full(len(doc), length), strings.cast(pa.binary())], schema=_FOUND))
     columns = [pa.array(np.concatenate(x).astype(np.int64)) for x in zip(*spans, strict=True)]
-    return pa.concat_tables([done.cast(_SPANS), pa.table(columns, schema=_SPANS)])
+    settled = pa.table([*columns, pa.nulls(len(columns[0]), pa.binary())], schema=_FOUND)
+    return pa.concat_tables([done, settled, *unsettled])
+
 
+def _repeated_spans(pieces: DataFrame, length: int, dealt: bool) -> DataFrame:
+    """``doc_id``, ``start`` and ``length`` of all repeats; ``dealt`` tells whether any key is dealt over several sorts."""
 
-def _repeated_spans(pieces: DataFrame, length: int) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[pa.RecordBatch] = []
         size = 0
@@ -200,7 +247,12 @@ def _repeated_spans(pieces: DataFrame, length: int) -> DataFrame:
         if held:
             yield from repeats_among(pa.Table.from_batches(held), length).to_batches()
 
-    return pieces.repartition("key").sortWithinPartitions("key").mapInArrow(run, "doc_id long, start long, length long")
+    found = pieces.repartition("key").sortWithinPartitions("key").mapInArrow(run, "doc_id long, start long, length long, string binary")
+    if dealt:
+        # Settled spans have no string and stay with their documents.
+        same = Window.partitionBy("string", F.when(F.col("string").isNull(), F.col("doc_id")))
+        found = found.withColumn("first", F.min("doc_id").over(same)).where("string is null or doc_id > first")
+    return found.select(*_SPANS.names)
 
 
 def _copies(documents: DataFrame) -> DataFrame:
@@ -231,9 +283,12 @@ def remove_repeated_passages(documents: DataFrame, length: int = LENGTH) -> Data
     texts = documents.where("doc_id is not null").select("doc_id", "text")
     copies = _copies(texts)
     first = texts.join(copies, "doc_id", "left_anti")
-    pieces = _pieces(first.join(_shared_keys(first, length), "doc_id"), length)
+    checkpoint_dir(documents.sparkSession)
+    shared = _shared_keys(first, length).checkpoint()
+    common = _common_keys(shared)
+    pieces = _pieces(first.join(shared, "doc_id"), length, common)
     whole = copies.where(F.col("size") >= length).select("doc_id", F.lit(0).cast("long").alias("start"), F.col("size").cast("long").alias("length"))
-    spans = _repeated_spans(pieces, length).unionByName(whole)
+    spans = _repeated_spans(pieces, length, len(common[0]) > 0).unionByName(whole)
     spans = spans.groupBy("doc_id").agg(F.collect_list(F.struct("start", "length")).alias("_spans"))
     schema = rest.withColumns({name: F.lit(None).cast(kind) for name, kind in (("kept", "binary"), ("n_bytes", "long"), ("n_spans", "long"))}).schema
 

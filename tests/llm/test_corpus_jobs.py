@@ -79,20 +79,44 @@ def test_sorted_suffixes_against_plain_sorting():
         assert len(begins) == size and begins == sorted(begins)
 
 
-def test_repeated_passages_against_brute_force(spark):
-    draw = random.Random(5)
-    pool = ["".join(draw.choices("ab é", k=draw.randrange(30, 200))) for _ in range(8)]
-    rows = [(0, None), (1, ""), (2, "a" * 400), (3, "a" * 300), (4, "short"), (5, "short")]
-    rows += [(i, "".join(draw.choice(pool)[draw.randrange(20) :] for _ in range(draw.randrange(4)))) for i in range(6, 120)]
-    seen, wanted = set(), {}
+def without_repeats(rows):
+    seen, kept = set(), {}
     for doc, text in rows:
         raw = (text or "").encode()
         strings = [raw[i : i + 50] for i in range(len(raw) - 49)]
         gone = {j for i, x in enumerate(strings) if x in seen for j in range(i, i + 50)}
-        wanted[doc] = bytes(x for i, x in enumerate(raw) if i not in gone)
+        kept[doc] = bytes(x for i, x in enumerate(raw) if i not in gone)
         seen.update(strings)
+    return kept
+
+
+@pytest.mark.parametrize("key_documents", [repeated_passages.KEY_DOCUMENTS, 4])
+def test_repeated_passages_against_brute_force(spark, monkeypatch, key_documents):
+    monkeypatch.setattr(repeated_passages, "KEY_DOCUMENTS", key_documents)
+    draw = random.Random(5)
+    pool = ["".join(draw.choices("ab é", k=draw.randrange(30, 200))) for _ in range(8)]
+    rows = [(0, None), (1, ""), (2, "a" * 400), (3, "a" * 300), (4, "short"), (5, "short")]
+    rows += [(i, "".join(draw.choice(pool)[draw.randrange(20) :] for _ in range(draw.randrange(4)))) for i in range(6, 120)]
     found = repeated_passages.remove_repeated_passages(documents(spark, rows).withColumn("kept", F.lit(1)))
-    assert {row.doc_id: bytes(row.kept) for row in found.collect()} == wanted
+    assert {row.doc_id: bytes(row.kept) for row in found.collect()} == without_repeats(rows)
+
+
+def test_a_widely_shared_passage_is_dealt_over_several_sorts(spark, monkeypatch):
+    monkeypatch.setattr(repeated_passages, "KEY_DOCUMENTS", 50)
+    sorted_, sort = [], repeated_passages._repeated_spans
+
+    def counted(pieces, *args):
+        sorted_.append(pieces.where("piece is not null").groupBy("key").count().agg(F.max("count")).first()[0])
+        return sort(pieces, *args)
+
+    monkeypatch.setattr(repeated_passages, "_repeated_spans", counted)
+    draw = random.Random(6)
+    own = [["".join(draw.choices("abcdefgh ", k=90)) for _ in range(2)] for _ in range(600)]
+    passage = "".join(draw.choices("abcdefgh ", k=100))
+    rows = [(i, f"{a}|{passage}|{b}") for i, (a, b) in enumerate(own)]
+    found = repeated_passages.remove_repeated_passages(documents(spark, rows))
+    assert {row.doc_id: bytes(row.kept) for row in found.collect()} == without_repeats(rows)
+    assert sorted_[0] < 150
 
 
 def test_top_scores_against_brute_force(spark):
