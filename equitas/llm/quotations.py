@@ -16,7 +16,7 @@ often as they came in.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from equitas.sources.sinks import checkpoint_dir
@@ -24,7 +24,9 @@ from equitas.sources.sinks import checkpoint_dir
 #: Signs of quotation at the start of a line.
 QUOTE = r"^[ \t]*>[> \t]*"
 #: A line that only says whose words follow.
-ATTRIBUTION = r"^.{0,200}\b(wrote|schrieb|escribió|a écrit)\s*:\s*$"
+ATTRIBUTION = r".{0,200}\b(?:wrote|schrieb|escribió|a écrit)[ \t]*:[ \t]*"
+#: Turns of a conversation that are searched together.
+STRETCH = 1000
 MESSAGE_FORMAT = "<|{role}|>\n{content}\n"
 
 
@@ -46,22 +48,57 @@ def _passage_hash(line: Column) -> Column:
 
 def own_words(text: Column) -> Column:
     """The message without quoted lines and attributions."""
-    own = F.filter(_lines(text), lambda line: ~line.rlike(QUOTE) & ~line.rlike(ATTRIBUTION))
+    own = F.filter(_lines(text), lambda line: ~line.rlike(QUOTE) & ~line.rlike(f"^{ATTRIBUTION}$"))
     return F.trim(F.regexp_replace(F.array_join(own, "\n"), r"\n{3,}", "\n\n"))
 
 
+def _passages(messages: DataFrame) -> DataFrame:
+    """How many ``lines`` of a ``turn`` have a ``passage`` at a ``level``: a line, two neighbours, or all lines of the level."""
+    lines = F.transform(
+        _lines(F.col("text")),
+        lambda x: F.struct(_level(x).alias("level"), _passage_hash(x).alias("passage"), x.rlike(f"^{ATTRIBUTION}$").alias("names")),
+    )
+    placed = messages.where("turn is not null").select("conv_id", "turn", F.filter(lines, lambda x: x.passage.isNotNull()).alias("all"))
+    levels = placed.select("*", F.explode(F.array_distinct(F.transform("all", lambda x: x.level))).alias("level"))
+    here = F.filter("all", lambda x: x.level == F.col("level"))
+    told = F.transform(F.filter(here, lambda x: ~x.names), lambda x: x.passage)
+    levels = levels.select("conv_id", "turn", "level", F.transform(here, lambda x: x.passage).alias("single"), told.alias("told"))
+    rest = F.greatest(F.size("told") - 1, F.lit(0))
+    pairs = F.zip_with(F.slice("told", 1, rest), F.slice("told", 2, rest), lambda a, b: F.xxhash64(a, b))
+    passages = F.concat("single", pairs, F.array(F.xxhash64(F.lit("all"), "told")))
+    exploded = levels.select("conv_id", "turn", "level", F.explode(passages).alias("passage"))
+    return exploded.groupBy("conv_id", "passage", "turn", "level").agg(F.count("*").alias("lines"))
+
+
 def reply_links(messages: DataFrame) -> DataFrame:
-    """``reply_to``, the turn that each quoting message answers, by ``conv_id`` and ``turn``."""
-    placed = messages.where("turn is not null").select("conv_id", "turn", F.explode(_lines(F.col("text"))).alias("line"))
-    passages = placed.select("conv_id", "turn", _level(F.col("line")).alias("level"), _passage_hash(F.col("line")).alias("passage"))
-    passages = passages.where("passage is not null")
-    # One row for a passage, however many messages repeat it: the first message that says it.
-    said = passages.where("level = 0").groupBy("conv_id", "passage").agg(F.min("turn").alias("said"))
-    quoted = passages.where("level > 0").groupBy("conv_id", "turn", "level", "passage").agg(F.count("*").alias("lines"))
-    found = quoted.join(said, ["conv_id", "passage"]).where("said < turn")
-    votes = found.groupBy("conv_id", "turn", "level", "said").agg(F.sum("lines").alias("lines"))
-    best = F.max_by("said", F.struct(-F.col("level"), "lines", "said"))
-    return votes.groupBy("conv_id", "turn").agg(best.alias("reply_to"))
+    """By ``conv_id`` and ``turn`` of each quoting message: ``reply_to``, the turn it answers, and ``known``, the passages it quotes.
+
+    A passage points to the latest earlier message that says it.  Those that
+    the fewest messages say decide, since greetings and signatures tell little.
+    """
+    passages = _passages(messages).withColumn("stretch", F.floor(F.col("turn") / STRETCH))
+    own = F.when(F.col("level") == 0, F.col("turn"))
+    measures = {"said": F.max(own), "sayers": F.count(own), "lowest": F.min("level")}
+    # Within a stretch of turns first, then over whole stretches, so that no window holds a long conversation.
+    near = Window.partitionBy("conv_id", "passage", "stretch").orderBy("turn").rangeBetween(Window.unboundedPreceding, -1)
+    far = Window.partitionBy("conv_id", "passage").orderBy("stretch").rowsBetween(Window.unboundedPreceding, -1)
+    stretches = passages.groupBy("conv_id", "passage", "stretch").agg(*(x.alias(name) for name, x in measures.items()))
+    before = stretches.select(
+        "conv_id", "passage", "stretch",
+        F.max("said").over(far).alias("far_said"), F.sum("sayers").over(far).alias("far_sayers"), F.min("lowest").over(far).alias("far_lowest"),
+    ).where("far_lowest is not null")
+    quoted = passages.withColumns({name: x.over(near) for name, x in measures.items()}).where("level > 0")
+    quoted = quoted.join(before, ["conv_id", "passage", "stretch"], "left").select(
+        "conv_id", "turn", "level", "passage", "lines",
+        F.coalesce("said", "far_said").alias("said"),
+        (F.col("sayers") + F.coalesce("far_sayers", F.lit(0))).alias("sayers"),
+        F.least("lowest", "far_lowest").alias("lowest"),
+    )
+    votes = quoted.where("lowest < level").groupBy("conv_id", "turn", "level", "said", "sayers")
+    votes = votes.agg(F.sum("lines").alias("lines"), F.collect_set("passage").alias("known"))
+    order = F.when(F.col("said").isNotNull(), F.struct(-F.col("level"), -F.col("sayers"), "lines", "said"))
+    known = F.array_distinct(F.flatten(F.collect_list("known")))
+    return votes.groupBy("conv_id", "turn").agg(F.max_by("said", order).alias("reply_to"), known.alias("known"))
 
 
 def threads(links: DataFrame) -> DataFrame:
@@ -87,7 +124,10 @@ def link_quotations(messages: DataFrame, template: str = MESSAGE_FORMAT) -> Data
     columns do not take part.
     """
     checkpoint_dir(messages.sparkSession)
-    linked = messages.select("conv_id", "turn", "role", "text").join(threads(reply_links(messages)), ["conv_id", "turn"], "left")
+    links = reply_links(messages).checkpoint()
+    answers = threads(links.where("reply_to is not null").select("conv_id", "turn", "reply_to"))
+    found = links.select("conv_id", "turn", "known").join(answers, ["conv_id", "turn"], "left")
+    linked = messages.select("conv_id", "turn", "role", "text").join(found, ["conv_id", "turn"], "left")
     content, role = own_words(F.col("text")), F.coalesce("role", F.lit("user"))
     before, between, after = (F.lit(x) for x in template.replace("{content}", "{role}").split("{role}"))
     formatted = F.concat(before, role, between, content, after)

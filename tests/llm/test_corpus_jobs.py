@@ -159,6 +159,21 @@ def test_quotation_linking(spark):
     assert found[1, 3].formatted == "<|user|>\nIs it stable?\n"
 
 
+def linked(spark, texts):
+    messages = spark.createDataFrame([(1, i, "user", x) for i, x in enumerate(texts)], "conv_id long, turn long, role string, text string")
+    return quotations.link_quotations(messages).orderBy("turn").collect()
+
+
+@pytest.mark.parametrize("stretch", [quotations.STRETCH, 2])
+def test_repeated_lines_do_not_mislead_quotations(spark, monkeypatch, stretch):
+    monkeypatch.setattr(quotations, "STRETCH", stretch)
+    # Made-up messages with the same greeting and signature.
+    said = ["Hi,\nfirst\nBest,\nAnn", "Hi,\nfirst\nsecond\nBest,\nAnn", "Hi,\nthird\nBest,\nAnn"]
+    rows = linked(spark, said + ["> " + x.replace("\n", "\n> ") + f"\nanswer {i}" for i, x in enumerate(said)])
+    assert [row.reply_to for row in rows] == [None, None, None, 0, 1, 2]
+    assert [row.content for row in rows[3:]] == ["answer 0", "answer 1", "answer 2"]
+
+
 @pytest.mark.parametrize("rows", [[], [(1, None, None, None, None), (2, "12", "en", "a", 2), (3, "One two three.", None, None, 14), (3, "One two three.", None, None, 14)]])
 def test_pipeline_stages_keep_the_columns(spark, rows):
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long")
