@@ -4,8 +4,9 @@ Messages often quote what they answer, line by line, each line led by one ``>``
 per level of quotation.  A quoted line is looked up by the hash of its
 normalised text among the lines that earlier messages of the same conversation
 say themselves.  A message answers the one that it quotes most at the lowest
-level of quotation.  Messages that hang together by answers form a thread; the
-output has each message without its quotes, and reads in reply order when
+level of quotation.  Quotes of what nobody said before, such as pasted sessions
+or words from elsewhere, belong to the message.  Messages that hang together by answers form a thread; the
+output has each message without what it quotes from others, and reads in reply order when
 sorted by ``conv_id``, ``thread`` and ``turn``.
 
 Only built-in column functions are used.  A message with a null turn cannot be
@@ -27,6 +28,8 @@ QUOTE = r"^[ \t]*>[> \t]*"
 ATTRIBUTION = r".{0,200}\b(?:wrote|schrieb|escribió|a écrit)[ \t]*:[ \t]*"
 #: Turns of a conversation that are searched together.
 STRETCH = 1000
+#: Stands for a removed line; Unicode keeps this code out of texts.
+_REMOVED = "\uffff"
 MESSAGE_FORMAT = "<|{role}|>\n{content}\n"
 
 
@@ -46,10 +49,16 @@ def _passage_hash(line: Column) -> Column:
     return F.when(plain != "", F.xxhash64(plain))
 
 
-def own_words(text: Column) -> Column:
-    """The message without quoted lines and attributions."""
-    own = F.filter(_lines(text), lambda line: ~line.rlike(QUOTE) & ~line.rlike(f"^{ATTRIBUTION}$"))
-    return F.trim(F.regexp_replace(F.array_join(own, "\n"), r"\n{3,}", "\n\n"))
+def own_words(text: Column, known: Column) -> Column:
+    """The message without quoted lines whose passage is ``known``, the empty quotes around them and their attributions."""
+
+    def marked(line: Column) -> Column:
+        return F.when(line.rlike(QUOTE) & F.array_contains(known, _passage_hash(line)), F.lit(_REMOVED)).otherwise(line)
+
+    own, empty = F.array_join(F.transform(_lines(text), marked), "\n"), r"[ \t]*>[> \t]*"
+    own = F.regexp_replace(own, rf"(?m)^{ATTRIBUTION}\n(?:(?:{ATTRIBUTION}|[> \t]*)\n)*+(?={_REMOVED})", "")
+    own = F.regexp_replace(own, rf"(?m)^(?:{empty}\n)*+{_REMOVED}(?:\n(?:{_REMOVED}|{empty}$))*+(?:\n|\z)", "")
+    return F.trim(F.regexp_replace(own, r"\n{3,}", "\n\n"))
 
 
 def _passages(messages: DataFrame) -> DataFrame:
@@ -128,7 +137,7 @@ def link_quotations(messages: DataFrame, template: str = MESSAGE_FORMAT) -> Data
     answers = threads(links.where("reply_to is not null").select("conv_id", "turn", "reply_to"))
     found = links.select("conv_id", "turn", "known").join(answers, ["conv_id", "turn"], "left")
     linked = messages.select("conv_id", "turn", "role", "text").join(found, ["conv_id", "turn"], "left")
-    content, role = own_words(F.col("text")), F.coalesce("role", F.lit("user"))
+    content, role = own_words(F.col("text"), F.col("known")), F.coalesce("role", F.lit("user"))
     before, between, after = (F.lit(x) for x in template.replace("{content}", "{role}").split("{role}"))
     formatted = F.concat(before, role, between, content, after)
     return linked.select(

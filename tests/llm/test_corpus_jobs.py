@@ -155,7 +155,7 @@ def test_quotation_linking(spark):
     found = {(r.conv_id, r.turn): r for r in quotations.link_quotations(messages.withColumn("thread", F.lit("x"))).collect()}
     assert {k: r.reply_to for k, r in found.items() if r.reply_to is not None} == {(1, 1): 0, (1, 3): 1}
     assert [found[1, t].thread for t in range(5)] == [0, 0, 2, 0, 4]
-    assert [found[1, t].content for t in (1, 3, 4)] == ["Call sorted.", "Is it stable?", ""] and len(found) == len(rows)
+    assert [found[1, t].content for t in (1, 3, 4)] == ["Call sorted.", "Is it stable?", "> never said\n> > neither"] and len(found) == len(rows)
     assert found[1, 3].formatted == "<|user|>\nIs it stable?\n"
 
 
@@ -174,6 +174,13 @@ def test_repeated_lines_do_not_mislead_quotations(spark, monkeypatch, stretch):
     assert [row.content for row in rows[3:]] == ["answer 0", "answer 1", "answer 2"]
 
 
+def test_only_quotes_of_earlier_messages_are_removed(spark):
+    # Made-up messages.
+    own = "Here is the function I wrote:\n\n>>> import os\n> A proverb from elsewhere."
+    rows = linked(spark, [own, "Ann wrote:\n\n> >>> import os\n>\nUse pathlib.\n\nAs I wrote:\nno.", ">>> print(1)\nAnd this?"])
+    assert [row.content for row in rows] == [own, "Use pathlib.\n\nAs I wrote:\nno.", ">>> print(1)\nAnd this?"]
+
+
 @pytest.mark.parametrize("rows", [[], [(1, None, None, None, None), (2, "12", "en", "a", 2), (3, "One two three.", None, None, 14), (3, "One two three.", None, None, 14)]])
 def test_pipeline_stages_keep_the_columns(spark, rows):
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long")
