@@ -24,6 +24,8 @@ from equitas.sources.sinks import checkpoint_dir
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents in which no language can be told: those without any letter."""
     model = fit_language_model(docs.where(~held_out()).select("doc_id", "text", "lang"))
+    if model is None:  # no labels to learn from
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     return identify_language(docs, model).where(F.col("lang_pred") != UNKNOWN).select(*docs.columns)
 
 

@@ -181,6 +181,11 @@ def test_only_quotes_of_earlier_messages_are_removed(spark):
     assert [row.content for row in rows] == [own, "Use pathlib.\n\nAs I wrote:\nno.", ">>> print(1)\nAnd this?"]
 
 
+def test_documents_without_any_label_are_kept(spark):
+    docs = documents(spark, [(1, "One two three."), (2, "12 !?"), (3, None), (4, "é")]).withColumn("lang", F.lit(None).cast("string"))
+    assert {row.doc_id for row in corpus_pipeline.known_language(spark, docs, "").collect()} == {1, 4}
+
+
 @pytest.mark.parametrize("rows", [[], [(1, None, None, None, None), (2, "12", "en", "a", 2), (3, "One two three.", None, None, 14), (3, "One two three.", None, None, 14)]])
 def test_pipeline_stages_keep_the_columns(spark, rows):
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long")
