@@ -65,6 +65,33 @@ def word_bounds(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.n
     return starts, np.searchsorted(starts, offsets)
 
 
+def word_ends(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """End of each word in ``data``, in the order of the starts from :func:`word_bounds`."""
+    if not len(data):
+        return np.empty(0, np.int64)
+    before_gap = np.empty(len(data), bool)
+    before_gap[-1] = True
+    before_gap[:-1] = BLANK[data[1:]]
+    before_gap[offsets[1:][offsets[1:] > 0] - 1] = True
+    return np.flatnonzero(before_gap & ~BLANK[data]) + 1
+
+
+def join_words(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, groups: np.ndarray) -> pa.Array:
+    """One text per group: its words joined by single spaces.
+
+    ``starts`` and ``ends`` are the words in the order they are wanted;
+    ``groups[i] : groups[i + 1]`` are those of group ``i``.
+    """
+    sizes = ends - starts + 1
+    places = np.concatenate(([0], np.cumsum(sizes)))
+    source = np.arange(places[-1]) + np.repeat(starts - places[:-1], sizes)
+    joined = np.append(data, np.uint8(32))[source]
+    joined[places[1:] - 1] = 32
+    joined, bounds = joined.tobytes(), places[groups].tolist()
+    texts = [joined[a : max(a, b - 1)] for a, b in zip(bounds[:-1], bounds[1:], strict=True)]
+    return pa.array(texts, pa.binary()).cast(pa.string())
+
+
 def mix(values: np.ndarray) -> np.ndarray:
     """Spread the bits of 64-bit keys."""
     values = (values ^ (values >> np.uint64(31))) * np.uint64(0xBF58476D1CE4E5B9)
