@@ -39,7 +39,6 @@ SHARDS = 4
 FILTER_BITS = 1 << 27
 #: A phrase goes if a longer one holds at least this share of its occurrences.
 HELD_PERCENT = 50
-SLICE_BYTES = 1 << 22
 UNKNOWN = "und"
 
 BREAK = np.zeros(256, bool)
@@ -88,22 +87,57 @@ def _slots(names: np.ndarray, bits: int) -> np.ndarray:
     return ((names >> np.uint64(2)) % np.uint64(bits)).astype(np.int64)
 
 
+def _marked(table: np.ndarray, names: np.ndarray) -> np.ndarray:
+    slots = _slots(names, len(table) * 64)
+    return (table[slots >> 6] >> (slots & 63)) & 1 == 1
+
+
 def candidate_bits(documents: DataFrame, support: int, longest: int, bits: int = FILTER_BITS) -> np.ndarray:
-    """Bit table of the phrases of two or more words that reach their share of ``support`` in a shard."""
+    """Bit table of the phrases of two or more words that reach their share of ``support`` in a shard.
+
+    Shorter phrases come first: a longer one can only be frequent if both phrases are that it has with one word less.
+    """
+    table = np.zeros(bits // 64, np.int64)
+    for length in range(2, longest + 1):
+        table |= _frequent_in_a_shard(documents, -(-support // SHARDS), length, table)
+    return table
+
+
+def _frequent_in_a_shard(documents: DataFrame, least: int, length: int, shorter: np.ndarray) -> np.ndarray:
+    known = documents.sparkSession.sparkContext.broadcast(shorter)
+    bits = len(shorter) * 64
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in text_slices(batches, limit=SLICE_BYTES, rows=1 << 14):
+        for part in text_slices(batches, rows=1 << 14):
             phrases = Phrases(part)
-            shard = (mix(part.column("doc_id").to_numpy().astype(np.uint64) + _PLACES[0]) % np.uint64(SHARDS))[phrases.row]
-            found = [(names & ~np.uint64(3)) | shard[at] for at, names in map(phrases.hashes, range(2, longest + 1))]
-            keys, counts = np.unique(np.concatenate(found), return_counts=True)
+            at, names = phrases.hashes(length)
+            if length > 2:
+                frequent = np.zeros(len(phrases.words) + 1, bool)
+                begins, inner = phrases.hashes(length - 1)
+                frequent[begins] = _marked(known.value, inner)
+                kept = frequent[at] & frequent[at + 1]
+                at, names = at[kept], names[kept]
+            shard = mix(part.column("doc_id").to_numpy().astype(np.uint64) + _PLACES[0]) % np.uint64(SHARDS)
+            keys, counts = np.unique((names & ~np.uint64(3)) | shard[phrases.row[at]], return_counts=True)
             yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(counts, pa.int64())], names=["key", "n"])
 
-    in_shard = documents.mapInArrow(run, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
-    frequent = in_shard.where(F.col("n") >= -(-support // SHARDS))
-    slot = F.pmod(F.shiftrightunsigned("key", 2), F.lit(bits))
-    slots = frequent.select(slot.alias("slot"))
-    marked = slots.selectExpr("shiftright(slot, 6) AS place", "shiftleft(1L, int(slot & 63)) AS bit")
+    def frequent(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Places in the table of the sorted keys that come often enough; a key may go on in the next batch."""
+        last, total = None, 0
+        for batch in batches:
+            keys, counts = batch.column("key").to_numpy(), batch.column("n").to_numpy()
+            begins = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
+            keys, counts = keys[begins], np.add.reduceat(counts, begins)
+            if keys[0] == last:
+                counts[0] += total
+            # A key is given out again when it goes on: that only sets its bit twice.
+            last, total = keys[-1], counts[-1]
+            slots = _slots(keys[counts >= least].view(np.uint64), bits)
+            yield pa.RecordBatch.from_arrays([pa.array(slots)], names=["slot"])
+
+    # Nearly all keys are different, so they are sorted at once instead of being combined before the shuffle.
+    sorted_keys = documents.mapInArrow(run, "key long, n long").repartition("key").sortWithinPartitions("key")
+    marked = sorted_keys.mapInArrow(frequent, "slot long").selectExpr("shiftright(slot, 6) AS place", "shiftleft(1L, int(slot & 63)) AS bit")
     table = marked.groupBy("place").agg(F.bit_or("bit").alias("bits")).toArrow()
     out = np.zeros(bits // 64, np.int64)
     out[table["place"].to_numpy()] = table["bits"].to_numpy()
@@ -117,13 +151,12 @@ def phrase_counts(documents: DataFrame, support: int = SUPPORT, longest: int = L
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         marked = table.value
-        for part in text_slices(batches, limit=SLICE_BYTES, rows=1 << 14):
+        for part in text_slices(batches, rows=1 << 14):
             phrases = Phrases(part)
             for length in range(1, longest + 1):
                 at, names = phrases.hashes(length)
                 if length > 1:
-                    slots = _slots(names, len(marked) * 64)
-                    kept = (marked[slots >> 6] >> (slots & 63)) & 1 == 1
+                    kept = _marked(marked, names)
                     at, names = at[kept], names[kept]
                 yield phrases.counted(at, names, length)
 
