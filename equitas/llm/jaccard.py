@@ -3,16 +3,19 @@
 A document is the set of its distinct word n-grams, as 64-bit hashes in
 ascending order; that order is the global order of all n-grams.
 
-1. *Candidates.*  Two sets as similar as asked differ in at most ``d`` n-grams,
+1. *Sets that can have a partner.*  Most of a set's n-grams must occur in some
+   other set too, or no other one is similar enough.  In an ordinary corpus
+   that leaves few sets, and the steps below read only those.
+2. *Candidates.*  Two sets as similar as asked differ in at most ``d`` n-grams,
    so of more than ``d`` slices of the hash range one holds the same n-grams in
    both.  Sets that agree in a slice are candidates; chains of candidates form
    blocks.  No similar pair is spread over two blocks.
-2. *Trie join.*  The sets of a block go into a prefix tree.  Each set walks
+3. *Trie join.*  The sets of a block go into a prefix tree.  Each set walks
    the tree, rare n-grams first, so sets with a common beginning share the work
    of counting their overlap.  It leaves a subtree as soon as the remaining
    lengths cannot reach the similarity, or none below shares its beginning or
    is in another group.
-3. Links from all blocks are joined to groups.
+4. Links from all blocks are joined to groups.
 
 Copies with the same n-grams are linked to the smallest id among them, which
 alone takes part in the trie join, so no number of copies makes a task larger.
@@ -203,18 +206,89 @@ def trie_groups(sets: list[np.ndarray], percent: int) -> np.ndarray:
     return group
 
 
-def _sizes_and_candidates(documents: DataFrame, n: int, percent: int) -> DataFrame:
-    """Rows of ``doc_id`` with its ``size`` and the ``digest`` of its n-grams, or with the ``other`` document it agrees with in a slice.
+def _digest(grams: np.ndarray) -> bytes:
+    return blake2b(grams, digest_size=16).digest()
+
+
+def _sizes(documents: DataFrame, n: int) -> DataFrame:
+    """Rows of ``doc_id`` with the ``size`` of its set and the ``digest`` of its n-grams."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in text_slices(batches):
+            sets = gram_sets(part.column("text"), n)
+            columns = [part.column("doc_id"), pa.array([len(x) for x in sets], pa.int64()), pa.array(map(_digest, sets), pa.binary())]
+            yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "size", "digest"])
+
+    return documents.select("doc_id", "text").mapInArrow(run, "doc_id long, size long, digest binary")
+
+
+def own_grams(documents: DataFrame, n: int, share: float = 1.0) -> DataFrame:
+    """For each ``owner``, the first 8 bytes of a set's digest, how many n-grams no other set has (``own``).
+
+    Only n-grams in the first ``share`` of the hash range count.
+    """
+    end = np.uint64(min(int(share * 2**64), 2**64 - 1))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in text_slices(batches, rows=4096):
+            sets = gram_sets(part.column("text"), n)
+            names = np.array([int.from_bytes(_digest(x)[:8], "big", signed=True) for x in sets], np.int64)
+            first = [x[: np.searchsorted(x, end, "right")] for x in sets]
+            grams, owner = np.concatenate(first), np.repeat(names, [len(x) for x in first])
+            order = np.lexsort((owner, grams))
+            grams, owner = grams[order], owner[order]
+            # Whether an n-gram has several owners shows in the smallest and the largest of them.
+            changes = np.append(grams[1:] != grams[:-1], True)[: len(grams)]
+            ends = changes | np.append(True, changes[:-1])[: len(grams)]
+            yield pa.RecordBatch.from_arrays([pa.array(grams[ends].view(np.int64)), pa.array(owner[ends])], names=["gram", "owner"])
+
+    def single(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The owner of each n-gram that has one only; an n-gram may go on in the next batch."""
+        grams = owner = np.empty(0, np.int64)
+        for batch in batches:
+            grams = np.append(grams, batch.column("gram").to_numpy())
+            owner = np.append(owner, batch.column("owner").to_numpy())
+            begins = np.flatnonzero(np.append(True, grams[1:] != grams[:-1]))
+            ends = np.append(begins[1:], len(grams)) - 1
+            alone = owner[begins[:-1]][owner[begins[:-1]] == owner[ends[:-1]]]
+            names, counts = np.unique(alone, return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(names), pa.array(counts, pa.int64())], names=["owner", "own"])
+            open_run = [begins[-1], ends[-1]]
+            grams, owner = grams[open_run], owner[open_run]
+        if len(owner) and owner[0] == owner[1]:
+            yield pa.RecordBatch.from_arrays([pa.array(owner[:1]), pa.array([1], pa.int64())], names=["owner", "own"])
+
+    spread = documents.select("text").mapInArrow(run, "gram long, owner long").repartition("gram")
+    found = spread.sortWithinPartitions("gram", "owner").mapInArrow(single, "owner long, own long")
+    return found.groupBy("owner").agg(F.sum("own").alias("own"))
+
+
+def with_possible_partners(documents: DataFrame, sets: DataFrame, n: int, percent: int) -> DataFrame:
+    """The rows of ``documents`` that stand for one of ``sets`` and may have a similar partner, stored.
+
+    At most ``100 - percent`` percent of a set's n-grams can be its own.  A part
+    of the hash range shows that for most sets; those left are counted in full.
+    """
+    for share in (1.5 * (100 - percent) / 100, 1.0):
+        owner = F.conv(F.substring(F.hex("digest"), 1, 16), 16, -10).cast("long")
+        counted = sets.withColumn("owner", owner).join(own_grams(documents, n, share), "owner", "left")
+        allowed = F.col("size") * (100 - percent) >= 100 * F.coalesce("own", F.lit(0))
+        sets = counted.where(allowed).select("digest", "size", "first").checkpoint()
+        documents = documents.join(sets.select(F.col("first").alias("doc_id")).distinct(), "doc_id", "left_semi").checkpoint()
+    return documents
+
+
+def _candidates(documents: DataFrame, n: int, percent: int) -> DataFrame:
+    """Pairs ``a``, ``b`` of documents that agree in a slice.
 
     Of documents that agree within a slice of rows only the first asks the rest
     of the table; the others come with their link and spread by their own ids.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names = ["doc_id", "size", "key", "spread", "other"]
-        schema = pa.schema([*((name, pa.int64()) for name in names), ("digest", pa.binary())])
+        schema = pa.schema([(name, pa.int64()) for name in ("doc_id", "key", "spread", "other")])
 
-        def rows(**columns: np.ndarray | list[bytes]) -> pa.RecordBatch:
+        def rows(**columns: np.ndarray) -> pa.RecordBatch:
             length = len(columns["doc_id"])
             return pa.RecordBatch.from_arrays(
                 [pa.array(columns[x.name], x.type) if x.name in columns else pa.nulls(length, x.type) for x in schema], schema=schema
@@ -222,7 +296,6 @@ def _sizes_and_candidates(documents: DataFrame, n: int, percent: int) -> DataFra
 
         for part in text_slices(batches, limit=1 << 22, rows=4096):
             ids, sets = part.column("doc_id").to_numpy(), gram_sets(part.column("text"), n)
-            yield rows(doc_id=ids, spread=ids, size=np.array([len(x) for x in sets], np.int64), digest=[blake2b(x, digest_size=16).digest() for x in sets])
             filled = [i for i, x in enumerate(sets) if len(x)]
             if not filled:
                 continue
@@ -237,19 +310,15 @@ def _sizes_and_candidates(documents: DataFrame, n: int, percent: int) -> DataFra
             links = np.unique(np.stack([whose[~first], leader[~first]]), axis=1)
             yield rows(doc_id=links[0], spread=links[0], other=links[1])
 
-    found = documents.select("doc_id", "text").mapInArrow(run, "doc_id long, size long, key long, spread long, other long, digest binary")
+    found = documents.select("doc_id", "text").mapInArrow(run, "doc_id long, key long, spread long, other long")
     same_key = Window.partitionBy("key", "spread").orderBy("doc_id")
     other = F.when(F.col("key").isNotNull(), F.first("doc_id").over(same_key)).otherwise(F.col("other"))
-    return found.select("doc_id", "size", "digest", other.alias("other")).where("size is not null or doc_id != other")
+    return found.select(F.col("doc_id").alias("a"), other.alias("b")).where("a != b")
 
 
-def _block_links(documents: DataFrame, blocks: DataFrame, firsts: DataFrame, n: int, percent: int) -> DataFrame:
-    """Links ``a``, ``b`` from the trie join of each block; ``blocks`` has ``node`` and ``component``.
-
-    Only the documents in ``firsts`` (``node``) are joined, one for each distinct set.
-    """
+def _block_links(documents: DataFrame, blocks: DataFrame, n: int, percent: int) -> DataFrame:
+    """Links ``a``, ``b`` from the trie join of each block; ``blocks`` has ``node`` and ``component``."""
     members = blocks.unionByName(blocks.select(F.col("component").alias("node"), "component").distinct())
-    members = members.join(firsts, "node", "left_semi")
     parts = members.groupBy("component").agg(F.count("*").alias("sets")).where("sets > 1")
     parts = parts.select("component", F.ceil(F.col("sets") / PART_SETS).cast("int").alias("parts"))
     members = members.join(parts, "component").select(F.col("node").alias("doc_id"), "component", "parts")
@@ -296,14 +365,14 @@ def similar_groups(documents: DataFrame, n: int = 5, percent: int = 80) -> DataF
     the same id are one node of the graph and come out once.
     """
     checkpoint_dir(documents.sparkSession)
-    rows = _sizes_and_candidates(documents, n, percent).checkpoint()
-    candidates = rows.where("size is null").select(F.col("doc_id").alias("a"), F.col("other").alias("b"))
-    sets = rows.where("size > 0").groupBy("digest").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).checkpoint()
-    copies = rows.where("size > 0").join(sets.where("first < last"), "digest").select(F.col("doc_id").alias("a"), F.col("first").alias("b"))
-    firsts = sets.select(F.col("first").alias("node")).distinct()
-    links = _block_links(documents, connected_components(candidates), firsts, n, percent)
+    rows = _sizes(documents, n).checkpoint()
+    filled = rows.where("size > 0")
+    sets = filled.groupBy("digest").agg(F.max("size").alias("size"), F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).checkpoint()
+    copies = filled.join(sets.where("first < last"), "digest").select(F.col("doc_id").alias("a"), F.col("first").alias("b"))
+    likely = with_possible_partners(documents.select("doc_id", "text"), sets, n, percent)
+    links = _block_links(likely, connected_components(_candidates(likely, n, percent)), n, percent)
     groups = connected_components(links.unionByName(copies))
-    sizes = rows.where("size is not null").groupBy("doc_id").agg(F.max("size").alias("n_shingles"))
+    sizes = rows.groupBy("doc_id").agg(F.max("size").alias("n_shingles"))
     joined = sizes.join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left")
     return joined.select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"))
 

@@ -195,3 +195,16 @@ def test_pipeline_stages_keep_the_columns(spark, rows):
         assert out.columns == docs.columns
         docs = out.checkpoint()
     assert corpus_pipeline.STAGES[-1][1](spark, docs, "").where("not exact").count() == 0
+
+
+def test_only_sets_that_can_have_a_partner_are_compared(spark):
+    draw = random.Random(11)
+    words = [f"w{i}" for i in range(5000)]
+    shared = draw.choices(words, k=60)  # a passage that many unrelated texts hold
+    rows = [(i, " ".join(draw.choices(words, k=90) + shared)) for i in range(200)]
+    rows += [(1000 + i, rows[i][1] + " end") for i in range(3)]
+    docs = documents(spark, rows)
+    sets = jaccard._sizes(docs, 5).selectExpr("digest", "size", "doc_id AS first").checkpoint()
+    likely = jaccard.with_possible_partners(docs, sets, 5, 80)
+    assert {row.doc_id for row in likely.collect()} == {0, 1, 2, 1000, 1001, 1002}
+    assert {x.doc_id for x in jaccard.similar_groups(docs).collect() if x.doc_id != x.component_id} == {1000, 1001, 1002}
