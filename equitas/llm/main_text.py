@@ -2,7 +2,8 @@
 
 Paragraphs earn points for their length and their commas and pass them to
 their ancestors; an element's points shrink with the share of its text that is
-links.  What lies around the best container is kept too, be it short or long,
+links.  If the page marks articles, the one with the best container is the text.
+Otherwise what lies around the best container is kept too, be it short or long,
 except for parts that are mostly links.  Menus, headers, footers, sidebars, notices, adverts, forms,
 scripts, styles and reader comments are left out before scoring.
 
@@ -46,18 +47,30 @@ CLOSES = {
 }
 PARAGRAPHS = frozenset("p pre blockquote li dd td h1 h2 h3 h4 h5 h6 #block".split())
 
-#: Words in class, id and role that name parts around an article.
-ASIDE_WORDS = re.compile(
-    r"(?:^|[\s_-])(?:ads?|adverts?|advertisements?|advertising|banner|breadcrumbs?|combx|comments?|commentlist|complementary|"
-    r"consent|contentinfo|cookies?|disqus|footer|gdpr|header|masthead|menu|modal|nav|navbar|navigation|newsletter|notices?|"
-    r"pager|pagination|popup|promo|promoted|related|replies|respond|search|share|sharing|shoutbox|sidebar|signup|skip|social|"
-    r"sponsor|sponsored|subscribe|toolbar|widget)(?:$|[\s_-])",
-    re.IGNORECASE,
+#: Words that name a part around an article in its class, id or role.
+ASIDE_WORDS = frozenset(
+    "menu nav navbar navigation breadcrumb breadcrumbs pagination "  # menus
+    "header banner footer contentinfo sidebar complementary related "  # headers, footers and sidebars
+    "notice notices cookie cookies consent popup modal "  # notices
+    "ad ads advert adverts advertisement promo sponsored "  # adverts
+    "search newsletter subscribe signup share social "  # forms and buttons
+    "comment comments replies".split()  # reader comments
 )
+#: Before such a word these say what an element has around it, not what it is: ``with-sidebar``.
+HAVING = frozenset("with without has have no show hide".split())
 KEPT = frozenset({"html", "body", "article", "main"})
 HEADLINES = frozenset("h1 h2 h3 h4 h5 h6".split())
 
 
+def names_aside(value: str) -> bool:
+    """Whether a class, id or role names a part around the article."""
+    for name in value.lower().split():
+        words = re.split("[_-]+", name)
+        if not HAVING.intersection(words) and ASIDE_WORDS.intersection(words):
+            return True
+    return False
+
+
 class Element:
     """An element with its children in order: texts and elements."""
 
@@ -80,6 +93,12 @@ class TreeBuilder(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.root = self.at = Element("#root", None)
 
+    def parse_html_declaration(self, i: int) -> int:
+        """Skip marked sections such as ``<![endif]>`` up to the next ``>``, as browsers do."""
+        if not self.rawdata.startswith("<![", i):
+            return super().parse_html_declaration(i)
+        return self.rawdata.find(">", i) + 1 or len(self.rawdata)
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in BLOCKS:
             self._close({"p"}, BLOCKS - {"p"})
@@ -88,7 +107,7 @@ class TreeBuilder(HTMLParser):
         dropped = tag in DROPPED or tag == "header" and not self._inside("article")
         if not dropped and tag not in KEPT:
             dropped = any(
-                value and (name in ("class", "id", "role") and ASIDE_WORDS.search(value) or name == "aria-hidden" and value == "true")
+                value and (name in ("class", "id", "role") and names_aside(value) or name == "aria-hidden" and value == "true")
                 or name == "hidden"
                 for name, value in attrs
             )
@@ -220,20 +239,50 @@ def main_text(html: str | None) -> str:
     builder.feed(html)
     builder.close()
     elements = score(builder.root)
+    articles = [element for element in elements if element.tag == "article" and element.size]
+    if not articles:
+        hidden = hidden_article(builder.root)
+        if hidden is not None:
+            return article_text(hidden)
+    if articles:
+        best = max((x for article in articles for x, text in walk(article) if text is None), key=lambda element: element.points)
+        while best.tag != "article" and best.parent is not None:
+            best = best.parent
+        return article_text(best)
     best = max(elements, key=lambda element: element.points)
     if not best.points:
         return "\n".join(text_blocks(builder.root))
-    # An article that is cut into sections is one container.
     at: Element | None = best
     while at is not None:
-        if at.tag in ("article", "main"):
+        if at.tag == "main":
             best = at
-            if at.tag == "article":
-                break
         at = at.parent
     return "\n".join(text_blocks(without_link_lists(best)))
 
 
+def article_text(article: Element) -> str:
+    """The text of an article without those inside it, which are comments on it or teasers."""
+    for element, _ in walk(article):
+        for child in element.children:
+            if isinstance(child, Element) and child.tag == "article":
+                child.dropped = True
+    return "\n".join(text_blocks(article))
+
+
+def hidden_article(root: Element) -> Element | None:
+    """The largest article inside left-out parts, if it is longer than all the text outside them."""
+    found, most, stack = None, root.size, [root]
+    while stack:
+        element = stack.pop()
+        if element.tag == "article":
+            size = sum(len(text.strip()) for _, text in walk(element) if text)
+            if size > most:
+                found, most = element, size
+        elif element.tag not in DROPPED:
+            stack.extend(x for x in element.children if isinstance(x, Element))
+    return found
+
+
 def extract_main_text(df: DataFrame, html: str = "html", text: str = "text") -> DataFrame:
     """``df`` with the column ``html`` replaced by the main ``text`` of each page."""
     rest = df.drop(text) if text != html else df

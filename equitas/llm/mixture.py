@@ -68,10 +68,13 @@ def share_among_siblings(nodes: DataFrame, parent: list[str]) -> DataFrame:
 def allot(leaves: DataFrame, budget: Column, weights: Mapping[tuple[str, ...], float], max_epochs: int = MAX_EPOCHS) -> DataFrame:
     """``leaves`` (the level columns and ``tokens``) with the token ``budget`` of each.
 
-    ``budget`` may aggregate over all leaves.
+    ``budget`` may aggregate over all leaves.  What lies under a node of weight
+    0 has no room, so that nothing is kept for it further up.
     """
-    leaves = leaves.withColumn("room", (F.col("tokens") * max_epochs).cast("double"))
     given = leaves.agg(budget.cast("double").alias("budget"))
+    for depth in range(1, len(LEVELS) + 1):
+        leaves = leaves.where(_weight(list(LEVELS[:depth]), weights) > 0)
+    leaves = leaves.withColumn("room", (F.col("tokens") * max_epochs).cast("double"))
     above: list[str] = []
     for depth in range(1, len(LEVELS) + 1):
         path = list(LEVELS[:depth])
@@ -115,8 +118,9 @@ def plan_mixture(
     open_ = slices.where("before <= rest").groupBy(*LEVELS)
     ends = open_.agg(F.max_by("before", "slice").alias("before"), F.max("slice").alias("slice")).checkpoint()
     order = Window.partitionBy(*LEVELS).orderBy("place", "doc_id")
+    # Dealt by slice as well: otherwise the join would gather each source's documents where its end was computed.
     fitting = (
-        placed.join(ends, [*LEVELS, "slice"])
+        placed.join(ends.repartition(*LEVELS, "slice"), [*LEVELS, "slice"])
         .withColumn("until", F.col("before") + F.sum("tokens").over(order))
         .where(F.col("until") <= F.col("rest"))
     )

@@ -25,7 +25,7 @@ from equitas.sources.sinks import checkpoint_dir
 #: Signs of quotation at the start of a line.
 QUOTE = r"^[ \t]*>[> \t]*"
 #: A line that only says whose words follow.
-ATTRIBUTION = r".{0,200}\b(?:wrote|schrieb|escribió|a écrit)[ \t]*:[ \t]*"
+ATTRIBUTION = r".*\b(?:wrote|schrieb|escribió|a écrit)[ \t]*:[ \t]*"
 #: Turns of a conversation that are searched together.
 STRETCH = 1000
 #: Stands for a removed line; Unicode keeps this code out of texts.

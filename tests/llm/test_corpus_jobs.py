@@ -141,6 +141,20 @@ def test_mixture_shares_and_shortages(spark):
     assert {d: t for d, t in mixture.take_copies(sized, short).groupBy("domain").agg(F.sum(F.col("copies") * 10)).collect()}["books"] == 2000
 
 
+def test_mixture_gives_what_weight_zero_leaves_to_others(spark):
+    rows = [(i, "crawl" if i % 2 else "books", "en" if i % 4 < 2 else "de", "s", 10) for i in range(400)]
+    sized = spark.createDataFrame(rows, "doc_id long, domain string, language string, source string, tokens long")
+    plan = mixture.plan_mixture(sized, F.lit(3000), {("crawl", "de"): 0.0}, max_epochs=1)
+    taken = mixture.take_copies(sized, plan).groupBy("domain", "language").agg(F.sum(F.col("copies") * 10)).collect()
+    assert {(domain, language): tokens for domain, language, tokens in taken} == {("crawl", "en"): 1000, ("books", "en"): 1000, ("books", "de"): 1000}
+
+
+def test_long_attributions_go_with_their_quotation(spark):
+    rows = [(1, 0, "user", "How do I sort a list?"), (1, 1, "user", "On Monday, " + "long name " * 60 + "wrote:\n> How do I sort a list?\nCall sorted.")]
+    found = quotations.link_quotations(spark.createDataFrame(rows, "conv_id long, turn int, role string, text string"))
+    assert [row.content for row in found.orderBy("turn").collect()] == ["How do I sort a list?", "Call sorted."]
+
+
 def test_quotation_linking(spark):
     rows = [
         (1, 0, "user", "How do I sort a list?\nIt is long."),

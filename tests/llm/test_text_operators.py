@@ -99,6 +99,32 @@ def test_main_text_without_an_article_element():
     assert found[:3] == ["Headline", "By me", "Bare text"] and found[-3:] == ["Short.", "Short section.", "The end."] and len(found) == 26
 
 
+def test_main_text_with_broken_markup():
+    """Marked sections that no browser shows, some of them malformed."""
+    assert main_text.main_text("<p>a</p><![foo[bar]]><p>b</p><![ x ]><p>c</p>") == "a\nb\nc"
+    assert main_text.main_text("<p>a</p><![endif]--><p>b</p><![CDATA[x]]><![if !IE]>c<![endif]>") == "a\nb\nc"
+    assert main_text.main_text("<p>a</p><![never closed") == "a"
+
+
+@pytest.mark.parametrize("name", ["content with-sidebar", "site has-header", "sidebar-left", "header"])
+def test_main_text_keeps_an_article_in_any_wrapper(name):
+    body = "<p>First, of all.</p><p>Second</p>"
+    assert main_text.main_text(f'<div class="{name}"><nav>Menu</nav><article>{body}</article></div>') == "First, of all.\nSecond"
+
+
+def test_main_text_of_an_article_alone():
+    around = "<div>Words, many words, around, the article, that go on and on</div>"
+    teaser = '<div class="related"><article><p>Read this, too</p></article></div>'
+    page = f"<body>{around}<article><h1>Title</h1><p>Text, short.</p><article><p>Nice!</p></article></article>{around}{teaser}</body>"
+    assert main_text.main_text(page) == "Title\nText, short."
+
+
+def test_main_text_keeps_other_columns(spark):
+    pages = spark.createDataFrame([(1, "<p>a", "x", 7), (2, None, None, None)], "page_id long, html string, text string, n_chars int")
+    assert [tuple(row) for row in main_text.extract_main_text(pages).orderBy("page_id").collect()] == [(1, 7, "a"), (2, None, "")]
+    assert main_text.extract_main_text(pages.limit(0)).collect() == []
+
+
 def test_main_text_of_articles(spark, sf001):
     pages = spark.read.parquet(f"{sf001}/pages.parquet")
     texts_ = main_text.page_texts(spark, sf001)
