@@ -142,14 +142,3 @@ def macd(bars: DataFrame) -> DataFrame:
 
 def williams_r(bars: DataFrame) -> DataFrame:
     return bars.select("symbol", "date", willr_expr().alias("willr"))
-
-
-def among_newest_present(col: str, n: int) -> Column:
-    """Per-row: whether the row's ``col`` is among the symbol's newest ``n`` non-missing values.
-
-    Uses a running count and the per-symbol total over the same partitioning
-    and order as the other windows, so it needs no second sort.
-    """
-    running = F.count(col).over(in_date_order().rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    total = F.count(col).over(Window.partitionBy("symbol"))
-    return F.col(col).isNotNull() & (running > total - n)

@@ -194,8 +194,7 @@ def report_facts(range_indicators: DataFrame, n: int = config.RECENT_BARS) -> Da
     """Per symbol: the period summary, the newest indicator values and the recent-bars JSON, in one pass.
 
     ``range_indicators`` is the indicators table of the report range with
-    ``recency`` and ``in_ma20`` (the row's close is among the newest 20 present
-    closes).  One aggregation per symbol, after a shuffle of the range rows only.
+    ``recency``.  One aggregation per symbol, after a shuffle of the range rows only.
     """
     newest_row = F.col("recency") == 1
 
@@ -208,8 +207,7 @@ def report_facts(range_indicators: DataFrame, n: int = config.RECENT_BARS) -> Da
         F.min_by("close", "date").alias("start_close"),
         F.max_by("close", "date").alias("end_close"),
         F.count(F.lit(1)).alias("bars"),
-        F.avg(F.when(F.col("in_ma20"), F.col("close"))).alias("ma20"),
-        *[at_newest(c) for c in ("rsi", "k", "d", "macd", "macd_signal", "willr")],
+        *[at_newest(c) for c in ("ma20", "rsi", "k", "d", "macd", "macd_signal", "willr")],
         json_array(F.col("recency") <= n).alias("bars_json"),
     )
     change = F.col("end_close") - F.col("start_close")

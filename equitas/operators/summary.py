@@ -9,7 +9,7 @@ from equitas import config
 from equitas.functions.labels import rsi_status
 from equitas.functions.numeric import ratio, strip_space
 from equitas.operators.bars import price_changes
-from equitas.operators.indicators import among_newest_present, rsi_expr
+from equitas.operators.indicators import moving_average, rsi_expr
 
 
 def move_columns(df: DataFrame) -> DataFrame:
@@ -28,11 +28,12 @@ def period_summary(
     """One row per symbol with bars in the range: its move, average and RSI at the end.
 
     The bars given are taken alone, so the RSI warms up from the range start.
-    ``ma20`` is the mean of the newest ``ma_rows`` present closes.  One window
-    pass (partitioned by symbol, ordered by date) and one aggregation.
+    ``ma20`` is the mean of the closes present among the newest ``ma_rows`` rows,
+    as in the indicators table.  One window pass (partitioned by symbol, ordered
+    by date) and one aggregation.
     """
     flagged = price_changes(range_bars).withColumns(
-        {"rsi": rsi_expr(rsi_period), "in_ma": among_newest_present("close", ma_rows)}
+        {"rsi": rsi_expr(rsi_period), "ma": moving_average(ma_rows)}
     )
     summary = flagged.groupBy("symbol").agg(
         F.min("date").alias("first_date"),
@@ -40,7 +41,7 @@ def period_summary(
         F.min_by("close", "date").alias("start_close"),
         F.max_by("close", "date").alias("end_close"),
         F.count(F.lit(1)).alias("bars"),
-        F.avg(F.when(F.col("in_ma"), F.col("close"))).alias("ma20"),
+        F.max_by("ma", "date").alias("ma20"),
         F.max_by("rsi", "date").alias("rsi"),
     )
     return move_columns(summary).select(

@@ -12,7 +12,7 @@ from equitas.operators import fundamentals as fund
 from equitas.operators import reports as rep
 from equitas.operators import revenue as rev
 from equitas.operators.bars import lookback_range, number_rows
-from equitas.operators.indicators import among_newest_present, indicators_with_recency
+from equitas.operators.indicators import indicators_with_recency
 from equitas.operators.summary import period_summary
 from equitas.plans.common import bars, indicators, recent_indicators
 from equitas.plans.fundamental import financial_ratios_job, income_rows, revenue_rows, score_and_ratios
@@ -92,9 +92,7 @@ def report_prompts_job(
     screen does, so their warm-up starts at the range start.
     """
     start, end = lookback_range(as_of, days)
-    range_indicators = indicators_with_recency(
-        bars(spark, data_dir, start, end), extra={"in_ma20": among_newest_present("close", 20)}
-    )
+    range_indicators = indicators_with_recency(bars(spark, data_dir, start, end))
     score, ratios = score_and_ratios(spark, data_dir)
     revenue = rev.newest_growth(rev.revenue_growth(revenue_rows(spark, data_dir)))
     return rep.report_prompts(rep.report_facts(range_indicators), rep.fundamentals_digest(score, ratios), revenue)

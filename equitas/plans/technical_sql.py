@@ -104,13 +104,13 @@ ch AS (SELECT symbol, date, close, close - lag(close) OVER w AS change, row_numb
 gl AS (SELECT *, CASE WHEN change > 0 THEN change ELSE 0e0 END AS gain,
                  CASE WHEN change < 0 THEN -change ELSE 0e0 END AS loss FROM ch),
 av AS (SELECT *, avg(gain) OVER w14 AS g, avg(loss) OVER w14 AS l,
-              count(close) OVER (PARTITION BY symbol ORDER BY date DESC ROWS UNBOUNDED PRECEDING) AS nn_back
+              avg(close) OVER (PARTITION BY symbol ORDER BY date ROWS BETWEEN 19 PRECEDING AND CURRENT ROW) AS ma
        FROM gl WINDOW w14 AS (PARTITION BY symbol ORDER BY date ROWS BETWEEN 13 PRECEDING AND CURRENT ROW)),
 r AS (SELECT *, CASE WHEN pos < 14 THEN NULL WHEN l = 0 THEN CASE WHEN g > 0 THEN 100e0 END
                      ELSE 100e0 - 100e0 / (1e0 + g / l) END AS rsi FROM av),
 s AS (SELECT symbol, min(date) AS first_date, max(date) AS last_date,
              arg_min_null(close, date) AS start_close, arg_max_null(close, date) AS end_close,
-             count(*) AS bars, avg(CASE WHEN close IS NOT NULL AND nn_back <= 20 THEN close END) AS ma20,
+             count(*) AS bars, arg_max_null(ma, date) AS ma20,
              arg_max_null(rsi, date) AS rsi
       FROM r GROUP BY symbol)
 SELECT symbol, first_date, last_date, start_close, end_close, end_close - start_close AS change,

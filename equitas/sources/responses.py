@@ -23,6 +23,10 @@ from equitas.operators.revenue import month_start
 TAIWAN_DATASETS = ("tw_price", "tw_income", "tw_balance", "tw_month_revenue")
 US_PRICE = "us_price"
 
+REPEATED_KEYS_CONF = "spark.sql.variant.allowDuplicateKeys"
+#: The item that is put after each body when it is parsed.
+AFTER_BODY = "end of the response body"
+
 # Declared record schemas, field names as the feeds send them.  Each record is
 # read field by field against these types, so a field that does not fit its
 # type becomes NULL alone instead of voiding the whole response.
@@ -79,20 +83,23 @@ def _typed(record: Column, schema: T.StructType) -> dict[str, Column]:
 def _parsed(responses: DataFrame) -> DataFrame:
     """Add ``doc`` (the body as VARIANT, NULL if not JSON) and ``lead`` (first non-blank character).
 
-    The parser ignores what follows a complete value.  Inside an array and
-    inside an object nothing may follow, so a body that parses in both is valid
-    as a whole.  Both results pass through ``inline``, which keeps them as
-    columns: later steps read them instead of parsing again.
+    The parser ignores what follows a complete value.  Each body is therefore
+    parsed as the first of two items of an array: whatever follows the value in
+    the body either breaks the array or keeps the second item from its place.
+    Of a key that comes twice in an object the last value counts, which the
+    session has to allow.  The result passes through ``inline``, which keeps it
+    as a column: later steps read it instead of parsing again.
     """
+    responses.sparkSession.conf.set(REPEATED_KEYS_CONF, True)
     body = F.col("body")
     parsed = F.struct(
-        F.try_parse_json(F.concat(F.lit('{"body":'), body, F.lit("}"))).alias("_object"),
-        F.try_parse_json(F.concat(F.lit("["), body, F.lit("]"))).isNotNull().alias("_whole"),
+        F.try_parse_json(F.concat(F.lit("["), body, F.lit(f',"{AFTER_BODY}"]'))).alias("_items"),
         F.regexp_extract(body, r"^[ \t\r\n]*(.)", 1).alias("lead"),
     )
-    doc = F.when(F.col("_whole"), F.try_variant_get("_object", "$.body", "variant"))
+    whole = F.try_variant_get("_items", "$[1]", "string") == AFTER_BODY
+    doc = F.when(whole, F.try_variant_get("_items", "$[0]", "variant"))
     kept = [name for name in responses.columns if name != "body"]
-    return responses.select(*kept, F.inline(F.array(parsed))).withColumn("doc", doc).drop("_object", "_whole")
+    return responses.select(*kept, F.inline(F.array(parsed))).withColumn("doc", doc).drop("_items")
 
 
 def _records(doc: Column, taiwan: bool) -> Column:

@@ -13,6 +13,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from equitas.functions.numeric import nan_to_null
 from equitas.operators.bars import parse_feed_date
 from equitas.sources.sinks import table_location
 from equitas.sources.tables import STOCK_PRICES, table_path
@@ -28,10 +29,10 @@ def latest_fetches(prices: DataFrame) -> DataFrame:
     parsed = prices.select(
         F.col("stock_id").alias("symbol"),
         parse_feed_date(F.col("date")).alias("date"),
-        F.col("open").cast("double").alias("open"),
-        F.col("max").cast("double").alias("high"),
-        F.col("min").cast("double").alias("low"),
-        F.col("close").cast("double").alias("close"),
+        nan_to_null(F.col("open").cast("double")).alias("open"),
+        nan_to_null(F.col("max").cast("double")).alias("high"),
+        nan_to_null(F.col("min").cast("double")).alias("low"),
+        nan_to_null(F.col("close").cast("double")).alias("close"),
         F.col("Trading_Volume").cast("bigint").alias("volume"),
         "fetched_at",
     ).where(F.col("date").isNotNull())

@@ -40,8 +40,8 @@ def read_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
 
 
 def append_rows(rows: DataFrame, path: str, partition_cols: tuple[str, ...]) -> None:
-    """Add ``rows`` to the table at ``path``, one file for each partition they touch."""
-    rows.repartition(*partition_cols).write.mode("append").partitionBy(*partition_cols).parquet(path)
+    """Add ``rows`` to the table at ``path``: one file for each partition they touch, more where a partition is large."""
+    rows.hint("rebalance", *partition_cols).write.mode("append").partitionBy(*partition_cols).parquet(path)
 
 
 def compact(table: DataFrame, target: str, partition_cols: tuple[str, ...], key_cols: tuple[str, ...] = ("symbol",)) -> None:

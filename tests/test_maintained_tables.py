@@ -10,6 +10,7 @@ import os
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from equitas.operators.bars import normalize_bars
@@ -155,6 +156,55 @@ def _files(folder):
     return {os.path.join(top, name) for top, _, names in os.walk(folder) for name in names if name.endswith(".parquet")}
 
 
+def test_later_bars_need_no_earlier_ones(spark, sf0001, tmp_path):
+    bars = normalize_bars(read_table(spark, sf0001, "stock_prices")).cache()
+    table = str(tmp_path / "indicators")
+    unread = bars.where(F.raise_error(F.lit("the history was read")).isNull())
+    cuts = ["2020-01-01", "2020-01-20", "2026-06-01", "2026-12-29", "2027-01-01"]
+    for start, end in zip(cuts[:-1], cuts[1:]):
+        indicators_refresh.extend_indicators(bars.where(f"date >= '{start}' AND date < '{end}'"), table, unread)
+    expected = technical_indicators(bars).toPandas()
+    assert_same_rows(indicators_refresh.read_indicators(spark, table), expected, ["symbol", "date"])
+    # The state says the same as one made at once, so a refresh finds nothing to do.
+    files = _files(table)
+    indicators_refresh.refresh_indicators(bars, table)
+    assert files == _files(table)
+
+    # A changed old bar recomputes its symbol from the history.
+    symbol, day = bars.where("close > 0").agg(F.min(F.struct("symbol", "date"))).first()[0]
+    old = (F.col("symbol") == symbol) & (F.col("date") == F.lit(day))
+    revised = bars.withColumn("close", F.when(old, F.col("close") + 1).otherwise(F.col("close")))
+    indicators_refresh.extend_indicators(revised.where(old), table, revised)
+    expected = technical_indicators(revised).toPandas()
+    assert_same_rows(indicators_refresh.read_indicators(spark, table), expected, ["symbol", "date"])
+
+    smaller = str(tmp_path / "compacted")
+    indicators_refresh.compact_indicators(spark, table, smaller)
+    assert spark.read.parquet(smaller).count() == len(expected)
+    indicators_refresh.refresh_indicators(bars, smaller)
+    assert_same_rows(indicators_refresh.read_indicators(spark, smaller), technical_indicators(bars).toPandas(), ["symbol", "date"])
+    bars.unpersist()
+
+
+def test_a_refresh_that_stopped_is_done_again(spark, sf0001, tmp_path, monkeypatch):
+    bars = normalize_bars(read_table(spark, sf0001, "stock_prices")).cache()
+    table = str(tmp_path / "indicators")
+    indicators_refresh.refresh_indicators(bars.where("date < '2026-01-01'"), table)
+    with monkeypatch.context() as patch:
+        append = indicators_refresh.append_rows
+
+        def stops(*args):
+            append(*args)
+            raise RuntimeError("stopped")
+
+        patch.setattr(indicators_refresh, "append_rows", stops)
+        with pytest.raises(RuntimeError):
+            indicators_refresh.refresh_indicators(bars.withColumn("volume", F.lit(1)), table)
+    indicators_refresh.refresh_indicators(bars, table)
+    assert_same_rows(indicators_refresh.read_indicators(spark, table), technical_indicators(bars).toPandas(), ["symbol", "date"])
+    bars.unpersist()
+
+
 def test_refresh_follows_bars_that_vanish_and_keeps_files(spark, sf0001, tmp_path):
     bars = normalize_bars(read_table(spark, sf0001, "stock_prices")).cache()
     table = str(tmp_path / "indicators")

@@ -117,14 +117,28 @@ def test_cut_off_bodies_are_unparsable(spark, data_root):
 def test_trailing_text_makes_a_body_unparsable(spark):
     """Made-up bodies: complete values with something after them are not valid JSON."""
     bar = '{"date":"2024-01-02","close":1.5}'
-    bodies = [f'{{"data":[{bar}]}}', f'{{"data":[{bar}]}} <html>', f'{{"data":[{bar}]}}]', f'{{"data":[{bar}]}},{{"x":1', "", "1},{"]
+    bodies = [f'{{"data":[{bar}]}}', f'{{"data":[{bar}]}} <html>', f'{{"data":[{bar}]}}]', f'{{"data":[{bar}]}},{{"x":1', "", "1},{", "1,2", f'{{"data":[{bar}]}}] ["x"']
     rows = [(i, "2330", "tw_price", None, body) for i, body in enumerate(bodies)]
     sent = spark.createDataFrame(rows, "response_id long, symbol string, dataset string, requested_at timestamp, body string")
     rejected = {row.response_id: row.reason for row in resp.payload_rejects(sent).collect()}
     assert rejected == {i: "unparsable" for i in range(1, len(bodies))}
     assert [row.response_id for row in resp.ingest_prices_envelope(sent).collect()] == [0]
     plan = resp.ingest_prices_envelope(sent)._jdf.queryExecution().optimizedPlan().toString()
-    assert plan.lower().count("parse_json") + plan.count("tryParseJson") <= 2
+    assert plan.lower().count("parse_json") + plan.count("tryParseJson") + plan.count("parseJson") == 1
+
+
+def test_the_last_value_of_a_repeated_key_counts(spark):
+    """Made-up bodies with a key twice in one object, which is valid JSON."""
+    bodies = [
+        (1, "2330", "tw_price", '{"msg":"a","msg":"b","data":[{"date":"2024-01-02","close":1,"close":2.5}]}'),
+        (2, "aapl", "us_price", '[{"date":"2024-01-02","close":1,"date":"2024-01-03"}]'),
+        (3, "2330", "tw_price", '{"data":[{"date":"2024-01-02"}],"data":[]}'),
+    ]
+    rows = [(*head, dt.datetime(2024, 1, 1), body) for *head, body in bodies]
+    sent = spark.createDataFrame(rows, "response_id long, symbol string, dataset string, requested_at timestamp, body string")
+    assert [(r.response_id, r.reason) for r in resp.payload_rejects(sent).collect()] == [(3, "empty")]
+    assert [(r.date, r.close) for r in resp.ingest_prices_envelope(sent).collect()] == [(dt.date(2024, 1, 2), 2.5)]
+    assert [(r.date, r.close) for r in resp.ingest_prices_array(sent).collect()] == [(dt.date(2024, 1, 3), 1.0)]
 
 
 def test_csv_keeps_blanks_at_the_ends(spark, tmp_path):
