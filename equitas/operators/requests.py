@@ -1,10 +1,10 @@
 """Analysis requests: validation, and technical summaries over each request's own range.
 
 Many requests may ask for the same symbol (a popular one draws a large share).
-Identical (symbol, range, period) requests are answered once.  Each distinct
-range is matched to bars by an equi-join on (symbol, date) over the days of
-the range clamped to the symbol's history, so a popular symbol's work is
-spread over as many tasks as it has dates instead of landing in one.
+Identical (symbol, range, period) requests are answered once.  Running sums over
+each symbol's bars answer a range from its ends, however long it is.  The ends
+are looked up by symbol and day, so a popular symbol's requests are spread over
+as many tasks as they have dates instead of landing in one.
 """
 
 from __future__ import annotations
@@ -16,7 +16,8 @@ from equitas import config
 from equitas.functions.labels import rsi_status, rsi_zone
 from equitas.functions.numeric import ratio, strip_space
 from equitas.functions.text import clean_symbol
-from equitas.operators.bars import parse_feed_date
+from equitas.operators.bars import in_date_order, parse_feed_date, price_changes
+from equitas.operators.indicators import moving_average
 from equitas.operators.summary import move_columns
 
 REQUEST_KEY = ("symbol", "range_start", "range_end", "rsi_period")
@@ -67,51 +68,77 @@ def request_ranges(valid: DataFrame) -> DataFrame:
     return valid.withColumns({"range_start": start, "range_end": end})
 
 
-def _range_facts(keys: DataFrame, bars: DataFrame) -> DataFrame:
-    """Move, averages and mean gain and loss of each distinct (symbol, range, RSI period) over that range's bars alone.
+def running_sums(bars: DataFrame, averages: tuple[int, ...] = ()) -> DataFrame:
+    """The table that request ranges are answered from: each bar with its number ``pos`` in the symbol's history, and sums and counts up to it.
 
-    ``keys`` has the ``REQUEST_KEY`` columns with upper-cased symbols.  The RSI
-    uses the key's own period, so it is taken on the last bar from the newest
-    ``period`` gains and losses, which needs no frame of variable length.
+    ``until`` is the last day before the next bar; ``averages`` adds moving averages of so many rows.
     """
-    upper_bars = bars.withColumn("symbol", F.upper("symbol"))
-    bounds = upper_bars.groupBy("symbol").agg(F.min("date").alias("_first"), F.max("date").alias("_last"))
-    clamped = keys.join(bounds, "symbol", "inner").select(
-        *REQUEST_KEY,
-        F.greatest("range_start", "_first").alias("_lo"),
-        F.least("range_end", "_last").alias("_hi"),
-    )
-    # The join gathers a popular symbol's ranges; they are dealt out again before each becomes many days.
-    days = clamped.where(F.col("_lo") <= F.col("_hi")).repartition(*REQUEST_KEY).select(
-        *REQUEST_KEY, F.explode(F.sequence("_lo", "_hi")).alias("date")
+    up_to = in_date_order().rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return price_changes(bars.withColumn("symbol", F.upper("symbol"))).select(
+        "symbol",
+        "date",
+        "close",
+        F.coalesce(F.date_sub(F.lead("date").over(in_date_order()), 1), "date").alias("until"),
+        F.row_number().over(in_date_order()).alias("pos"),
+        F.sum(F.coalesce("close", F.lit(0.0))).over(up_to).alias("closes"),
+        F.count("close").over(up_to).alias("present"),
+        F.sum("gain").over(up_to).alias("gains"),
+        F.sum("loss").over(up_to).alias("losses"),
+        F.count_if(F.col("gain") > 0).over(up_to).alias("rises"),
+        F.count_if(F.col("loss") > 0).over(up_to).alias("falls"),
+        *[moving_average(n).alias(f"ma{n}") for n in averages],
     )
-    matched = days.join(upper_bars.select("symbol", "date", "close"), ["symbol", "date"], "inner")
-    key = Window.partitionBy(*REQUEST_KEY)
-    in_order = key.orderBy("date")
-    change = F.col("close") - F.lag("close").over(in_order)
-    staged = matched.withColumn("_change", change).withColumns(
-        {
-            "_gain": F.when(F.col("_change") > 0, F.col("_change")).otherwise(F.lit(0.0)),
-            "_loss": F.when(F.col("_change") < 0, -F.col("_change")).otherwise(F.lit(0.0)),
-            "_back": F.row_number().over(key.orderBy(F.col("date").desc())),
-        }
+
+
+def _range_facts(keys: DataFrame, running: DataFrame) -> DataFrame:
+    """Move, averages and mean gain and loss of each distinct (symbol, range, RSI period) over that range's bars alone.
+
+    ``keys`` has the ``REQUEST_KEY`` columns with upper-cased symbols.  Three
+    bars answer a range of any length: its first, its last, and the one before
+    the newest ``rsi_period`` rows.  All else is a difference of running sums.
+    Whether there was any gain or loss is taken from counts, since differences
+    of sums needn't be exactly 0.  The first bar of a range has no change, as
+    its predecessor lies outside.
+    """
+    bounds = running.groupBy("symbol").agg(F.min("date").alias("_first"), F.max("date").alias("_last"))
+    clamped = keys.join(bounds, "symbol").select(
+        *REQUEST_KEY, F.greatest("range_start", "_first").alias("_lo"), F.least("range_end", "_last").alias("_hi")
     )
-    recent = F.col("_back") <= F.col("rsi_period")
-    return staged.groupBy(*REQUEST_KEY).agg(
-        F.min("date").alias("first_date"),
-        F.max("date").alias("last_date"),
-        F.min_by("close", "date").alias("start_close"),
-        F.max_by("close", "date").alias("end_close"),
-        F.count(F.lit(1)).alias("bars"),
-        F.avg(F.when(recent, F.col("_gain"))).alias("_g"),
-        F.avg(F.when(recent, F.col("_loss"))).alias("_l"),
-        *[F.avg(F.when(F.col("_back") <= n, F.col("close"))).alias(f"ma{n}") for n in config.MA_PERIODS],
+    # The newest bar of every calendar day of a symbol's history.
+    days = running.select("symbol", "pos", "date", F.explode(F.sequence("date", "until")).alias("day"))
+    start = days.select("symbol", F.col("day").alias("_lo"), (F.col("pos") + (F.col("date") < F.col("day")).cast("int")).alias("first"))
+    end = days.select("symbol", F.col("day").alias("_hi"), F.col("pos").alias("last"))
+    found = clamped.where("_lo <= _hi").join(start, ["symbol", "_lo"]).join(end, ["symbol", "_hi"]).where("first <= last")
+
+    places = {"first": F.col("first"), "last": F.col("last"), "base": F.greatest(F.col("last") - F.col("rsi_period"), F.col("first"))}
+    wanted = found.select(*REQUEST_KEY, F.explode(F.create_map(*[x for name, at in places.items() for x in (F.lit(name), at)])).alias("role", "pos"))
+    bar = F.struct("pos", *[column for column in running.columns if column not in ("symbol", "pos", "until")])
+    bars = wanted.join(running, ["symbol", "pos"]).groupBy(*REQUEST_KEY)
+    found = bars.agg(*[F.max(F.when(F.col("role") == name, bar)).alias(name) for name in places])
+    count = F.col("last.pos") - F.col("first.pos") + 1
+
+    def mean_change(total: str, times: str) -> Column:
+        summed = F.col(f"last.{total}") - F.col(f"base.{total}")
+        return F.when(F.col(f"last.{times}") == F.col(f"base.{times}"), 0.0).otherwise(summed / F.least(count, "rsi_period"))
+
+    closes = F.col("last.closes") - F.col("first.closes") + F.coalesce("first.close", F.lit(0.0))
+    present = F.col("last.present") - F.col("first.present") + F.col("first.close").isNotNull().cast("int")
+    return found.select(
+        *REQUEST_KEY,
+        F.col("first.date").alias("first_date"),
+        F.col("last.date").alias("last_date"),
+        F.col("first.close").alias("start_close"),
+        F.col("last.close").alias("end_close"),
+        count.cast("long").alias("bars"),
+        mean_change("gains", "rises").alias("_g"),
+        mean_change("losses", "falls").alias("_l"),
+        *[F.when(count >= n, F.col(f"last.ma{n}")).otherwise(F.try_divide(closes, present)).alias(f"ma{n}") for n in config.MA_PERIODS if f"ma{n}" in running.columns],
     )
 
 
-def range_summaries(keys: DataFrame, bars: DataFrame) -> DataFrame:
+def range_summaries(keys: DataFrame, running: DataFrame) -> DataFrame:
     """Technical summary of each distinct (symbol, range, RSI period), with the RSI on the last bar."""
-    summary = _range_facts(keys, bars)
+    summary = _range_facts(keys, running)
     g, loss = F.col("_g"), F.col("_l")
     value = F.when(loss == 0, F.when(g > 0, F.lit(100.0))).otherwise(F.lit(100.0) - F.lit(100.0) / (F.lit(1.0) + g / loss))
     rsi = F.when(F.col("bars") >= F.col("rsi_period"), value)
@@ -129,11 +156,11 @@ def range_summaries(keys: DataFrame, bars: DataFrame) -> DataFrame:
     )
 
 
-def request_reports(validated: DataFrame, bars: DataFrame, market: str = "TW") -> DataFrame:
-    """Answer each valid request of ``market`` that has bars in its range."""
+def request_reports(validated: DataFrame, running: DataFrame, market: str = "TW") -> DataFrame:
+    """Answer each valid request of ``market`` that has bars in its range, from their :func:`running_sums`."""
     valid = request_ranges(validated.where(F.col("valid") & (F.col("market") == market)))
     keys = valid.select(*REQUEST_KEY).distinct()
-    answers = range_summaries(keys, bars)
+    answers = range_summaries(keys, running)
     return valid.select("request_id", *REQUEST_KEY).join(answers, list(REQUEST_KEY), "inner").select(
         "request_id",
         "symbol",
@@ -148,10 +175,10 @@ def request_reports(validated: DataFrame, bars: DataFrame, market: str = "TW") -
     )
 
 
-def us_request_reports(validated: DataFrame, bars: DataFrame) -> DataFrame:
-    """Answer each valid US request that has bars in its range, with averages and the neutral RSI."""
+def us_request_reports(validated: DataFrame, running: DataFrame) -> DataFrame:
+    """Answer each valid US request that has bars in its range, with averages and the neutral RSI, from :func:`running_sums` with averages."""
     valid = request_ranges(validated.where(F.col("valid") & (F.col("market") == "US")))
-    facts = move_columns(_range_facts(valid.select(*REQUEST_KEY).distinct(), bars))
+    facts = move_columns(_range_facts(valid.select(*REQUEST_KEY).distinct(), running))
     strength = F.lit(100.0) - F.lit(100.0) / (F.lit(1.0) + F.try_divide("_g", "_l"))
     answers = facts.withColumn("rsi_neutral", F.when(F.col("_l") == 0, F.lit(50.0)).otherwise(strength))
     return valid.select("request_id", *REQUEST_KEY).join(answers, list(REQUEST_KEY)).select(

@@ -12,7 +12,7 @@ from equitas.operators import requests as req
 from equitas.operators.bars import filter_date_range
 from equitas.operators.reports import US_BAR_FIELDS, json_array, us_report_prompts
 from equitas.plans.ingest import trend_summary, us_bars, us_indicators
-from equitas.plans.requests import validated_requests
+from equitas.plans.requests import stored_sums, validated_requests
 from equitas.sources.tables import read_table
 
 
@@ -28,7 +28,8 @@ def us_indicators_job(
 
 def us_request_reports_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer every valid US request with the move, averages and neutral RSI over its own range."""
-    return req.us_request_reports(validated_requests(spark, data_dir), us_bars(read_table(spark, data_dir, "api_responses")))
+    sums = stored_sums(us_bars(read_table(spark, data_dir, "api_responses")), config.MA_PERIODS)
+    return req.us_request_reports(validated_requests(spark, data_dir), sums)
 
 
 def us_report_prompts_job(

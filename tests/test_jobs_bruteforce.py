@@ -11,6 +11,7 @@ import unicodedata
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from equitas.plans import directory, ingest, reports, requests, technical
 from equitas.plans.technical_sql import BARS_SQL
@@ -341,3 +342,52 @@ def test_rounded_bars_match_python_round(spark, sf001):
         for col in ("open", "high", "low", "close", "ma5", "ma10", "ma20", "ma60", "rsi"):
             value = raw.loc[key, col]
             assert (pd.isna(row[col]) and pd.isna(value)) or row[col] == round(float(value), 2)
+
+
+def _above(a, b, yes, no):
+    return None if math.isnan(a) or math.isnan(b) else yes if a > b else no
+
+
+LABELS = {
+    "rsi_status": ("status", ["rsi"], lambda x: "insufficient" if math.isnan(x) else "overbought" if x >= 70 else "oversold" if x <= 30 else "normal"),
+    "kd_signal": ("signal", ["k", "d"], lambda k, d: _above(k, d, "bullish", "bearish")),
+    "macd_trend": ("trend", ["macd", "macd_signal"], lambda m, s: _above(m, s, "bullish", "bearish")),
+    "willr_zone": ("zone", ["willr"], lambda x: "overbought" if x > -20 else "oversold" if x < -80 else None),
+    "kd_zone": ("zone", ["k"], lambda x: "overbought" if x > 80 else "oversold" if x < 20 else None),
+}
+
+
+@pytest.mark.parametrize("name", sorted(LABELS))
+def test_labels_of_every_bar(spark, sf0001, name):
+    from equitas.plans import technical
+    from equitas.plans.common import indicators
+
+    label, columns, rule = LABELS[name]
+    expected = indicators(spark, sf0001).select("symbol", "date", *columns).toPandas()
+    values = expected[columns].astype(float).itertuples(index=False)
+    expected[label] = pd.Series([rule(*row) for row in values], dtype=object)
+    assert expected[label].nunique() > 1
+    assert_same_rows(getattr(technical, f"{name}_job")(spark, sf0001), expected, ["symbol", "date"])
+
+
+def test_sign_flags(spark, sf0001):
+    from equitas.plans import fundamental
+    from equitas.plans.common import indicators
+
+    def rows(series, df, date, value, missing):
+        found = df.select("symbol", date, F.col(value).cast("double").alias("value")).toPandas()
+        found = found.set_axis(["symbol", "date", "value"], axis=1)
+        flags = [missing if math.isnan(x) else x >= 0 for x in found["value"].astype(float)]
+        return found.assign(series=series, non_negative=flags)
+
+    income = fundamental.pivot_income_job(spark, sf0001)
+    expected = pd.concat(
+        [
+            rows("macd_hist", indicators(spark, sf0001), "date", "macd_hist", False),
+            rows("net_income", income, "date", "IncomeAfterTaxes", False),
+            rows("eps", income, "date", "EPS", False),
+            rows("revenue_yoy", fundamental.revenue_growth_job(spark, sf0001), "revenue_date", "yoy", True),
+        ]
+    )
+    found = reports.sign_flags_job(spark, sf0001)
+    assert_same_rows(found, expected[found.columns], ["series", "symbol", "date"])

@@ -6,7 +6,8 @@ import re
 
 from equitas.operators.indicators import technical_indicators
 from equitas.plans import technical
-from equitas.plans.common import bars
+from equitas.plans.common import bars, forget_bars, store_bars
+from tests.helpers import assert_same_rows
 
 
 def _plan(df) -> str:
@@ -43,3 +44,17 @@ def test_every_window_is_partitioned(spark, sf001):
 def test_latest_rows_need_no_shuffle_after_the_recursion(spark, sf001):
     plan = _initial(_plan(technical.latest_snapshot_job(spark, sf001)))
     assert len(re.findall(r"Exchange hashpartitioning", plan)) == 2
+
+
+def test_stored_bars_need_no_shuffle_before_the_windows(spark, sf0001):
+    from_feed = technical.rsi_screen_job(spark, sf0001).toPandas()
+    store_bars(spark, sf0001, buckets=4)
+    try:
+        assert "Exchange" not in _initial(_plan(technical_indicators(bars(spark, sf0001))))
+        assert "stock_prices" not in _plan(technical.latest_snapshot_job(spark, sf0001))
+        assert_same_rows(technical.rsi_screen_job(spark, sf0001), from_feed, ["symbol"])
+        store_bars(spark, sf0001, buckets=4)
+        assert bars(spark, sf0001).count() > 0
+    finally:
+        forget_bars(spark, sf0001)
+    assert "stock_prices" in _plan(bars(spark, sf0001))
