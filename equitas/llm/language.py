@@ -87,7 +87,8 @@ def fit_machine(profiles: np.ndarray, sign: np.ndarray, penalty: float = 1e-3, r
     Both classes weigh the same however many rows they have.
     """
     weight = np.where(sign > 0, 0.5 / (sign > 0).sum(), 0.5 / (sign < 0).sum())
-    x = np.column_stack([profiles, np.ones(len(profiles), np.float32)]).astype(np.float64)
+    x = np.ones((len(profiles), profiles.shape[1] + 1))
+    x[:, :-1] = profiles
     w, look, pace = np.zeros(x.shape[1]), np.zeros(x.shape[1]), 1 / (4 + penalty)
     for k in range(rounds):
         slack = np.maximum(0, 1 - sign * (x @ look))
@@ -152,8 +153,9 @@ def fit_language_model(labelled: DataFrame, per_language: int = PER_LANGUAGE) ->
     if not rows.num_rows:
         return None
     rows = rows.sort_by("doc_id")
-    profiles = np.frombuffer(b"".join(rows["profile"].to_pylist()), np.float32).reshape(-1, DIMENSIONS)
+    profiles = text_bytes(rows["profile"].combine_chunks())[0].view(np.float32).reshape(-1, DIMENSIONS)
     languages = np.array(rows["lang"].to_pylist(), object)
+    del rows
     families = np.array([FAMILY_OF.get(x, x) for x in languages], object)
     within = {f: fit_machines(profiles[families == f], languages[families == f]) for f in set(families.tolist())}
     return LanguageModel(fit_machines(profiles, families), within)
