@@ -114,19 +114,16 @@ def recency() -> Column:
     return F.count(F.lit(1)).over(Window.partitionBy("symbol")) - F.row_number().over(in_date_order()) + 1
 
 
-def indicators_with_recency(
-    bars: DataFrame, rsi_period: int = config.RSI_PERIOD, extra: dict[str, Column] | None = None
-) -> DataFrame:
-    """The indicators table plus ``recency`` (1 = newest row) and any ``extra`` window columns.
+def indicators_with_recency(bars: DataFrame, rsi_period: int = config.RSI_PERIOD) -> DataFrame:
+    """The indicators table plus ``recency`` (1 = newest row).
 
-    The extra columns are computed in the same window pass, before the
-    grouped recursion.  Consumers that need a symbol's newest rows then filter
+    It is computed in the same window pass, before the grouped recursion.  Consumers that need a symbol's newest rows then filter
     on ``recency`` instead of ranking again: the grouped pass does not keep
     Spark's knowledge that rows are partitioned by symbol, so a ranking or
     aggregation after it would shuffle the whole table once more.
     """
-    framed = with_framed_indicators(bars, rsi_period).withColumns({"recency": recency(), **(extra or {})})
-    return add_kd_macd(framed).select(*INDICATOR_COLUMNS, "recency", *(extra or {}))
+    framed = with_framed_indicators(bars, rsi_period).withColumn("recency", recency())
+    return add_kd_macd(framed).select(*INDICATOR_COLUMNS, "recency")
 
 
 def stochastic_kd(bars: DataFrame) -> DataFrame:
