@@ -1,10 +1,11 @@
 """Byte-level BPE encoding and decoding with a ready vocabulary.
 
-Every distinct word of a slice of rows is split by the pattern and encoded once.  New pieces are grouped by length into padded matrices of token ids; in
+Every distinct word of a slice of rows is split by the pattern and encoded once.
+New pieces are grouped by similar length into padded matrices of token ids.  In
 each round every row merges its leftmost pair of minimum rank, found through a
-hashed pair table, and closes the gap.  Pieces longer than ``WIDE`` bytes keep
-their pairs in a heap instead, so that a piece of a million bytes does not cost
-a million rounds over a million columns; both ways merge in the same order.
+hashed pair table, together with the later pairs of that rank that would come
+next, and closes the gaps.  So a piece of any length takes at most one round per
+token of the vocabulary that it holds, except where a merge makes a pair of lower rank.
 
 Ids equal those of an ordinary ``tiktoken`` encoding with the same ranks and
 pattern.  A null or empty text has no ids and decodes to no bytes.
@@ -13,9 +14,9 @@ pattern.  A null or empty text has no ids and decodes to no bytes.
 from __future__ import annotations
 
 import base64
-import heapq
 import os
 import re
+import sys
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -32,9 +33,11 @@ from equitas.llm.texts import mix, text_slices
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 RANKS_FILE = "byte_bpe_multi_50k.tiktoken"
 
-WIDE = 128
+#: Cells of one matrix, unless a single piece is longer.
+CELLS = 1 << 17
 CACHED_WORDS = 400_000
 _NONE = np.int32(2**31 - 1)
+_PAD = np.int32(-1)
 
 
 def read_ranks(spark: SparkSession, path: str) -> dict[bytes, int]:
@@ -54,7 +57,6 @@ class PairTable:
                 if left is not None and right is not None:
                     pairs.append(left << 32 | right)
                     merged.append(rank)
-        self.by_pair = dict(zip(pairs, merged, strict=True))
         self.bits = max(4, (4 * len(pairs)).bit_length())
         self.keys = np.full(1 << self.bits, -1, np.int64)
         self.values = np.full(1 << self.bits, _NONE, np.int32)
@@ -87,52 +89,52 @@ class PairTable:
         return found.reshape(shape)
 
 
+def _close_gaps(cells: np.ndarray, stays: np.ndarray, fits: np.ndarray, fill: np.int32) -> np.ndarray:
+    closed = np.full(fits.shape, fill, np.int32)
+    closed[fits] = cells[stays]
+    return closed
+
+
 def merge_matrix(ids: np.ndarray, pairs: PairTable) -> list[bytes]:
-    """Encode rows of equally many byte tokens, each to the bytes of its 32-bit ids."""
-    rows, width = ids.shape
-    out = [b""] * rows
-    where, ids = np.arange(rows), ids.copy()
-    ranks = pairs.find(ids[:, :-1], ids[:, 1:]) if width > 1 else np.empty((rows, 0), np.int32)
+    """Encode rows of byte tokens, each to the bytes of its 32-bit ids; every row ends with at least one ``_PAD``."""
+    out = [b""] * len(ids)
+    where, ids = np.arange(len(ids)), ids.copy()
+    ranks = np.full(ids.shape, _NONE)  # of the pair that begins at each token
+    ranks[:, :-1] = pairs.find(ids[:, :-1], ids[:, 1:])
     while True:
-        best = ranks.argmin(axis=1) if ranks.shape[1] else np.zeros(len(ids), np.int64)
-        lowest = ranks[np.arange(len(ids)), best] if ranks.shape[1] else np.full(len(ids), _NONE)
+        lowest = ranks.min(axis=1)
         done = lowest == _NONE
-        size, raw = 4 * ids.shape[1], ids[done].tobytes()
-        for k, row in enumerate(where[done].tolist()):
-            out[row] = raw[k * size : (k + 1) * size]
-        if done.all():
-            return out
-        where, ids, ranks, best, lowest = where[~done], ids[~done], ranks[~done], best[~done], lowest[~done]
-        # Every remaining row loses one token, so the matrix stays full.
-        columns = np.arange(ids.shape[1] - 1)
-        line = np.arange(len(ids))
-        ids = np.where(columns <= best[:, None], ids[:, :-1], ids[:, 1:])
-        ids[line, best] = lowest
-        ranks = np.where(columns[:-1] < best[:, None], ranks[:, :-1], ranks[:, 1:])
-        if ranks.shape[1]:
-            left, right = best > 0, best < ids.shape[1] - 1
-            ranks[line[left], best[left] - 1] = pairs.find(ids[line[left], best[left] - 1], lowest[left])
-            ranks[line[right], best[right]] = pairs.find(lowest[right], ids[line[right], best[right] + 1])
-
-
-def merge_long(ids: list[int], pairs: PairTable) -> bytes:
-    """Encode one long piece: the same merges, with the candidate pairs in a heap."""
-    ids, after, before = list(ids), list(range(1, len(ids) + 1)), list(range(-1, len(ids) - 1))
-    find = pairs.by_pair.get
-    heap = [(rank, i) for i in range(len(ids) - 1) if (rank := find(ids[i] << 32 | ids[i + 1])) is not None]
-    heapq.heapify(heap)
-    while heap:
-        rank, i = heapq.heappop(heap)
-        j = after[i]
-        if ids[i] < 0 or j >= len(ids) or find(ids[i] << 32 | ids[j]) != rank:
-            continue
-        ids[i], ids[j], after[i] = rank, -1, after[j]
-        if after[i] < len(ids):
-            before[after[i]] = i
-        for at in (before[i], i):
-            if at >= 0 and after[at] < len(ids) and (new := find(ids[at] << 32 | ids[after[at]])) is not None:
-                heapq.heappush(heap, (new, at))
-    return np.array([token for token in ids if token >= 0], np.int32).tobytes()
+        if done.any():
+            ready = ids[done]
+            raw, ends = ready[ready != _PAD].tobytes(), 4 * np.cumsum((ready != _PAD).sum(axis=1))
+            for row, start, end in zip(where[done].tolist(), [0, *ends.tolist()], ends.tolist(), strict=False):
+                out[row] = raw[start:end]
+            if done.all():
+                return out
+            where, ids, ranks, lowest = where[~done], ids[~done], ranks[~done], lowest[~done]
+        hit = ranks == lowest[:, None]
+        if (hit[:, 1:] & hit[:, :-1]).any():  # of pairs that overlap, every other one merges
+            columns = np.arange(hit.shape[1])
+            hit &= (columns - np.maximum.accumulate(np.where(hit, -1, columns), axis=1)) % 2 == 1
+        line, at = np.nonzero(hit)
+        new = lowest[line]
+        # The token before is itself new if the pair two places earlier merges; before the first one lies padding.
+        joined = (at > 1) & hit[line, at - 2]
+        left = pairs.find(np.where(joined, new, ids[line, at - 1]), new)
+        right = pairs.find(new, ids[line, at + 2])
+        early = (left < new) | (right < new)
+        if early.any():  # a pair of lower rank comes before the other merges of its row
+            alone = np.zeros(len(ids), bool)
+            alone[line[early]] = True
+            kept = ~alone[line] | np.diff(line, prepend=-1).astype(bool)
+            line, at, new, joined, left, right = (x[kept] for x in (line, at, new, joined, left, right))
+        ids[line, at], ranks[line, at] = new, right
+        ranks[line, at - 1 - joined] = left
+        stays = np.ones(ids.shape, bool)
+        stays[line, at + 1] = False
+        sizes = stays.sum(axis=1)
+        fits = np.arange(sizes.max()) < sizes[:, None]
+        ids, ranks = _close_gaps(ids, stays, fits, _PAD), _close_gaps(ranks, stays, fits, _NONE)
 
 
 class Encoder:
@@ -146,24 +148,28 @@ class Encoder:
     def __init__(self, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN) -> None:
         self.match = regex.compile(pattern).findall
         self.cut = re.compile(r" (?=[\S\x1c-\x1f])").split
-        self.pairs = PairTable(ranks)
+        self.ranks, self.pairs = ranks, PairTable(ranks)
         self.of_byte = np.array([ranks[bytes([b])] for b in range(256)], np.int32)
         self.seen: dict[str | tuple[str], bytes] = {}
 
     def encode_pieces(self, pieces: set[str]) -> dict[str, bytes]:
-        """The ids of each piece as 32-bit integers, one matrix per length."""
+        """The ids of each piece as 32-bit integers; pieces whose lengths differ by less than a quarter share matrices."""
         known: dict[str, bytes] = {}
-        by_length: dict[int, list[tuple[str, bytes]]] = {}
+        by_width: dict[int, list[tuple[str, bytes]]] = {}
         for piece in pieces:
             raw = piece.encode()
-            by_length.setdefault(len(raw), []).append((piece, raw))
-        for length, group in by_length.items():
-            step = max(1, (1 << 17) // length)
-            for at in range(0, len(group), step):
-                names, raws = zip(*group[at : at + step], strict=True)
-                ids = self.of_byte[np.frombuffer(b"".join(raws), np.uint8).reshape(len(raws), length)]
-                rows = merge_matrix(ids, self.pairs) if length <= WIDE else [merge_long(x.tolist(), self.pairs) for x in ids]
-                known.update(zip(names, rows, strict=True))
+            if raw in self.ranks:  # a piece that is a token needs no merges, and may not be reachable by them
+                known[piece] = self.ranks[raw].to_bytes(4, sys.byteorder)
+                continue
+            step = 1 << max(0, len(raw).bit_length() - 3)
+            by_width.setdefault(-(-len(raw) // step) * step + 1, []).append((piece, raw))
+        for width, group in by_width.items():
+            rows = max(1, CELLS // width)
+            for start in range(0, len(group), rows):
+                names, raws = zip(*group[start : start + rows], strict=True)
+                padded = np.frombuffer(b"".join([raw.ljust(width) for raw in raws]), np.uint8).reshape(len(raws), width)
+                inside = np.arange(width) < np.array([len(raw) for raw in raws])[:, None]
+                known.update(zip(names, merge_matrix(np.where(inside, self.of_byte[padded], _PAD), self.pairs), strict=True))
         return known
 
     def learn(self, words: set[str | tuple[str]]) -> None:

@@ -4,8 +4,12 @@ A URL is a set of tokens: the labels of its host, the words of its path and the
 keys of its query string.  FP-growth finds the token combinations that are
 frequent among labelled URLs; a combination whose URLs are mostly unwanted
 becomes a blocking rule, if chance alone would hardly make their share so much
-larger than that of all URLs.  Rules are matched through an index from token to
-rule.  The explicit policy always goes first.
+larger than that of all URLs.  The explicit policy always goes first.
+
+Tokens that the same labelled URLs hold say the same, so they are mined as one
+and a rule asks for any of them.  Tokens that make a rule on their own, or that
+all labelled URLs hold, are left out of longer combinations: those would block
+nothing more.  Each rule is indexed by its rarest tokens.
 
 A null URL, or one without ``://``, has an empty host and path, no tokens, and
 is allowed; so is everything else when there are no labels to learn from.
@@ -72,34 +76,68 @@ def url_tokens(url: Column, host: Column, path: Column) -> Column:
     return F.array_sort(F.array_distinct(F.filter(named, lambda x: ~x.rlike(r"=[0-9]*$"))))
 
 
+def token_groups(baskets: DataFrame) -> DataFrame:
+    """The tokens of ``baskets`` (``tokens``, ``unwanted``), grouped if the same rows hold them.
+
+    Columns ``item`` (the group's first token), ``members``, ``holders`` and
+    ``bad`` (rows that hold it, and unwanted ones).  Two digests over the
+    distinct token sets that hold a token stand for its rows.
+    """
+    sets = baskets.groupBy("tokens").agg(F.count("*").alias("n"), F.count_if("unwanted").alias("bad"))
+    digests = [F.xxhash64("tokens", F.lit(i)).alias(f"digest{i}") for i in range(2)]
+    tokens = sets.select(F.explode("tokens").alias("token"), "n", "bad", *digests).groupBy("token")
+    held = tokens.agg(F.sum("n").alias("holders"), F.sum("bad").alias("bad"), *[F.bit_xor(f"digest{i}").alias(f"digest{i}") for i in range(2)])
+    members = F.array_sort(F.collect_list("token"))
+    return held.groupBy("digest0", "digest1", "holders", "bad").agg(members.alias("members")).select(
+        F.col("members")[0].alias("item"), "members", "holders", "bad"
+    )
+
+
 def mine_rules(
     labelled: DataFrame, min_urls: int = MIN_URLS, min_confidence: float = MIN_CONFIDENCE
 ) -> DataFrame | None:
-    """Blocking rules from ``tokens`` and boolean ``unwanted``: columns ``rule`` (its tokens), ``confidence``, ``support``.
+    """Blocking rules from ``tokens`` (distinct) and boolean ``unwanted``.
 
+    Columns ``rule``, ``holders`` and ``bad``.  A rule is an array of token
+    groups, the rarest first; a URL fits if it holds a token of every group.
     None if there is no labelled row.
     """
-    baskets = labelled.where(F.col("unwanted").isNotNull() & (F.size("tokens") > 0)).select(
-        "unwanted", F.when(F.col("unwanted"), F.array_append("tokens", UNWANTED)).otherwise(F.col("tokens")).alias("items")
-    )
+    baskets = labelled.where(F.col("unwanted").isNotNull() & (F.size("tokens") > 0)).select("tokens", "unwanted")
     total, share = baskets.agg(F.count("*"), F.avg(F.col("unwanted").cast("int"))).first()
     if not total:
         return None
+    confidence = F.col("bad") / F.col("holders")
+    clear = confidence - share > MIN_ERRORS * F.sqrt(share * (1 - share) / F.col("holders"))
+    is_rule = (F.col("bad") >= min_urls) & (confidence >= min_confidence) & clear
+    groups = token_groups(baskets).where(F.col("bad") >= min_urls)
+    single = groups.where(is_rule).select(F.array("members").alias("rule"), "holders", "bad")
+
+    combined = groups.where(~is_rule & (F.col("holders") < total)).select("item", "members", "holders")
+    sets = baskets.select("tokens").distinct().select("tokens", F.explode("tokens").alias("item"))
+    items = sets.join(combined.select("item"), "item").groupBy("tokens").agg(F.collect_list("item").alias("items"))
+    marked = F.when(F.col("unwanted"), F.array_append("items", UNWANTED)).otherwise(F.col("items"))
+    rows = baskets.join(items, "tokens").select(marked.alias("items"))
+    left = rows.count()
+    if not left:
+        return single
     # Half a URL less, so that rounding never asks for one more.
-    model = FPGrowth(itemsCol="items", minSupport=min(1.0, (min_urls - 0.5) / total), minConfidence=min_confidence).fit(baskets)
-    holders = F.col("support") * total / F.col("confidence")
-    clear = F.col("confidence") - share > MIN_ERRORS * F.sqrt(share * (1 - share) / holders)
-    enough = F.col("support") * total > min_urls - 0.5
-    rules = model.associationRules.where((F.col("consequent") == F.array(F.lit(UNWANTED))) & enough & clear)
-    return rules.select(F.array_sort("antecedent").alias("rule"), "confidence", "support")
+    model = FPGrowth(itemsCol="items", minSupport=min(1.0, (min_urls - 0.5) / left), minConfidence=min_confidence).fit(rows)
+    bad = F.round(F.col("support") * left)
+    mined = model.associationRules.where(F.col("consequent") == F.array(F.lit(UNWANTED))).select(
+        F.array_sort("antecedent").alias("items"), bad.alias("bad"), F.round(bad / F.col("confidence")).alias("holders")
+    )
+    named = mined.where(is_rule).select("items", "holders", "bad", F.explode("items").alias("item"))
+    group = F.struct(combined["holders"].alias("rows"), "members")
+    longer = named.join(combined, "item").groupBy("items", named["holders"], named["bad"]).agg(F.array_sort(F.collect_list(group)).alias("groups"))
+    return single.unionByName(longer.select(F.col("groups.members").alias("rule"), F.col("holders").cast("long"), F.col("bad").cast("long")))
 
 
 def match_rules(token_sets: DataFrame, rules: DataFrame) -> DataFrame:
-    """The distinct ``tokens`` that hold all tokens of at least one rule."""
-    index = rules.select("rule", F.size("rule").alias("needed"), F.explode("rule").alias("token"))
+    """The distinct ``tokens`` that fit at least one rule."""
+    index = rules.select("rule", F.explode(F.col("rule")[0]).alias("token"))
     postings = token_sets.select("tokens").distinct().select("tokens", F.explode("tokens").alias("token"))
-    hits = postings.join(index, "token").groupBy("tokens", "rule", "needed").count()
-    return hits.where(F.col("count") == F.col("needed")).select("tokens").distinct()
+    fits = F.forall("rule", lambda group: F.arrays_overlap(group, F.col("tokens")))
+    return postings.join(index, "token").where(fits).select("tokens").distinct()
 
 
 def judge_urls(urls: DataFrame, rules: DataFrame | None, policy: tuple[PolicyRule, ...] = POLICY) -> DataFrame:

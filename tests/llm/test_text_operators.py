@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import base64
+import itertools
 import os
 import random
 
@@ -33,6 +34,19 @@ def test_bpe_equals_tiktoken_and_decodes(spark, ranks):
     assert byte_bpe.encode_texts(texts(spark, []), ranks).count() == 0
 
 
+def test_bpe_with_any_order_of_ranks():
+    """In made-up vocabularies a merge often makes a pair of lower rank."""
+    for seed in range(60):
+        draw = random.Random(seed)
+        tokens = sorted({bytes([b]) for b in range(256)} | {"".join(draw.choices("abc", k=draw.randrange(2, 6))).encode() for _ in range(25)})
+        draw.shuffle(tokens)
+        own = {token: rank for rank, token in enumerate(tokens)}
+        encoding = tiktoken.Encoding("own", pat_str=byte_bpe.SPLIT_PATTERN, mergeable_ranks=own, special_tokens={})
+        values = ["".join(draw.choices("abc", k=draw.randrange(1, 400))) for _ in range(10)]
+        found = [np.frombuffer(ids, np.int32).tolist() for ids in byte_bpe.Encoder(own).encode(values)]
+        assert found == [encoding.encode_ordinary(x) for x in values]
+
+
 def test_ranks_are_those_of_the_file(ranks):
     with open(os.path.join(os.environ["TOKENIZER_DIR"], byte_bpe.RANKS_FILE), "rb") as file:
         assert ranks == {base64.b64decode(a): int(b) for a, b in map(bytes.split, file)}
@@ -148,10 +162,40 @@ def test_url_policy_and_mined_rules(spark):
 def test_url_rules_need_the_same_evidence_in_any_table(spark):
     def mined(rows):
         rules = url_rules.mine_rules(spark.createDataFrame(rows, "tokens array<string>, unwanted boolean"))
-        return {tuple(row.rule) for row in rules.collect()}
+        return [row.rule for row in rules.collect()]
 
     bad = [(["host=bad"], True)] * 12
-    assert mined(bad + [(["host=good"], False)] * 20_000) == {("host=bad",)}
+    assert mined(bad + [(["host=good"], False)] * 20_000) == [[["host=bad"]]]
     # Two URLs are no evidence, and neither is a share that all URLs have.
-    assert mined([(["host=rare"], True)] * 2 + [(["host=good"], False)] * 300) == set()
-    assert mined([(["host=any"], i % 4 > 0) for i in range(400)]) == set()
+    assert mined([(["host=rare"], True)] * 2 + [(["host=good"], False)] * 300) == []
+    assert mined([(["host=any"], i % 4 > 0) for i in range(400)]) == []
+
+
+def test_url_rules_against_all_combinations(spark):
+    """Every combination of tokens is tried: a URL is blocked if it holds one with enough evidence."""
+    draw = random.Random(7)
+    rows = []
+    for _ in range(400):
+        held = {x for x in "abcdef" if draw.random() < 0.5}
+        held |= {"all"} | ({"a2", "a3"} if "a" in held else set())
+        rows.append((sorted(held), draw.random() < (0.95 if {"a", "b"} <= held or {"c", "d", "e"} <= held else 0.1)))
+    share = sum(bad for _, bad in rows) / len(rows)
+    wanted, tokens = [], sorted({x for held, _ in rows for x in held})
+    for size in range(1, len(tokens) + 1):
+        for rule in map(set, itertools.combinations(tokens, size)):
+            hits = [bad for held, bad in rows if rule <= set(held)]
+            if sum(hits) >= 10 and sum(hits) / len(hits) >= 0.6 and sum(hits) / len(hits) - share > 3 * (share * (1 - share) / len(hits)) ** 0.5:
+                wanted.append(rule)
+    table = spark.createDataFrame(rows, "tokens array<string>, unwanted boolean")
+    new = [(["a3", "b"],), (["a2"],), ([],), (["c", "d", "e", "x"],), (["all", "b"],)]
+    urls = table.select("tokens").union(spark.createDataFrame(new, "tokens array<string>"))
+    found = {tuple(row.tokens) for row in url_rules.match_rules(urls, url_rules.mine_rules(table)).collect()}
+    assert found == {tuple(x) for x in [held for held, _ in rows] + [x for x, in new] if any(rule <= set(x) for rule in wanted)}
+    assert 0 < len(found) < len({tuple(held) for held, _ in rows})
+
+
+def test_url_rules_with_many_tokens_of_the_same_urls(spark):
+    shared = [f"path=part{i:02}" for i in range(30)]
+    rows = [([*shared, f"host=h{i}"], True) for i in range(12)] + [(["host=good"], False)] * 100
+    rules = url_rules.mine_rules(spark.createDataFrame(rows, "tokens array<string>, unwanted boolean"))
+    assert [row.rule for row in rules.collect()] == [[shared]]
