@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import gc
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -25,6 +27,14 @@ def _stars(edges: DataFrame, smaller_only: bool) -> DataFrame:
     return moved.where("a != b").distinct()
 
 
+def _open_nodes(edges: DataFrame) -> int:
+    """Nodes that hang under several others, or under one while others hang under them."""
+    above = edges.select(F.col("a").alias("node"), F.lit(1).alias("above"), F.lit(0).alias("below"))
+    below = edges.select(F.col("b").alias("node"), F.lit(0).alias("above"), F.lit(1).alias("below"))
+    nodes = above.unionByName(below).groupBy("node").agg(F.sum("above").alias("above"), F.max("below").alias("below"))
+    return nodes.where("above > 0 and above + below > 1").count()
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """``node`` and ``component`` (its smallest node) for every node of ``edges`` (``a``, ``b``) except the smallest ones.
 
@@ -32,10 +42,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     round's edges are checkpointed, so a lost executor costs one round at most.
     """
     edges = edges.where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct().checkpoint()
-    before = None
     while True:
-        state = edges.agg(F.count("*"), F.bit_xor(F.xxhash64("a", "b"))).first()
-        if state == before or not state or not state[0]:
+        # Python's handles of past plans form cycles; until they are collected, the JVM keeps those plans and their shuffle files.
+        gc.collect()
+        if not _open_nodes(edges):
             return edges.select(F.col("a").alias("node"), F.col("b").alias("component"))
-        before = state
         edges = _stars(_stars(edges, False), True).checkpoint()
