@@ -6,9 +6,13 @@ bound the score of any row in it.  Each query goes through the blocks from the
 highest bound down and stops when the next bound falls below its k-th score.
 
 Queries and documents meet in a grid of query batches and document shards, so a
-task holds one batch and one shard whatever the size of the table.  Vectors
-that are null, or hold a null or a value that is not finite, take no part; a
-shorter vector counts as filled up with zeros.  Ties go to the smaller id.
+task holds one batch and one shard whatever the size of the table.  Before that
+each batch goes through one shard alone.  The k-th score found there is a floor
+that all shards share: blocks and rows below it are never looked at closer.
+
+Vectors that are null, or hold a null or a value that is not finite, take no
+part; a shorter vector counts as filled up with zeros.  Ties go to the smaller
+id.
 """
 
 from __future__ import annotations
@@ -17,30 +21,37 @@ import math
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 TOP = 20
-BLOCK_ROWS = 64
+BLOCK_ROWS = 128
 SHARD_ROWS = 8192
-BATCH_ROWS = 2048
+BATCH_ROWS = 8192
 RESULT = "query_id long, vec_id long, score long"
+#: Stands for a missing id, and its negative for a score below all others.
+NONE = np.iinfo(np.int64).max
+
+
+def _width(column: pa.ChunkedArray) -> int:
+    return pc.max(pc.list_value_length(column)).as_py() or 0
 
 
 def _matrix(column: pa.ChunkedArray, width: int) -> np.ndarray:
-    out = np.zeros((len(column), width), np.int64)
-    for row, values in zip(out, column, strict=True):
-        found = values.values.to_numpy(zero_copy_only=False)
-        row[: len(found)] = found
+    lists = column.combine_chunks()
+    out = np.zeros((len(lists), width), np.int64)
+    out[np.arange(width) < pc.list_value_length(lists).to_numpy()[:, None]] = lists.flatten().to_numpy()
     return out
 
 
-def _width(column: pa.ChunkedArray) -> int:
-    return max((len(values) for values in column), default=0)
-
+def search_blocks(
+    queries: np.ndarray, query_ids: np.ndarray, floors: np.ndarray, rows: np.ndarray, ids: np.ndarray, top: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """Ids and scores of the ``top`` best rows of each query, best first, leaving out the query's own id.
 
-def search_blocks(queries: np.ndarray, query_ids: np.ndarray, rows: np.ndarray, ids: np.ndarray, top: int) -> tuple[np.ndarray, ...]:
-    """The ``top`` best rows of each query, leaving out the query's own id: query number, id and score."""
+    Rows that score below the query's floor may be missing; their places hold ``NONE`` and ``-NONE``.
+    """
     strongest = np.abs(rows).argmax(axis=1) if rows.shape[1] else np.zeros(len(rows), np.int64)
     value = rows[np.arange(len(rows)), strongest] if rows.shape[1] else strongest
     order = np.lexsort((ids, -value, strongest))
@@ -50,31 +61,30 @@ def search_blocks(queries: np.ndarray, query_ids: np.ndarray, rows: np.ndarray,
         queries, rows = queries.astype(np.float64), rows.astype(np.float64)
     cuts = np.arange(0, len(rows), BLOCK_ROWS)
     high, low = np.maximum.reduceat(rows, cuts), np.minimum.reduceat(rows, cuts)
-    bounds = np.maximum(queries, 0) @ high.T + np.minimum(queries, 0) @ low.T
+    bounds = (np.maximum(queries, 0) @ high.T + np.minimum(queries, 0) @ low.T).astype(np.int64)
     turns = np.argsort(-bounds, axis=1, kind="stable")
-    none = np.iinfo(np.int64).max
-    scores = np.full((len(queries), top), -np.inf) if queries.dtype == np.float64 else np.full((len(queries), top), -none)
-    found = np.full((len(queries), top), none)
-    active = np.arange(len(queries))
+    scores, found = np.full((len(queries), top), -NONE), np.full((len(queries), top), NONE)
+    floors, active = floors.copy(), np.arange(len(queries))
     for turn in range(len(cuts)):
-        block = turns[active, turn]
-        active = active[bounds[active, block] >= scores[active, -1]]
+        active = active[bounds[active, turns[active, turn]] >= floors[active]]
         if not len(active):
             break
         block = turns[active, turn]
         by_block = np.argsort(block, kind="stable")
         for part in np.split(by_block, np.flatnonzero(np.diff(block[by_block])) + 1):
             who, at = active[part], cuts[block[part[0]]]
-            near = rows[at : at + BLOCK_ROWS]
-            names = np.broadcast_to(ids[at : at + BLOCK_ROWS], (len(who), len(near)))
-            new = queries[who] @ near.T
-            own = names == query_ids[who, None]
-            new = np.where(own, scores.dtype.type(-np.inf) if scores.dtype == np.float64 else -none, new)
-            both, who_is = np.hstack([scores[who], new]), np.hstack([found[who], np.where(own, none, names)])
+            new, names = (queries[who] @ rows[at : at + BLOCK_ROWS].T).astype(np.int64), ids[at : at + BLOCK_ROWS]
+            hit = (new >= floors[who, None]) & (names != query_ids[who, None])
+            some = np.flatnonzero(hit.any(axis=1))
+            if not len(some):
+                continue
+            who, hit = who[some], hit[some]
+            both = np.hstack([scores[who], np.where(hit, new[some], -NONE)])
+            who_is = np.hstack([found[who], np.where(hit, names, NONE)])
             best = np.lexsort((who_is, -both))[:, :top]
             scores[who], found[who] = np.take_along_axis(both, best, 1), np.take_along_axis(who_is, best, 1)
-    query, rank = np.nonzero(found != none)
-    return query, found[query, rank], scores[query, rank].astype(np.int64)
+            floors[who] = np.maximum(floors[who], scores[who, -1])
+    return found, scores
 
 
 def top_scores(vectors: DataFrame, is_query: Column, top: int = TOP) -> DataFrame:
@@ -83,29 +93,40 @@ def top_scores(vectors: DataFrame, is_query: Column, top: int = TOP) -> DataFram
     shards, batches = max(1, math.ceil(rows / SHARD_ROWS)), max(1, math.ceil(asked / BATCH_ROWS))
     spread = F.xxhash64("vec_id", F.lit(1))
 
-    def every(n: int, name: str) -> Column:
-        return F.explode(F.sequence(F.lit(0), F.lit(n - 1))).alias(name)
+    def every(n: int) -> Column:
+        return F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
 
-    documents = vectors.select("vec_id", "vector", F.pmod(spread, F.lit(shards)).cast("int").alias("shard"), every(batches, "batch"))
-    queries = vectors.where(is_query).select(
-        "vec_id", "vector", F.pmod(spread, F.lit(batches)).cast("int").alias("batch"), every(shards, "shard")
-    )
+    documents = vectors.select("vec_id", "vector", F.pmod(spread, F.lit(shards)).cast("int").alias("shard"), every(batches).alias("batch"))
+    queries = vectors.where(is_query).select("vec_id", "vector", F.pmod(spread, F.lit(batches)).cast("int").alias("batch"))
+
+    def best(left: pa.Table, right: pa.Table, floors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        width = max(_width(left["vector"]), _width(right["vector"]))
+        asked, given = _matrix(left["vector"], width), _matrix(right["vector"], width)
+        return search_blocks(asked, left["vec_id"].to_numpy(), floors, given, right["vec_id"].to_numpy(), top)
+
+    def first_floor(left: pa.Table, right: pa.Table) -> pa.Table:
+        floors = np.full(left.num_rows, -NONE)
+        if left.num_rows and right.num_rows:
+            floors = best(left, right, floors)[1][:, -1]
+        return left.append_column("floor", pa.array(floors))
 
     def search(left: pa.Table, right: pa.Table) -> pa.Table:
         schema = pa.schema([("query_id", pa.int64()), ("vec_id", pa.int64()), ("score", pa.int64())])
         if not left.num_rows or not right.num_rows:
             return schema.empty_table()
-        width = max(_width(left["vector"]), _width(right["vector"]))
-        names = left["vec_id"].to_numpy()
-        query, ids, scores = search_blocks(
-            _matrix(left["vector"], width), names, _matrix(right["vector"], width), right["vec_id"].to_numpy(), top
-        )
-        return pa.table([names[query], ids, scores], schema=schema)
-
-    found = queries.groupBy("batch", "shard").cogroup(documents.groupBy("batch", "shard")).applyInArrow(search, RESULT)
-    best = F.slice(F.array_sort(F.collect_list(F.struct((-F.col("score")).alias("low"), "vec_id"))), 1, top)
-    ranked = found.groupBy("query_id").agg(best.alias("best")).select("query_id", F.posexplode("best").alias("rank", "hit"))
-    return ranked.select("query_id", (F.col("rank") + 1).alias("rank"), F.col("hit.vec_id").alias("vec_id"), (-F.col("hit.low")).alias("score"))
+        ids, scores = best(left, right, left["floor"].to_numpy())
+        query, rank = np.nonzero(ids != NONE)
+        return pa.table([left["vec_id"].to_numpy()[query], ids[query, rank], scores[query, rank]], schema=schema)
+
+    one_each = documents.where(F.col("shard") == F.col("batch") % shards).drop("shard")
+    floored = queries.groupBy("batch").cogroup(one_each.groupBy("batch")).applyInArrow(
+        first_floor, "vec_id long, vector array<long>, batch int, floor long"
+    )
+    asked_everywhere = floored.select("*", every(shards).alias("shard"))
+    found = asked_everywhere.groupBy("batch", "shard").cogroup(documents.groupBy("batch", "shard")).applyInArrow(search, RESULT)
+    # Spark keeps the best of each task before it brings those of all shards together.
+    place = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
+    return found.withColumn("rank", place).where(F.col("rank") <= top).select("query_id", "rank", "vec_id", "score")
 
 
 def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:

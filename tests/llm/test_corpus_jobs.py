@@ -119,14 +119,24 @@ def test_a_widely_shared_passage_is_dealt_over_several_sorts(spark, monkeypatch)
     assert sorted_[0] < 150
 
 
-def test_top_scores_against_brute_force(spark):
+@pytest.mark.parametrize("shard_rows, batch_rows", [(nearest.SHARD_ROWS, nearest.BATCH_ROWS), (90, 11), (5, 40)])
+def test_top_scores_against_brute_force(spark, monkeypatch, shard_rows, batch_rows):
+    monkeypatch.setattr(nearest, "SHARD_ROWS", shard_rows)
+    monkeypatch.setattr(nearest, "BATCH_ROWS", batch_rows)
     draw = random.Random(3)
     rows = [(i, [draw.randrange(-9, 9) for _ in range(6)]) for i in range(500)] + [(600 + i, [3] * 6) for i in range(100)]
     found = nearest.top_scores(spark.createDataFrame(rows, "vec_id long, vector array<long>"), F.col("vec_id") % 20 == 0, 7).collect()
     for query, vector in rows:
         if query % 20 == 0:
             scores = sorted((-sum(a * b for a, b in zip(vector, x, strict=True)), i) for i, x in rows if i != query)[:7]
-            assert sorted((-r.score, r.vec_id) for r in found if r.query_id == query) == scores
+            assert [(-r.score, r.vec_id) for r in sorted(found, key=lambda r: r.rank) if r.query_id == query] == scores
+
+
+def test_top_scores_of_few_odd_and_no_vectors(spark):
+    rows = [(0, [1, 2]), (1, []), (2, [-3]), (20, [5, 5, 5])]
+    found = nearest.top_scores(spark.createDataFrame(rows, "vec_id long, vector array<long>"), F.col("vec_id") % 20 == 0, 5)
+    assert sorted(map(tuple, found.collect())) == [(0, 1, 20, 15), (0, 2, 1, 0), (0, 3, 2, -3), (20, 1, 0, 15), (20, 2, 1, 0), (20, 3, 2, -15)]
+    assert nearest.top_scores(spark.createDataFrame([], "vec_id long, vector array<long>"), F.lit(True)).count() == 0
 
 
 def test_mixture_shares_and_shortages(spark):
