@@ -242,3 +242,16 @@ def test_earlier_results_stay_readable(spark, sf0001, odd_dir):
     rows = one.count()
     technical.normalize_bars_job(spark, odd_dir)
     assert one.count() == rows
+
+
+def test_a_table_of_one_refresh_is_read_without_a_shuffle(spark, sf0001, tmp_path):
+    bars = normalize_bars(read_table(spark, sf0001, "stock_prices"))
+    table, twice = str(tmp_path / "indicators"), str(tmp_path / "twice")
+    indicators_refresh.refresh_indicators(bars, table)
+    stored = indicators_refresh.read_indicators(spark, table)
+    assert "Exchange" not in stored._jdf.queryExecution().executedPlan().toString()
+    state = indicators_refresh._state_after(indicators_refresh._computed(bars, None).checkpoint(), None)
+    assert "Window" not in state._jdf.queryExecution().executedPlan().toString()
+    # Bars that come twice still give one row each.
+    indicators_refresh.refresh_indicators(bars.unionByName(bars), twice)
+    assert indicators_refresh.read_indicators(spark, twice).count() == stored.count() == bars.count()
