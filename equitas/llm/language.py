@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from equitas.llm.texts import text_bytes, text_slices
+from equitas.sources.sinks import checkpoint_dir
 
 UNKNOWN = "und"
 DIMENSIONS = 1 << 12
@@ -97,13 +98,12 @@ def fit_machine(profiles: np.ndarray, sign: np.ndarray, penalty: float = 1e-3, r
     return w[:-1], float(w[-1])
 
 
-def fit_machines(profiles: np.ndarray, labels: np.ndarray) -> Machines:
-    classes = tuple(sorted(set(labels.tolist())))
+def machines_between(classes: tuple[str, ...], fitted: dict[tuple[str, str], tuple[np.ndarray, float]]) -> Machines:
+    """The machines between ``classes`` (in ascending order), from the weights and bias ``fitted`` for each pair of them."""
     pairs = tuple(combinations(range(len(classes)), 2))
-    weights, bias = np.zeros((profiles.shape[1], len(pairs)), np.float32), np.zeros(len(pairs), np.float32)
+    weights, bias = np.zeros((DIMENSIONS, len(pairs)), np.float32), np.zeros(len(pairs), np.float32)
     for k, (a, b) in enumerate(pairs):
-        rows = (labels == classes[a]) | (labels == classes[b])
-        weights[:, k], bias[k] = fit_machine(profiles[rows], np.where(labels[rows] == classes[a], 1.0, -1.0))
+        weights[:, k], bias[k] = fitted[classes[a], classes[b]]
     return Machines(classes, pairs, weights, bias)
 
 
@@ -129,7 +129,8 @@ def fit_language_model(labelled: DataFrame, per_language: int = PER_LANGUAGE) ->
     The documents with the smallest hashes of their ids are taken, so they are
     the same whatever the partitioning.  Only ids whose hash lies in the lowest
     part of its range, about twice as many as needed, are put in order.  A
-    repeated id counts once.  Only fixed-size profiles reach the driver.
+    repeated id counts once.  Each machine is fitted in a task of its own; only
+    their weights reach the driver.
     """
     usable = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
     ids = usable.select("doc_id", "lang").distinct()
@@ -137,7 +138,7 @@ def fit_language_model(labelled: DataFrame, per_language: int = PER_LANGUAGE) ->
     low = ids.join(ids.groupBy("lang").agg(F.count("*").alias("rows")), "lang").where(share * F.col("rows") < 2 * per_language + 100)
     order = Window.partitionBy("lang").orderBy(share, "doc_id")
     chosen = low.withColumn("at", F.row_number().over(order)).where(F.col("at") <= per_language).select("doc_id", "lang")
-    # The ids sent to all tasks are far smaller than their profiles, which the driver holds in any case.
+    # The ids sent to all tasks are few and small.
     sample = usable.join(F.broadcast(chosen), ["doc_id", "lang"]).groupBy("doc_id", "lang").agg(F.min(F.lower("text")).alias("text"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -148,17 +149,39 @@ def fit_language_model(labelled: DataFrame, per_language: int = PER_LANGUAGE) ->
                 names=["doc_id", "lang", "profile"],
             )
 
-    kind = dict(labelled.dtypes)["doc_id"]
-    rows = sample.select("doc_id", "lang", "text").mapInArrow(run, f"doc_id {kind}, lang string, profile binary").toArrow()
-    if not rows.num_rows:
+    spark, kind = labelled.sparkSession, dict(labelled.dtypes)["doc_id"]
+    checkpoint_dir(spark)
+    rows = sample.select("doc_id", "lang", "text").mapInArrow(run, f"doc_id {kind}, lang string, profile binary").checkpoint()
+    languages = sorted(row["lang"] for row in rows.select("lang").distinct().collect())
+    if not languages:
         return None
-    rows = rows.sort_by("doc_id")
-    profiles = text_bytes(rows["profile"].combine_chunks())[0].view(np.float32).reshape(-1, DIMENSIONS)
-    languages = np.array(rows["lang"].to_pylist(), object)
-    del rows
-    families = np.array([FAMILY_OF.get(x, x) for x in languages], object)
-    within = {f: fit_machines(profiles[families == f], languages[families == f]) for f in set(families.tolist())}
-    return LanguageModel(fit_machines(profiles, families), within)
+    members: dict[str, list[str]] = {}
+    for language in languages:
+        members.setdefault(FAMILY_OF.get(language, language), []).append(language)
+    # A machine tells two families apart, or two languages of one family.
+    machines: list[tuple[str | None, str, str]] = [(None, *pair) for pair in combinations(sorted(members), 2)]
+    machines += [(family, *pair) for family, names in members.items() for pair in combinations(names, 2)]
+    sides = [
+        (number, language, sign)
+        for number, (family, *pair) in enumerate(machines)
+        for name, sign in zip(pair, (1.0, -1.0), strict=True)
+        for language in (members[name] if family is None else [name])
+    ]
+
+    def fit(table: pa.Table) -> pa.Table:
+        table = table.sort_by([("doc_id", "ascending"), ("lang", "ascending")])
+        profiles = text_bytes(table["profile"].combine_chunks())[0].view(np.float32).reshape(-1, DIMENSIONS)
+        weights, bias = fit_machine(profiles, table["sign"].to_numpy())
+        return pa.table({"machine": table["machine"][:1], "weights": pa.array([weights.tobytes()], pa.binary()), "bias": pa.array([bias])})
+
+    fitted: dict[str | None, dict[tuple[str, str], tuple[np.ndarray, float]]] = {}
+    if machines:
+        dealt = rows.join(F.broadcast(spark.createDataFrame(sides, "machine int, lang string, sign double")), "lang")
+        for row in dealt.groupBy("machine").applyInArrow(fit, "machine int, weights binary, bias double").collect():
+            family, one, other = machines[row["machine"]]
+            fitted.setdefault(family, {})[one, other] = np.frombuffer(row["weights"]), row["bias"]
+    within = {family: machines_between(tuple(names), fitted.get(family, {})) for family, names in members.items()}
+    return LanguageModel(machines_between(tuple(sorted(members)), fitted.get(None, {})), within)
 
 
 def identify_language(df: DataFrame, model: LanguageModel | None, text: str = "text") -> DataFrame:

@@ -124,7 +124,7 @@ def _common_keys(shared: DataFrame) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _pieces(documents: DataFrame, length: int, common: tuple[np.ndarray, np.ndarray]) -> DataFrame:
-    """The pieces of ``text`` whose key is in ``keys``; those equal to a piece of a smaller id nearby are spans already.
+    """The pieces of ``text`` whose key is in ``_keys``; those equal to a piece of a smaller id nearby are spans already.
 
     Pieces whose key is dealt over several sorts have a negative key, one for each sort.
     """
@@ -135,7 +135,7 @@ def _pieces(documents: DataFrame, length: int, common: tuple[np.ndarray, np.ndar
             ids = part.column("doc_id").to_numpy()
             data, offsets = text_bytes(part.column("text"))
             keys, row, first, last = keyed_runs(data, offsets, length)
-            cuts, wanted = np.searchsorted(row, np.arange(len(ids) + 1)), part.column("keys")
+            cuts, wanted = np.searchsorted(row, np.arange(len(ids) + 1)), part.column("_keys")
             used = [np.isin(keys[a:b] & _LOW_BITS, wanted[i].values) for i, (a, b) in enumerate(zip(cuts[:-1], cuts[1:], strict=True))]
             used = np.flatnonzero(np.concatenate(used))
             keys, row, first, last = keys[used], row[used], first[used], last[used]
@@ -280,13 +280,16 @@ def remove_repeated_passages(documents: DataFrame, length: int = LENGTH) -> Data
     the names of the new ones are replaced.
     """
     rest = documents.drop("kept", "n_bytes", "n_spans")
-    texts = documents.where("doc_id is not null").select("doc_id", "text")
-    copies = _copies(texts)
-    first = texts.join(copies, "doc_id", "left_anti")
+    # Both joins below take whole rows by doc_id, so Spark shuffles the texts once for the two.
+    whole_rows = rest.where("doc_id is not null")
+    texts = whole_rows.select("doc_id", "text")
     checkpoint_dir(documents.sparkSession)
+    copies = _copies(texts).checkpoint()
+    # A corpus without copies needs no shuffle of its texts to leave them out.
+    first = texts if copies.isEmpty() else texts.join(copies, "doc_id", "left_anti")
     shared = _shared_keys(first, length).checkpoint()
     common = _common_keys(shared)
-    pieces = _pieces(first.join(shared, "doc_id"), length, common)
+    pieces = _pieces(whole_rows.join(shared.withColumnRenamed("keys", "_keys"), "doc_id"), length, common)
     whole = copies.where(F.col("size") >= length).select("doc_id", F.lit(0).cast("long").alias("start"), F.col("size").cast("long").alias("length"))
     spans = _repeated_spans(pieces, length, len(common[0]) > 0).unionByName(whole)
     spans = spans.groupBy("doc_id").agg(F.collect_list(F.struct("start", "length")).alias("_spans"))
@@ -301,7 +304,7 @@ def remove_repeated_passages(documents: DataFrame, length: int = LENGTH) -> Data
             new = [pa.array([x[0] for x in cut], pa.binary()), pa.array([len(x) for x in raw], pa.int64()), pa.array([x[1] for x in cut], pa.int64())]
             yield pa.RecordBatch.from_arrays([*(part.column(name) for name in columns), *new], names=schema.names)
 
-    return rest.where("doc_id is not null").join(spans, "doc_id", "left").select(*columns, "_spans").mapInArrow(run, schema)
+    return whole_rows.join(spans, "doc_id", "left").select(*columns, "_spans").mapInArrow(run, schema)
 
 
 def deduplicated_passages(spark: SparkSession, data_dir: str) -> DataFrame:

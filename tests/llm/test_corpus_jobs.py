@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import re
 from itertools import combinations
 
 import numpy as np
@@ -232,3 +233,18 @@ def test_only_sets_that_can_have_a_partner_are_compared(spark):
     likely = jaccard.with_possible_partners(docs, sets, 5, 80)
     assert {row.doc_id for row in likely.collect()} == {0, 1, 2, 1000, 1001, 1002}
     assert {x.doc_id for x in jaccard.similar_groups(docs).collect() if x.doc_id != x.component_id} == {1000, 1001, 1002}
+
+
+def test_passages_shuffle_the_texts_once(spark):
+    passage = " ".join(f"word{i}" for i in range(30))
+    rows = [(i, f"{'begin' * i} {passage} end{i}", "web") for i in range(1, 6)]
+    documents = spark.createDataFrame(rows, "doc_id long, text string, source string").repartition(3)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        found = repeated_passages.remove_repeated_passages(documents)
+        assert [row.n_spans for row in sorted(found.collect())] == [0, 1, 1, 1, 1]
+        plan = found._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert re.search(r"ReusedExchange \[doc_id#\d+L, text#\d+, source#\d+", plan)
+    assert "LeftAnti" not in plan

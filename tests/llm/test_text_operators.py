@@ -92,6 +92,22 @@ def test_language_odd_rows(spark):
     assert {row.lang_pred for row in language.identify_language(odd, none).collect()} == {"und"}
 
 
+def test_language_machines_are_fitted_in_tasks(spark, monkeypatch):
+    driver, fit = os.getpid(), language.fit_machine
+
+    def in_a_task(*args):
+        assert os.getpid() != driver
+        return fit(*args)
+
+    monkeypatch.setattr(language, "fit_machine", in_a_task)
+    words = {"en": "the cat sat here", "de": "die katze sitzt hier", "fr": "le chat est assis", "zz": "qqq xxx vvv"}
+    rows = [(10 * i + k, text, lang) for i, (lang, text) in enumerate(words.items()) for k in range(3)]
+    labelled = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    model = language.fit_language_model(labelled)
+    assert model.families.classes == ("Germanic", "Romance", "zz") and model.languages["Germanic"].classes == ("de", "en")
+    assert language.identify_language(labelled, model).where("lang_pred != lang").count() == 0
+
+
 PAGE = """<!DOCTYPE html><html><head><title>T</title><style>p{}</style><script>var t="</p>";</script></head><body class="has-sidebar">
 <header><h1>Site</h1></header><nav><ul><li><a href="/a">Menu, one, two, three</a></ul></nav><div id="cookie-notice">We use cookies, of course.</div>
 <div class="sidebar"><p>Side, text, with, many, commas, in, it, really, many</div><div class="wrap"><h1>Title</h1>
