@@ -44,6 +44,8 @@ _SEED = 20
 #: Keys only choose what is compared, so they need not be unique; short ones take less room in shuffles.
 KEY_BITS = 48
 _LOW_BITS = 2**31 - 1
+#: Bytes hashed at once; a hash takes eight times the room of its byte.
+_HASHED = 1 << 16
 #: Bytes of pieces sorted together; pieces with one key always stay together.
 SORTED_BYTES = 4_000_000
 #: A key that more documents share is dealt over several sorts.
@@ -71,9 +73,11 @@ def keyed_runs(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.n
     none = np.empty(0, np.int64)
     if len(data) < length:
         return none, none, none, none
-    hashes = mix(_doubled(data.astype(np.uint64) + np.uint64(1), _SEED))
-    keys = _doubled(hashes, length - _SEED + 1, np.minimum)
-    row = np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))
+    keys = np.empty(len(data) - length + 1, np.uint64)
+    for at in range(0, len(keys), _HASHED):
+        hashes = mix(_doubled(data[at : at + _HASHED + length - 1].astype(np.uint64) + np.uint64(1), _SEED))
+        keys[at : at + _HASHED] = _doubled(hashes, length - _SEED + 1, np.minimum)
+    row = np.repeat(np.arange(len(offsets) - 1, dtype=np.int32), np.diff(offsets))
     whole = row[: len(keys)] == row[length - 1 :]
     begins = np.ones(len(keys), bool)
     begins[1:] = (keys[1:] != keys[:-1]) | (row[1 : len(keys)] != row[: len(keys) - 1])
@@ -187,9 +191,11 @@ def repeats_among(table: pa.Table, length: int) -> pa.Table:
         # One byte more per piece separates it from the next; the last byte is the only 0.
         text = np.ones(len(data) + len(open_) + 1, np.uint8)
         begins = offsets[:-1] + np.arange(len(open_))
-        text[np.arange(len(data)) + np.repeat(np.arange(len(open_)), lengths)] = data + np.uint8(2)
+        inside = np.ones(len(text), bool)
+        inside[begins + lengths] = inside[-1] = False
+        text[inside] = data + np.uint8(2)
         text[-1] = 0
-        owner = np.repeat(np.arange(len(open_)), lengths + 1)
+        owner = np.repeat(np.arange(len(open_), dtype=np.int32), lengths + 1)
         repeated, left = np.zeros(len(text), bool), np.zeros(len(text), bool)
         ids, dealt = smallest[open_], key_of[open_] < 0
         for at, common in sorted_suffixes(text, length):

@@ -22,6 +22,8 @@ import numpy as np
 
 #: Queued suffixes kept in memory.
 HELD = 8_000_000
+#: Neighbours compared at once.
+COMPARED = 1 << 15
 _ENTRY = np.dtype([("at", np.int64), ("common", np.int16)])
 
 
@@ -83,22 +85,26 @@ def _shared(text: np.ndarray, a: int, b: int, depth: int) -> int:
 
 def _rising_starts(text: np.ndarray) -> np.ndarray:
     """Starts of rising stretches after falling ones; equal bytes go with the next different one."""
-    step = np.sign(np.diff(text.astype(np.int16)))
-    place = np.where(step != 0, np.arange(len(step)), len(step) - 1)
-    rising = np.append(step[np.minimum.accumulate(place[::-1])[::-1]] > 0, True)
-    return np.flatnonzero(rising[1:] & ~rising[:-1]) + 1
+    step = np.diff(text.astype(np.int16))
+    changes = np.flatnonzero(step)
+    rising = np.append(step[changes] > 0, True)
+    return changes[rising[1:] & ~rising[:-1]] + 1
 
 
 def _sort_directly(text: np.ndarray, at: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
     width = -(-depth // 8) * 8
     padded = np.concatenate([text, np.zeros(width, np.uint8)])
-    rows = np.lib.stride_tricks.sliding_window_view(padded, width)[at]
-    order = np.lexsort(rows.view(">u8").astype(np.uint64).T[::-1])
-    rows = rows[order, :depth]
+    words = np.lib.stride_tricks.sliding_window_view(padded, 8)
+    # Eight bytes at a time, the last ones first, so that the prefixes are never in memory all at once.
+    for place in range(width - 8, -1, -8):
+        at = at[np.argsort(words[at + place].view(">u8")[:, 0].astype(np.uint64), kind="stable")]
+    prefixes = np.lib.stride_tricks.sliding_window_view(padded, depth)
     common = np.zeros(len(at), np.int16)
-    differ = rows[1:] != rows[:-1]
-    common[1:] = np.where(differ.any(axis=1), differ.argmax(axis=1), depth)
-    return at[order], common
+    for begin in range(1, len(at), COMPARED):
+        rows = prefixes[at[begin - 1 : begin + COMPARED]]
+        differ = rows[1:] != rows[:-1]
+        common[begin : begin + COMPARED] = np.where(differ.any(axis=1), differ.argmax(axis=1), depth)
+    return at, common
 
 
 def sorted_suffixes(text: np.ndarray, depth: int, limit: int = HELD) -> Iterator[tuple[np.ndarray, np.ndarray]]:

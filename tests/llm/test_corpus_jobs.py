@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 import re
+import tracemalloc
 from itertools import combinations
 
 import numpy as np
@@ -248,3 +249,17 @@ def test_passages_shuffle_the_texts_once(spark):
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
     assert re.search(r"ReusedExchange \[doc_id#\d+L, text#\d+, source#\d+", plan)
     assert "LeftAnti" not in plan
+
+
+def test_sorting_and_hashing_take_little_memory():
+    text = np.append(np.random.default_rng(1).integers(97, 120, 1_000_000).astype(np.uint8), np.uint8(0))
+    peaks = []
+    for work in (
+        lambda: sum(len(at) for at, _ in suffix_sort.sorted_suffixes(text, 50)),
+        lambda: len(repeated_passages.keyed_runs(text, np.array([0, len(text)]), 50)[0]),
+    ):
+        tracemalloc.start()
+        assert work()
+        peaks.append(tracemalloc.get_traced_memory()[1] / len(text))
+        tracemalloc.stop()
+    assert max(peaks) < 25  # bytes for each byte of text
