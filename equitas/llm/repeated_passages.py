@@ -37,7 +37,7 @@ from pyspark.sql import functions as F
 
 from equitas.llm.suffix_sort import sorted_suffixes
 from equitas.llm.texts import mix, text_bytes, text_slices
-from equitas.sources.sinks import checkpoint_dir
+from equitas.sources.sinks import checkpointed
 
 LENGTH = 50
 _SEED = 20
@@ -122,7 +122,7 @@ def _shared_keys(documents: DataFrame, length: int) -> DataFrame:
 def _common_keys(shared: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     """Keys that more than ``KEY_DOCUMENTS`` documents share, ascending, and the number of sorts for each."""
     counts = shared.select(F.explode("keys").alias("key")).groupBy("key").count().where(F.col("count") > KEY_DOCUMENTS)
-    found = sorted((row["key"], -(-row["count"] // KEY_DOCUMENTS)) for row in counts.collect())
+    found = sorted((row["key"], -(-row["count"] // KEY_DOCUMENTS)) for row in checkpointed(counts).collect())
     keys, sorts = np.array(found, np.int64).reshape(-1, 2).T
     return keys, sorts
 
@@ -289,11 +289,10 @@ def remove_repeated_passages(documents: DataFrame, length: int = LENGTH) -> Data
     # Both joins below take whole rows by doc_id, so Spark shuffles the texts once for the two.
     whole_rows = rest.where("doc_id is not null")
     texts = whole_rows.select("doc_id", "text")
-    checkpoint_dir(documents.sparkSession)
-    copies = _copies(texts).checkpoint()
+    copies = checkpointed(_copies(texts))
     # A corpus without copies needs no shuffle of its texts to leave them out.
     first = texts if copies.isEmpty() else texts.join(copies, "doc_id", "left_anti")
-    shared = _shared_keys(first, length).checkpoint()
+    shared = checkpointed(_shared_keys(first, length))
     common = _common_keys(shared)
     pieces = _pieces(whole_rows.join(shared.withColumnRenamed("keys", "_keys"), "doc_id"), length, common)
     whole = copies.where(F.col("size") >= length).select("doc_id", F.lit(0).cast("long").alias("start"), F.col("size").cast("long").alias("length"))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 import re
+import time
 import tracemalloc
 from itertools import combinations
 
@@ -251,6 +252,25 @@ def test_passages_shuffle_the_texts_once(spark):
     assert "LeftAnti" not in plan
 
 
+def test_finished_steps_of_the_passage_search_leave_no_shuffle_files(spark):
+    disk = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+
+    def shuffled():
+        files = disk.getAllFiles()
+        names = (files.apply(i).getName() for i in range(files.size()))
+        return {name for name in names if name.startswith("shuffle_")}
+
+    passage = " ".join(f"word{i}" for i in range(30))
+    rows = documents(spark, [(i, f"{passage} end{i // 2}") for i in range(20)])
+    before = shuffled()
+    found = repeated_passages.remove_repeated_passages(rows)
+    until = time.monotonic() + 10
+    while (left := shuffled() - before) and time.monotonic() < until:
+        time.sleep(0.1)
+    assert not left
+    assert found.where("n_spans > 0").count() == 19
+
+
 def test_sorting_and_hashing_take_little_memory():
     text = np.append(np.random.default_rng(1).integers(97, 120, 1_000_000).astype(np.uint8), np.uint8(0))
     peaks = []
