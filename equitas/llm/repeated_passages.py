@@ -71,22 +71,23 @@ def _doubled(values: np.ndarray, width: int, join: np.ufunc | None = None) -> np
 def keyed_runs(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
     """Runs of neighbouring strings of ``length`` bytes with the same key: key, row, first and last start in ``data``."""
     none = np.empty(0, np.int64)
-    if len(data) < length:
-        return none, none, none, none
-    keys = np.empty(len(data) - length + 1, np.uint64)
-    for at in range(0, len(keys), _HASHED):
-        hashes = mix(_doubled(data[at : at + _HASHED + length - 1].astype(np.uint64) + np.uint64(1), _SEED))
-        keys[at : at + _HASHED] = _doubled(hashes, length - _SEED + 1, np.minimum)
-    row = np.repeat(np.arange(len(offsets) - 1, dtype=np.int32), np.diff(offsets))
-    whole = row[: len(keys)] == row[length - 1 :]
-    begins = np.ones(len(keys), bool)
-    begins[1:] = (keys[1:] != keys[:-1]) | (row[1 : len(keys)] != row[: len(keys) - 1])
-    begins &= whole
-    first = np.flatnonzero(begins)
-    if not len(first):
-        return none, none, none, none
-    ends = np.flatnonzero(whole & ~np.append(whole[1:] & ~begins[1:], False))
-    return (keys[first] >> np.uint64(64 - KEY_BITS)).view(np.int64), row[first], first, ends
+    found, ends = [(none, none, none)], [none]
+    for at in range(0, len(data) - length + 1, _HASHED):
+        # The last string of the block before tells which runs go on.
+        begin = max(at - 1, 0)
+        part = data[begin : at + _HASHED + length - 1]
+        hashes = mix(_doubled(part.astype(np.uint64) + np.uint64(1), _SEED))
+        keys = _doubled(hashes, length - _SEED + 1, np.minimum)
+        row = np.repeat(np.arange(len(offsets) - 1), np.diff(np.clip(offsets, begin, begin + len(part))))
+        whole = row[: len(keys)] == row[length - 1 :]
+        new = np.ones(len(keys), bool)
+        new[1:] = (keys[1:] != keys[:-1]) | (row[1 : len(keys)] != row[: len(keys) - 1])
+        first = np.flatnonzero((new & whole)[at - begin :]) + at - begin
+        found.append(((keys[first] >> np.uint64(64 - KEY_BITS)).view(np.int64), row[first], first + begin))
+        # The last string of all ends its run; that of another block is seen again with the next.
+        last = begin + len(part) == len(data)
+        ends.append(np.flatnonzero(whole & np.append(new[1:] | ~whole[1:], last)) + begin)
+    return *map(np.concatenate, zip(*found, strict=True)), np.concatenate(ends)
 
 
 def _shared_keys(documents: DataFrame, length: int) -> DataFrame:
